@@ -10,22 +10,31 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 MATERIALIZED: list[str] = []
+_LOCAL_DIR: list[str] = []
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts and scratch tables: the session's checkpoint dir."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path
+    """Shared folder for lineage cuts and scratch tables: the session's checkpoint dir.
+
+    On a cluster the setting is required. In local mode (one machine) a private
+    temporary folder is used when it is unset.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        if not _LOCAL_DIR:
+            _LOCAL_DIR.append(tempfile.mkdtemp(prefix="cohortlens-"))
+            spark.sparkContext.setCheckpointDir(_LOCAL_DIR[0])
+        return _LOCAL_DIR[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
