@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.sources.tables import current_of
+
 # A concept set holds at most this many concepts per listed item in practice; the
 # expanded sets are broadcast to the event scans only below this many rows.
 CODESET_BROADCAST_ROWS = 2_000_000
@@ -84,3 +86,18 @@ def events_of(events: DataFrame, cohort_definition_id: int, codeset_id: int) ->
     return events.where(
         (F.col("cohort_definition_id") == cohort_definition_id) & (F.col("codeset_id") == codeset_id)
     )
+
+
+def current_in_codesets(versions: DataFrame, codesets: DataFrame, id_col: str, concept_col: str,
+                        loaded_col: str = "etl_loaded_at") -> DataFrame:
+    """Current versions of the records whose concept is in any concept set.
+
+    ``versions`` holds every loaded row of a clinical table. Rows are first cut to
+    the concept-set concepts (a broadcast semi-join against at most as many ids as
+    the size-checked codeset table), so only those rows travel in full width to
+    the current-version join.
+    """
+    sets = bounded_broadcast(codesets, CODESET_BROADCAST_ROWS)
+    concepts = sets.select(F.col("concept_id").alias(concept_col)).distinct()
+    subset = versions.join(concepts, concept_col, "left_semi")
+    return current_of(subset, versions, id_col, loaded_col)

@@ -18,6 +18,7 @@ from cohortlens.operators import validation as va
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
+from cohortlens.sources.tables import EVENT_COLUMNS, VERSIONED
 from cohortlens.sources.sinks import materialize, replace_partitions, write_csv
 
 DEFAULT = StudySettings()
@@ -50,11 +51,17 @@ def inputs(spark: SparkSession, data_dir: str) -> CohortInputs:
     return CohortInputs(
         cdm=cdm,
         codesets=sets,
-        conditions=materialize(cs.condition_events(cdm.current_conditions(), sets)),
-        drugs=materialize(cs.drug_events(cdm.current_drugs(), sets)),
+        conditions=materialize(cs.condition_events(_current_in_sets(cdm, "condition_occurrence", sets), sets)),
+        drugs=materialize(cs.drug_events(_current_in_sets(cdm, "drug_exposure", sets), sets)),
     )
 
 
+def _current_in_sets(cdm: Cdm, table: str, sets: DataFrame) -> DataFrame:
+    id_col, _ = VERSIONED[table]
+    concept_col = EVENT_COLUMNS[table][1]
+    return cs.current_in_codesets(cdm.versions(table, EVENT_COLUMNS[table]), sets, id_col, concept_col)
+
+
 # ------------------------------------------------------------------ current records
 
 

@@ -59,6 +59,15 @@ VERSIONED = {
 }
 
 
+# columns of the clinical tables that cohort and covariate jobs read
+EVENT_COLUMNS = {
+    "condition_occurrence": ["person_id", "condition_concept_id", "condition_start_date",
+                             "condition_end_date", "visit_occurrence_id"],
+    "drug_exposure": ["person_id", "drug_concept_id", "drug_exposure_start_date",
+                      "drug_exposure_end_date", "visit_occurrence_id"],
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -84,6 +93,20 @@ def latest_version(df: DataFrame, id_col: str, loaded_col: str = "etl_loaded_at"
     )
 
 
+def current_of(subset: DataFrame, versions: DataFrame, id_col: str, loaded_col: str = "etl_loaded_at") -> DataFrame:
+    """Rows of ``subset`` that are the current version of their record.
+
+    ``subset`` is a row-wise filter of ``versions`` (all loaded rows of a table).
+    The result equals ``latest_version(versions)`` with the same filter applied, but
+    only the narrow (id, load time) pairs of all rows cross the shuffle; the wide
+    rows that travel are those of the subset. The join is on the id alone, so its
+    output stays partitioned by id and dropping copies needs no further exchange.
+    """
+    latest = versions.groupBy(id_col).agg(F.max(loaded_col).alias("_latest"))
+    kept = subset.join(latest, id_col).where(F.col(loaded_col) == F.col("_latest")).drop("_latest")
+    return kept.dropDuplicates([id_col])
+
+
 class Cdm:
     """Lazy access to the tables of one data folder.
 
@@ -98,6 +121,12 @@ class Cdm:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def versions(self, name: str, columns: list[str]) -> DataFrame:
+        """Every loaded row of a versioned table with the id, ``columns`` and load time."""
+        id_col, loaded_col = VERSIONED[name]
+        keep = [id_col] + [c for c in columns if c not in (id_col, loaded_col)] + [loaded_col]
+        return self.table(name).select(*keep)
+
     def current(self, name: str, columns: list[str] | None = None) -> DataFrame:
         id_col, loaded_col = VERSIONED[name]
         df = self.table(name)
@@ -108,15 +137,7 @@ class Cdm:
 
     # convenience accessors -------------------------------------------------
     def current_conditions(self) -> DataFrame:
-        return self.current(
-            "condition_occurrence",
-            ["person_id", "condition_concept_id", "condition_start_date",
-             "condition_end_date", "visit_occurrence_id"],
-        )
+        return self.current("condition_occurrence", EVENT_COLUMNS["condition_occurrence"])
 
     def current_drugs(self) -> DataFrame:
-        return self.current(
-            "drug_exposure",
-            ["person_id", "drug_concept_id", "drug_exposure_start_date",
-             "drug_exposure_end_date", "visit_occurrence_id"],
-        )
+        return self.current("drug_exposure", EVENT_COLUMNS["drug_exposure"])
