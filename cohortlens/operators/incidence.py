@@ -61,6 +61,7 @@ def at_risk_population(cohort: DataFrame, observation_period: DataFrame, pairs:
     target_ids = pairs_b.select(F.col("target_id").alias("cohort_definition_id")).distinct()
     outcome_ids = pairs_b.select(F.col("outcome_id").alias("cohort_definition_id")).distinct()
 
+    # the id lists are projections of the size-checked pairs
     targets = cohort.join(F.broadcast(target_ids), "cohort_definition_id").select(
         F.col("cohort_definition_id").alias("target_id"),
         "subject_id",
@@ -258,7 +259,7 @@ def incidence_report(rates: DataFrame, cohort_definition: DataFrame, label_prefi
         F.col("cohort_definition_id").cast("int").alias("outcome_id"),
         clean_label("cohort_name", label_prefix).alias("outcome_name"),
     )
-    df = rates.join(F.broadcast(names), "outcome_id", "left")
+    df = rates.join(bounded_broadcast(names, SETTINGS_BROADCAST_ROWS), "outcome_id", "left")
 
     def text(v: str, lo: str, hi: str) -> Column:
         return F.concat(

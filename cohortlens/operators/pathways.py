@@ -19,6 +19,8 @@ N_STEPS = 10
 STEP_COLS = [f"step_{i}" for i in range(1, N_STEPS + 1)]
 # settings-derived frames (cohort definitions, index maps) are broadcast below this size
 SETTINGS_BROADCAST_ROWS = 100_000
+# combination ids are BIGINT bit masks, so at most this many event cohorts can be combined
+MAX_EVENT_COHORTS = 62
 
 
 # ------------------------------------------------------------------ event cohort index

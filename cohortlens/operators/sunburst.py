@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.codesets import bounded_broadcast
 from cohortlens.operators.pathways import N_STEPS
 from cohortlens.operators.scans import Scan, blocked_row_number, blocked_scan
 
 MAX_RINGS = 3
 MIN_SHARE = 0.005
 RANK_BLOCK = 1024
+PARTS_BROADCAST_ROWS = 1_000_000
 
 
 def sunburst_layout(
@@ -52,7 +54,8 @@ def sunburst_layout(
         F.posexplode(F.slice(F.array(*steps), 1, MAX_RINGS)).alias("_k", "combo_id"),
     ).withColumn("step", (F.col("_k") + 1).cast("int")).where(F.col("step") <= F.col("_rings"))
 
-    slices = F.broadcast(parts.select("combo_id", "label", "part", "size"))  # bounded by the combinations
+    # one row per (combination, member): bounded by the event cohorts, checked before broadcasting
+    slices = bounded_broadcast(parts.select("combo_id", "label", "part", "size"), PARTS_BROADCAST_ROWS)
     sliced = long.join(slices, "combo_id", "left").select(
         *group_keys, "rn", "step", "combo_id", "count_value", "_total",
         F.coalesce("part", F.lit(1)).cast("int").alias("part"),

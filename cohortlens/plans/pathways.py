@@ -48,6 +48,9 @@ def pathway_analysis(
 ) -> PathwayResult:
     """Run the event-sequence chain for one target cohort against the event cohorts of ``source``."""
     index_map = materialize(pw.event_cohort_index(cohort_definition, source, label_prefix))
+    n_events = index_map.count()
+    if n_events > pw.MAX_EVENT_COHORTS:
+        raise ValueError(f"{n_events} event cohorts; combination masks hold at most {pw.MAX_EVENT_COHORTS}")
     members = pw.index_members(index_map)
     period = materialize(pw.target_period_events(cohort, index_map, target_id))
     collapsed = materialize(pw.collapse_close_dates(period, params.combination_window))
