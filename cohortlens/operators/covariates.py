@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cohorts import observation_periods
 from cohortlens.operators.distributions import COVARIATE_PERCENTILES, sample_sd, weighted_summary
+from cohortlens.sources.tables import VERSIONED, current_of
 
 BINARY_SUFFIXES = [3, 6, 7, 102, 103, 402, 403]
 CONCEPT_SUFFIXES = [102, 103, 402, 403]
@@ -49,18 +50,30 @@ def cohort_subjects(cohort: DataFrame, cohort_definition_id: int) -> DataFrame:
     )
 
 
-def _concept_rows(subjects: DataFrame, records: DataFrame, concept_col: str, start_col: str,
+def _concept_rows(subjects: DataFrame, versions: DataFrame, table: str, concept_col: str, start_col: str,
                   suffix_year: int, suffix_month: int) -> DataFrame:
+    """Concept covariates from the current records in the year before each index date.
+
+    ``versions`` holds every loaded row of ``table``. Rows are first matched to the
+    index window of their person (a filter on the row's own values); the current
+    version is then chosen among those rows only, so the full-width rows of the
+    table are shuffled once (by person) and only (id, load time) pairs of all
+    rows cross the current-version exchange.
+    """
+    id_col, loaded_col = VERSIONED[table]
     s = subjects.select("subject_id", "index_date").alias("s")
-    r = records.select(F.col("person_id"), F.col(concept_col).alias("concept"), F.col(start_col).alias("d")).alias("r")
+    r = versions.select(
+        id_col, loaded_col, F.col("person_id"), F.col(concept_col).alias("concept"), F.col(start_col).alias("d")
+    ).alias("r")
     joined = s.join(
         r,
         (F.col("s.subject_id") == F.col("r.person_id"))
         & F.col("r.d").between(F.date_sub(F.col("s.index_date"), 365), F.date_sub(F.col("s.index_date"), 1)),
-    )
-    in_month = F.col("r.d") >= F.date_sub(F.col("s.index_date"), 30)
-    hits = joined.select(
-        F.col("s.subject_id").alias("subject_id"), F.col("concept"), in_month.alias("recent")
+    ).select(id_col, loaded_col, F.col("s.subject_id").alias("subject_id"), "concept", "d", "index_date")
+    current = current_of(joined, versions.select(id_col, loaded_col), id_col, loaded_col)
+    in_month = F.col("d") >= F.date_sub(F.col("index_date"), 30)
+    hits = current.select(
+        "subject_id", F.col("concept"), in_month.alias("recent")
     ).groupBy("subject_id", "concept").agg(F.max("recent").alias("recent"))
     year = hits.select("subject_id", (F.col("concept") * 1000 + suffix_year).alias("covariate_id"))
     month = hits.where("recent").select("subject_id", (F.col("concept") * 1000 + suffix_month).alias("covariate_id"))
@@ -72,10 +85,14 @@ def build_covariates(
     cohort_definition_id: int,
     person: DataFrame,
     observation_period: DataFrame,
-    current_conditions: DataFrame,
-    current_drugs: DataFrame,
+    condition_versions: DataFrame,
+    drug_versions: DataFrame,
 ) -> DataFrame:
-    """(subject_id, covariate_id, covariate_value) for every subject of the cohort."""
+    """(subject_id, covariate_id, covariate_value) for every subject of the cohort.
+
+    ``condition_versions`` and ``drug_versions`` are all loaded rows of the two
+    clinical tables (with id and load time); only their current versions count.
+    """
     subjects = cohort_subjects(cohort, cohort_definition_id)
     people = person.select(F.col("person_id").alias("subject_id"), "year_of_birth")
     base = subjects.join(people, "subject_id", "left")
@@ -96,8 +113,10 @@ def build_covariates(
         ).alias("covariate_id"),
     ).withColumn("covariate_value", one)
 
-    cond = _concept_rows(subjects, current_conditions, "condition_concept_id", "condition_start_date", 102, 103)
-    drug = _concept_rows(subjects, current_drugs, "drug_concept_id", "drug_exposure_start_date", 402, 403)
+    cond = _concept_rows(subjects, condition_versions, "condition_occurrence", "condition_concept_id",
+                         "condition_start_date", 102, 103)
+    drug = _concept_rows(subjects, drug_versions, "drug_exposure", "drug_concept_id",
+                         "drug_exposure_start_date", 402, 403)
     concepts = cond.unionByName(drug).withColumn("covariate_value", one)
 
     op = observation_periods(observation_period).withColumnRenamed("person_id", "subject_id")

@@ -11,6 +11,7 @@ from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import materialize, write_csv
+from cohortlens.sources.tables import EVENT_COLUMNS
 
 DEFAULT = StudySettings()
 
@@ -31,7 +32,8 @@ def characterize(cdm: Cdm, cohort: DataFrame, cohort_definition_id: int) -> Char
     covariates = materialize(
         cv.build_covariates(
             cohort, cohort_definition_id, cdm.table("person"), cdm.table("observation_period"),
-            cdm.current_conditions(), cdm.current_drugs(),
+            cdm.versions("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]),
+            cdm.versions("drug_exposure", EVENT_COLUMNS["drug_exposure"]),
         )
     )
     binary = cv.binary_summary(covariates)
@@ -53,7 +55,8 @@ def build_covariates(spark: SparkSession, data_dir: str, settings: StudySettings
     cdm = Cdm(spark, data_dir)
     return cv.build_covariates(
         cdm.table("cohort"), settings.given_target_id, cdm.table("person"), cdm.table("observation_period"),
-        cdm.current_conditions(), cdm.current_drugs(),
+        cdm.versions("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]),
+        cdm.versions("drug_exposure", EVENT_COLUMNS["drug_exposure"]),
     )
 
 

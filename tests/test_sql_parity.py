@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL in DuckDB.
+"""Every job with a SQL statement of its result returns the same rows as DuckDB running it.
 
 The SQL files beside the jobs state each result in the plain relational shape
 (unions, ranking, self-joins); the Spark jobs compute it in a restated, scalable
