@@ -25,8 +25,9 @@ def clean_label(spark: SparkSession, data_dir: str, settings: StudySettings = DE
     )
 
 
-def _layouts(spark: SparkSession, data_dir: str, s: StudySettings) -> dict[str, DataFrame]:
-    r = pathway_jobs._given(spark, data_dir, s)
+def _layouts(spark: SparkSession, data_dir: str, s: StudySettings,
+             r: pathway_jobs.PathwayResult | None = None) -> dict[str, DataFrame]:
+    r = r if r is not None else pathway_jobs.given_pathways(spark, data_dir, s)
     mc = s.pathways.min_cell_count
     pruned = pr.prefix_prune(r.paths, mc, s.given_target_id)
     parts = pr.combo_parts(pruned, r.members)
@@ -65,9 +66,10 @@ def sunburst_data(spark: SparkSession, data_dir: str, settings: StudySettings =
     return sunburst_layout(spark, data_dir, settings)
 
 
-def run_sunburst_data(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Write the overall, by-year and by-age layout data."""
-    layouts = _layouts(spark, data_dir, settings)
+def run_sunburst_data(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,
+                      result: pathway_jobs.PathwayResult | None = None) -> DataFrame:
+    """Write the overall, by-year and by-age layout data (from ``result`` when given)."""
+    layouts = _layouts(spark, data_dir, settings, result)
     for name, df in layouts.items():
         write_csv(df, f"{out_dir}/sunburst_{name}")
     return layouts["overall"]

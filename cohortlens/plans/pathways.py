@@ -232,20 +232,28 @@ def combo_parts(spark: SparkSession, data_dir: str, settings: StudySettings = DE
 # ------------------------------------------------------------------ job with outputs
 
 
+def given_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> PathwayResult:
+    """The pathway chain of the given target cohort, for jobs that read several of its results."""
+    return _given(spark, data_dir, settings)
+
+
 def run_generate_pathways(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,
                           cohort: DataFrame | None = None, target_id: int | None = None,
-                          source: str = "given") -> DataFrame:
+                          source: str = "given", result: PathwayResult | None = None) -> DataFrame:
     """Run the pathway analysis and write its tables and reports.
 
     Pathway events and stats are partitioned by (generation, target) and written
     with dynamic partition overwrite, so a re-run replaces that target's rows and
     never appends. Reports go to CSV: overall, by year, by age and the top 20.
+    ``result`` reuses a chain already computed for the same cohort and target.
     """
     cdm = Cdm(spark, data_dir)
     cohort = cdm.table("cohort") if cohort is None else cohort
     target_id = settings.given_target_id if target_id is None else target_id
-    r = pathway_analysis(cohort, cdm.table("cohort_definition"), cdm.table("person"),
-                         target_id, source, settings.pathways, settings.label_prefix)
+    r = result if result is not None else pathway_analysis(
+        cohort, cdm.table("cohort_definition"), cdm.table("person"),
+        target_id, source, settings.pathways, settings.label_prefix,
+    )
     gen = F.lit(settings.pathways.generation_id).cast("int").alias("pathway_analysis_generation_id")
     replace_partitions(r.events.select(gen, "*"), f"{out_dir}/pathway_analysis_events",
                        ["pathway_analysis_generation_id", "target_cohort_id"])

@@ -32,11 +32,14 @@ def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySet
     the first stage.
     """
     done = []
+    # the pathway chain feeds both the pathway reports and the chart data
+    chain = (pathways.given_pathways(spark, data_dir, settings)
+             if stages.generate_pathways or stages.chart_data else None)
     if stages.create_cohorts:
         built = cohorts.run_create_cohorts(spark, data_dir, f"{out_dir}/cohorts", settings)
         done.append(("create_cohorts", built.count()))
     if stages.generate_pathways:
-        report = pathways.run_generate_pathways(spark, data_dir, f"{out_dir}/pathways", settings)
+        report = pathways.run_generate_pathways(spark, data_dir, f"{out_dir}/pathways", settings, result=chain)
         done.append(("generate_pathways", report.count()))
     if stages.incidence_rates:
         report = incidence.run_incidence_analysis(spark, data_dir, f"{out_dir}/incidence", settings)
@@ -45,7 +48,7 @@ def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySet
         table = characterization.run_cohort_characterization(spark, data_dir, f"{out_dir}/characterization", settings)
         done.append(("cohort_characterization", table.count()))
     if stages.chart_data:
-        layout = charts.run_sunburst_data(spark, data_dir, f"{out_dir}/charts", settings)
+        layout = charts.run_sunburst_data(spark, data_dir, f"{out_dir}/charts", settings, result=chain)
         done.append(("sunburst_data", layout.count()))
     drop_materialized(spark)
     return spark.createDataFrame(done, "stage STRING, result_rows BIGINT")
