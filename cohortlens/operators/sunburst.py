@@ -27,6 +27,7 @@ def sunburst_layout(
     group_keys: list[str],
     tie_order: list[Column],
     step_prefix: str = "step_",
+    n_event_cohorts: int | None = None,
 ) -> DataFrame:
     """Slices (rn, step, part) with share and ring coordinates, per group.
 
@@ -37,6 +38,10 @@ def sunburst_layout(
     share <= 0.005 are dropped except on the first ring. Per ring, ymax is the
     running sum of first-part shares up to the path and ymin the same sum over
     earlier paths; xmin/xmax place the part inside its ring.
+
+    ``parts`` is broadcast. With ``n_event_cohorts`` = k known, it has at most
+    k * 2^(k-1) rows (every member of every combination), a bound that needs no
+    job to check; otherwise its rows are counted first.
     """
     steps = [F.col(f"{step_prefix}{i}") for i in range(1, N_STEPS + 1)]
     numbered = blocked_row_number(
@@ -54,8 +59,11 @@ def sunburst_layout(
         F.posexplode(F.slice(F.array(*steps), 1, MAX_RINGS)).alias("_k", "combo_id"),
     ).withColumn("step", (F.col("_k") + 1).cast("int")).where(F.col("step") <= F.col("_rings"))
 
-    # one row per (combination, member): bounded by the event cohorts, checked before broadcasting
-    slices = bounded_broadcast(parts.select("combo_id", "label", "part", "size"), PARTS_BROADCAST_ROWS)
+    slices = parts.select("combo_id", "label", "part", "size")
+    if n_event_cohorts is not None and n_event_cohorts * 2 ** max(n_event_cohorts - 1, 0) <= PARTS_BROADCAST_ROWS:
+        slices = F.broadcast(slices)
+    else:
+        slices = bounded_broadcast(slices, PARTS_BROADCAST_ROWS)
     sliced = long.join(slices, "combo_id", "left").select(
         *group_keys, "rn", "step", "combo_id", "count_value", "_total",
         F.coalesce("part", F.lit(1)).cast("int").alias("part"),

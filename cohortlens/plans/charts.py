@@ -32,7 +32,8 @@ def _layouts(spark: SparkSession, data_dir: str, s: StudySettings,
     pruned = pr.prefix_prune(r.paths, mc, s.given_target_id)
     parts = pr.combo_parts(pruned, r.members)
     report = pr.pathway_report(pruned, r.members, r.stats, keep_ids=True)
-    overall = layout(report, parts, [], [F.col("final_combo").asc()], step_prefix="id_")
+    k = r.n_event_cohorts
+    overall = layout(report, parts, [], [F.col("final_combo").asc()], step_prefix="id_", n_event_cohorts=k)
     steps_order = [F.col(c).asc_nulls_last() for c in STEP_COLS]
     by_year = pr.prefix_prune_stratified(r.paths_stratified, mc, ["year"])
     by_age = pr.prefix_prune_stratified(r.paths_stratified, mc, ["age_group"])
@@ -41,8 +42,8 @@ def _layouts(spark: SparkSession, data_dir: str, s: StudySettings,
     age_parts = pr.combo_parts(by_age, r.members)
     return {
         "overall": overall,
-        "year": layout(by_year, year_parts, ["year"], steps_order),
-        "age": layout(by_age, age_parts, ["age_group"], steps_order),
+        "year": layout(by_year, year_parts, ["year"], steps_order, n_event_cohorts=k),
+        "age": layout(by_age, age_parts, ["age_group"], steps_order, n_event_cohorts=k),
     }
 
 

@@ -25,6 +25,7 @@ DEFAULT = StudySettings()
 
 @dataclass
 class PathwayResult:
+    n_event_cohorts: int
     index_map: DataFrame
     members: DataFrame
     period_events: DataFrame
@@ -59,6 +60,7 @@ def pathway_analysis(
     numbered = pw.drop_repeats(segments, params.allow_repeats)
     events = materialize(pw.pathway_events(numbered, target_id, params.max_depth))
     return PathwayResult(
+        n_event_cohorts=n_events,
         index_map=index_map,
         members=members,
         period_events=period,
