@@ -106,15 +106,19 @@ def blocked_row_number(
     order: list[Column],
     out: str,
     block_size: int = DATE_BLOCK_DAYS,
+    block: Column | None = None,
 ) -> DataFrame:
     """Row number 1..n per ``keys`` in ``order``, computed in blocks.
 
     ``first_pos`` is an integer that orders rows like the first element of
     ``order`` (e.g. the day number of the first sort date, or ``-count`` for a
     descending count), so that every row of a block sorts after all rows of
-    earlier blocks.
+    earlier blocks. ``block`` replaces the default block (``first_pos`` divided by
+    ``block_size``) with any orderable column that never decreases along
+    ``order``, e.g. a struct of the first sort key and a prefix of the next.
     """
-    d = df.withColumn("_blk", F.floor(first_pos.cast("bigint") / F.lit(block_size)))
+    blk = block if block is not None else F.floor(first_pos.cast("bigint") / F.lit(block_size))
+    d = df.withColumn("_blk", blk)
     part = [*keys, "_blk"]
     w = Window.partitionBy(*part).orderBy(*order)
     numbered = d.withColumn("_rn", F.row_number().over(w))

@@ -28,6 +28,7 @@ def sunburst_layout(
     tie_order: list[Column],
     step_prefix: str = "step_",
     n_event_cohorts: int | None = None,
+    tie_block: Column | None = None,
 ) -> DataFrame:
     """Slices (rn, step, part) with share and ring coordinates, per group.
 
@@ -42,11 +43,19 @@ def sunburst_layout(
     ``parts`` is broadcast. With ``n_event_cohorts`` = k known, it has at most
     k * 2^(k-1) rows (every member of every combination), a bound that needs no
     job to check; otherwise its rows are counted first.
+
+    ``tie_block`` (a value that never decreases along ``tie_order``, such as a
+    prefix of the first tie column) splits the numbering of paths with equal
+    counts over several tasks; without it paths are numbered in blocks of
+    ``RANK_BLOCK`` count values.
     """
     steps = [F.col(f"{step_prefix}{i}") for i in range(1, N_STEPS + 1)]
+    block = None
+    if tie_block is not None:
+        block = F.struct((-F.col("count_value")).alias("c"), tie_block.alias("t"))
     numbered = blocked_row_number(
         paths, group_keys, -F.col("count_value"), [F.col("count_value").desc(), *tie_order], "rn",
-        block_size=RANK_BLOCK,
+        block_size=RANK_BLOCK, block=block,
     )
     deepest = F.size(F.filter(F.array(*steps), lambda x: x.isNotNull()))
     per_group = paths.groupBy(*group_keys).agg(

@@ -15,6 +15,8 @@ from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import write_csv
 
 DEFAULT = StudySettings()
+# characters of the path text that split the numbering of equally frequent paths
+TIE_PREFIX_CHARS = 8
 
 
 def clean_label(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -33,7 +35,9 @@ def _layouts(spark: SparkSession, data_dir: str, s: StudySettings,
     parts = pr.combo_parts(pruned, r.members)
     report = pr.pathway_report(pruned, r.members, r.stats, keep_ids=True)
     k = r.n_event_cohorts
-    overall = layout(report, parts, [], [F.col("final_combo").asc()], step_prefix="id_", n_event_cohorts=k)
+    # paths with equal counts are numbered in blocks of their path text's first characters
+    overall = layout(report, parts, [], [F.col("final_combo").asc()], step_prefix="id_", n_event_cohorts=k,
+                     tie_block=F.substring("final_combo", 1, TIE_PREFIX_CHARS))
     steps_order = [F.col(c).asc_nulls_last() for c in STEP_COLS]
     by_year = pr.prefix_prune_stratified(r.paths_stratified, mc, ["year"])
     by_age = pr.prefix_prune_stratified(r.paths_stratified, mc, ["age_group"])

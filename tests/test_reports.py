@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cohortlens.operators.sunburst import MIN_SHARE, sunburst_layout
@@ -49,13 +51,16 @@ def brute_layout(paths, parts):
     return sorted(out)
 
 
-def test_sunburst_layout_against_brute_force(spark):
-    raw = [("a", [1, 3, None], 50), ("b", [2], 30), ("c", [3, 1, 2, 1], 15), ("d", [1, 3], 1), ("e", [2, 2], 30)]
+@pytest.mark.parametrize("split_ties", [False, True])
+def test_sunburst_layout_against_brute_force(spark, split_ties):
+    raw = [("a", [1, 3, None], 50), ("b", [2], 30), ("c", [3, 1, 2, 1], 15), ("d", [1, 3], 1), ("e", [2, 2], 30),
+           ("ab", [1], 30), ("eb", [3], 15), ("ba", [2, 1], 30)]
     schema = "tie STRING, " + ", ".join(f"{s} BIGINT" for s in STEPS) + ", count_value BIGINT"
     paths = spark.createDataFrame([(t, *(c + [None] * (10 - len(c))), n) for t, c, n in raw], schema)
     part_rows = [(1, "A", 1, 1), (2, "B", 1, 1), (3, "A", 1, 2), (3, "B", 2, 2)]
     parts = spark.createDataFrame(part_rows, "combo_id BIGINT, label STRING, part INT, size INT")
-    got = sunburst_layout(paths, parts, [], [F.col("tie").asc()])
+    tie_block = F.substring("tie", 1, 1) if split_ties else None
+    got = sunburst_layout(paths, parts, [], [F.col("tie").asc()], tie_block=tie_block)
     got_rows = sorted(
         (r.rn, r.step, r.part, r.combo_id, r.name, round(r.share, 9), round(r.ymin, 9), round(r.ymax, 9),
          round(r.xmin, 9), round(r.xmax, 9))
