@@ -7,6 +7,7 @@ their tables and reports.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
 from cohortlens.sources.tables import EVENT_COLUMNS, VERSIONED
-from cohortlens.sources.sinks import materialize, replace_partitions, write_csv
+from cohortlens.sources.sinks import materialize, replace_partitions, work_dir, write_csv
 
 DEFAULT = StudySettings()
 # concept sets of the target cohort definition used by its index event and rules
@@ -82,30 +83,44 @@ def run_current_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 
 def cdm_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows checked and failing per (table, rule) over current records."""
-    return _validation(spark, data_dir)[0]
+    """Rows checked and failing per (table, rule) over current records.
+
+    The failing rows are written to a quarantine table (with their rule) in a fresh
+    folder under the session's work folder; the failing counts are read from it.
+    """
+    return run_cdm_validation(spark, data_dir, f"{work_dir(spark).rstrip('/')}/validation-{uuid.uuid4().hex}")
 
 
-def _validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _failing_and_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Failing current rows per rule, and the number of current rows per table.
+
+    A table has one current row per record id, so the checked count is the number
+    of distinct ids: a one-column aggregate rather than a second current-version pass.
+    """
     cdm = Cdm(spark, data_dir)
     person, concept, op = cdm.table("person"), cdm.table("concept"), cdm.table("observation_period")
     failing = None
     checked = None
     for table, *_ in va.CHECKED_TABLES:
-        current = cdm.current(table)
-        part = va.failing_rows(table, current, person, concept, op)
-        n = current.agg(F.count(F.lit(1)).alias("checked")).select(F.lit(table).alias("table_name"), "checked")
+        id_col, _ = VERSIONED[table]
+        part = va.failing_rows(table, cdm.current(table), person, concept, op)
+        n = cdm.table(table).agg(F.count_distinct(id_col).alias("checked")).select(
+            F.lit(table).alias("table_name"), "checked"
+        )
         failing = part if failing is None else failing.unionByName(part)
         checked = n if checked is None else checked.unionByName(n)
-    return va.validation_counts(spark, failing, checked), failing
+    return failing, checked
 
 
 def run_cdm_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write failing rows to a quarantine table (partitioned by table and rule) and the counts."""
-    counts, failing = _validation(spark, data_dir)
-    replace_partitions(failing, f"{out_dir}/quarantine", ["table_name", "rule"])
+    failing, checked = _failing_and_checked(spark, data_dir)
+    quarantine = f"{out_dir}/quarantine"
+    replace_partitions(failing, quarantine, ["table_name", "rule"])
+    stored = spark.read.schema(va.QUARANTINE_SCHEMA).parquet(quarantine)
+    counts = va.validation_counts(spark, stored, checked)
     write_csv(counts, f"{out_dir}/validation_counts")
-    return counts
+    return spark.read.option("header", True).schema(va.COUNTS_SCHEMA).csv(f"{out_dir}/validation_counts")
 
 
 # ------------------------------------------------------------------ concept sets and events
