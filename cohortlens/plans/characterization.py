@@ -10,7 +10,7 @@ from cohortlens.operators import covariates as cv
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import materialize, write_csv
+from cohortlens.sources.sinks import fresh_dir, materialize, write_csv
 from cohortlens.sources.tables import EVENT_COLUMNS
 
 DEFAULT = StudySettings()
@@ -91,14 +91,17 @@ def table_one(spark: SparkSession, data_dir: str, settings: StudySettings = DEFA
 
 
 def cohort_characterization(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Baseline table of the given target cohort."""
-    return table_one(spark, data_dir, settings)
+    """Baseline table of the given target cohort, with binary and continuous reports written as CSV files.
+
+    Outputs go to a fresh folder under the session's work folder (see ``run_cohort_characterization``).
+    """
+    return run_cohort_characterization(spark, data_dir, fresh_dir(spark, "characterization"), settings)
 
 
 def characterize_built_target(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Binary covariate report of the built diabetes target cohort."""
     cdm = Cdm(spark, data_dir)
-    built = materialize(cohort_jobs.create_cohorts(spark, data_dir, settings))
+    built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, settings))
     return characterize(cdm, built, settings.built_target_id).binary_report
 
 

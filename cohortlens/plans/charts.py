@@ -12,7 +12,7 @@ from cohortlens.operators.sunburst import sunburst_layout as layout
 from cohortlens.plans import pathways as pathway_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import write_csv
+from cohortlens.sources.sinks import fresh_dir, write_csv
 
 DEFAULT = StudySettings()
 # characters of the path text that split the numbering of equally frequent paths
@@ -67,8 +67,11 @@ def sunburst_layout_age(spark: SparkSession, data_dir: str, settings: StudySetti
 
 
 def sunburst_data(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Overall ring-chart layout of the given target's pruned pathways."""
-    return sunburst_layout(spark, data_dir, settings)
+    """Overall ring-chart layout of the given target's pruned pathways; all three layouts are written.
+
+    Outputs go to a fresh folder under the session's work folder (see ``run_sunburst_data``).
+    """
+    return run_sunburst_data(spark, data_dir, fresh_dir(spark, "charts"), settings)
 
 
 def run_sunburst_data(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,

@@ -7,7 +7,6 @@ their tables and reports.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,8 @@ from cohortlens.operators import validation as va
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.tables import EVENT_COLUMNS, VERSIONED
-from cohortlens.sources.sinks import materialize, replace_partitions, work_dir, write_csv
+from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED
+from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, replace_table, write_csv
 
 DEFAULT = StudySettings()
 # concept sets of the target cohort definition used by its index event and rules
@@ -67,19 +66,26 @@ def _current_in_sets(cdm: Cdm, table: str, sets: DataFrame) -> DataFrame:
 
 
 def condition_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every diagnosis record (latest load per record id)."""
-    return Cdm(spark, data_dir).current("condition_occurrence")
+    """Current version of every diagnosis record, written as a snapshot and read back."""
+    return _snapshot(spark, Cdm(spark, data_dir).current("condition_occurrence"), "condition_current")
 
 
 def drug_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every drug exposure record (latest load per record id)."""
-    return Cdm(spark, data_dir).current("drug_exposure")
+    """Current version of every drug exposure record, written as a snapshot and read back."""
+    return _snapshot(spark, Cdm(spark, data_dir).current("drug_exposure"), "drug_current")
+
+
+def _snapshot(spark: SparkSession, current: DataFrame, name: str) -> DataFrame:
+    path = f"{fresh_dir(spark, 'snapshots')}/{name}"
+    replace_table(current, path)
+    return spark.read.schema(current.schema).parquet(path)
 
 
 def run_current_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the current diagnosis and drug tables, replacing the previous snapshots."""
-    condition_current(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/condition_current")
-    drug_current(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/drug_current")
+    cdm = Cdm(spark, data_dir)
+    replace_table(cdm.current("condition_occurrence"), f"{out_dir}/condition_current")
+    replace_table(cdm.current("drug_exposure"), f"{out_dir}/drug_current")
 
 
 def cdm_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,7 @@ def cdm_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     The failing rows are written to a quarantine table (with their rule) in a fresh
     folder under the session's work folder; the failing counts are read from it.
     """
-    return run_cdm_validation(spark, data_dir, f"{work_dir(spark).rstrip('/')}/validation-{uuid.uuid4().hex}")
+    return run_cdm_validation(spark, data_dir, fresh_dir(spark, "validation"))
 
 
 def _failing_and_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -254,11 +260,19 @@ def built_cohorts(inp: CohortInputs, s: StudySettings) -> DataFrame:
     return _target(inp, s).unionByName(_outcomes(inp, s)).unionByName(_confirmed(inp, s))
 
 
-def create_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """All eight built cohorts as one cohort table (one row per definition and subject)."""
+def built_cohort_table(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """All eight built cohorts as one cohort table (lazy; nothing is written)."""
     return built_cohorts(inputs(spark, data_dir), settings)
 
 
+def create_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Build the eight cohorts and store them with attrition tables and counts; returns the stored table.
+
+    Outputs go to a fresh folder under the session's work folder (see ``run_create_cohorts``).
+    """
+    return run_create_cohorts(spark, data_dir, fresh_dir(spark, "cohorts"), settings)
+
+
 # ------------------------------------------------------------------ attrition
 
 
@@ -319,7 +333,7 @@ def run_create_cohorts(spark: SparkSession, data_dir: str, out_dir: str, setting
     inp = inputs(spark, data_dir)
     built = built_cohorts(inp, settings)
     replace_partitions(built, f"{out_dir}/cohort", ["cohort_definition_id"])
-    stored = spark.read.parquet(f"{out_dir}/cohort")
+    stored = spark.read.schema(SCHEMAS["cohort"]).parquet(f"{out_dir}/cohort").select(*built.columns)
     _, result, stats, _ = _attrition(inp, settings)
     replace_partitions(result, f"{out_dir}/cohort_inclusion_result", ["cohort_definition_id"])
     replace_partitions(stats, f"{out_dir}/cohort_inclusion_stats", ["cohort_definition_id"])

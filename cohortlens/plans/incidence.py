@@ -17,7 +17,7 @@ from cohortlens.operators import incidence as ir
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import materialize, replace_partitions, write_csv
+from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, write_csv
 
 DEFAULT = StudySettings()
 
@@ -153,8 +153,11 @@ def incidence_report(spark: SparkSession, data_dir: str, settings: StudySettings
 
 
 def incidence_analysis(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Incidence report of the given target against the given outcomes."""
-    return incidence_report(spark, data_dir, settings)
+    """Incidence report of every target-outcome pair, with its stored tables and CSV reports.
+
+    Outputs go to a fresh folder under the session's work folder (see ``run_incidence_analysis``).
+    """
+    return run_incidence_analysis(spark, data_dir, fresh_dir(spark, "incidence"), settings)
 
 
 def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -165,7 +168,7 @@ def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings
 def incidence_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Incidence report of the built target against the built outcomes."""
     cdm = Cdm(spark, data_dir)
-    built = materialize(cohort_jobs.create_cohorts(spark, data_dir, settings))
+    built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, settings))
     r = incidence_analysis_tables(
         built, cdm.table("cohort_definition"), cdm.table("observation_period"), cdm.table("person"), "built", settings
     )

@@ -18,7 +18,7 @@ from cohortlens.operators import pathways as pw
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import PathwaySettings, StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import materialize, replace_partitions, write_csv
+from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, write_csv
 
 DEFAULT = StudySettings()
 
@@ -84,7 +84,7 @@ def _given(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayResul
 
 def _built(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayResult:
     cdm = Cdm(spark, data_dir)
-    built = materialize(cohort_jobs.create_cohorts(spark, data_dir, s))
+    built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, s))
     return pathway_analysis(
         built, cdm.table("cohort_definition"), cdm.table("person"),
         s.built_target_id, "built", s.pathways, s.label_prefix,
@@ -206,8 +206,11 @@ def pathway_report(spark: SparkSession, data_dir: str, settings: StudySettings =
 
 
 def generate_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """The pathway report of the given target cohort against the given event cohorts."""
-    return pathway_report(spark, data_dir, settings)
+    """Pathway report of the given target against the given event cohorts, with its tables and CSV reports.
+
+    Outputs go to a fresh folder under the session's work folder (see ``run_generate_pathways``).
+    """
+    return run_generate_pathways(spark, data_dir, fresh_dir(spark, "pathways"), settings)
 
 
 def pathways_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:

@@ -72,6 +72,11 @@ def drop_materialized(spark: SparkSession) -> None:
         p.getFileSystem(conf).delete(p, True)
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder under the work folder for one job's outputs."""
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
     (
