@@ -318,9 +318,11 @@ def inclusion_summary(spark: SparkSession, data_dir: str, settings: StudySetting
 
 
 def cohort_counts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Rows per built cohort with its readable name."""
+    """Rows per built cohort with its readable name, also written as a CSV file."""
     inp = inputs(spark, data_dir)
-    return co.cohort_counts(built_cohorts(inp, settings), inp.cdm.table("cohort_definition"), settings.label_prefix)
+    counts = co.cohort_counts(built_cohorts(inp, settings), inp.cdm.table("cohort_definition"), settings.label_prefix)
+    write_csv(counts, f"{fresh_dir(spark, 'cohort-counts')}/cohort_counts")
+    return counts
 
 
 def run_create_cohorts(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:

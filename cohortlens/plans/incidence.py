@@ -20,6 +20,8 @@ from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, write_csv
 
 DEFAULT = StudySettings()
+# the parts of the split incidence report
+STRATUM_KINDS = ("all", "age", "year")
 
 
 @dataclass
@@ -161,8 +163,12 @@ def incidence_analysis(spark: SparkSession, data_dir: str, settings: StudySettin
 
 
 def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Incidence report split into overall, age-band and year parts."""
-    return ir.incidence_split(_given(spark, data_dir, settings).report)
+    """Incidence report split into overall, age-band and year parts, one CSV file per part."""
+    split = ir.incidence_split(_given(spark, data_dir, settings).report)
+    out = fresh_dir(spark, "incidence-split")
+    for kind in STRATUM_KINDS:
+        write_csv(split.where(F.col("stratum_kind") == kind).drop("stratum_kind"), f"{out}/ir_report_{kind}")
+    return split
 
 
 def incidence_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -198,6 +204,6 @@ def run_incidence_analysis(spark: SparkSession, data_dir: str, out_dir: str, set
     for name, df in tables.items():
         replace_partitions(df.select(aid, "*"), f"{out_dir}/{name}", ["analysis_id"])
     split = ir.incidence_split(r.report)
-    for kind in ("all", "age", "year"):
+    for kind in STRATUM_KINDS:
         write_csv(split.where(F.col("stratum_kind") == kind).drop("stratum_kind"), f"{out_dir}/ir_report_{kind}")
     return r.report

@@ -138,8 +138,31 @@ def drop_repeats(spark: SparkSession, data_dir: str, settings: StudySettings = D
 
 
 def pathway_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Stored pathway steps of the given target cohort."""
-    return _given(spark, data_dir, settings).events
+    """Pathway steps of the given target cohort, stored per (generation, target) and read back.
+
+    The store replaces the partitions of that generation and target, so a re-run
+    never appends.
+    """
+    r = _given(spark, data_dir, settings)
+    path = f"{fresh_dir(spark, 'pathways')}/pathway_analysis_events"
+    store_pathway_events(r.events, path, settings.pathways.generation_id)
+    stored = spark.read.schema(PATHWAY_EVENTS_SCHEMA).parquet(path)
+    return stored.where(F.col("pathway_analysis_generation_id") == settings.pathways.generation_id).select(
+        *r.events.columns
+    )
+
+
+# stored pathway events: data columns, then the partition columns
+PATHWAY_EVENTS_SCHEMA = (
+    "subject_id BIGINT, ordinal INT, combo_id BIGINT, cohort_start_date DATE, cohort_end_date DATE, "
+    "pathway_analysis_generation_id INT, target_cohort_id INT"
+)
+
+
+def store_pathway_events(events: DataFrame, path: str, generation_id: int) -> None:
+    """Write pathway events partitioned by (generation, target), replacing those partitions."""
+    gen = F.lit(generation_id).cast("int").alias("pathway_analysis_generation_id")
+    replace_partitions(events.select(gen, "*"), path, ["pathway_analysis_generation_id", "target_cohort_id"])
 
 
 def pathway_stats(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -219,8 +242,10 @@ def pathways_on_built_cohorts(spark: SparkSession, data_dir: str, settings: Stud
 
 
 def top_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, n: int = 20) -> DataFrame:
-    """The most frequent pruned pathways, ties kept."""
-    return pr.top_pathways(pathway_report(spark, data_dir, settings), n)
+    """The most frequent pruned pathways, ties kept; also written as a CSV file."""
+    top = pr.top_pathways(pathway_report(spark, data_dir, settings), n)
+    write_csv(top, f"{fresh_dir(spark, 'top-pathways')}/pathways_top{n}")
+    return top
 
 
 def decompose_combo(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -260,8 +285,7 @@ def run_generate_pathways(spark: SparkSession, data_dir: str, out_dir: str, sett
         target_id, source, settings.pathways, settings.label_prefix,
     )
     gen = F.lit(settings.pathways.generation_id).cast("int").alias("pathway_analysis_generation_id")
-    replace_partitions(r.events.select(gen, "*"), f"{out_dir}/pathway_analysis_events",
-                       ["pathway_analysis_generation_id", "target_cohort_id"])
+    store_pathway_events(r.events, f"{out_dir}/pathway_analysis_events", settings.pathways.generation_id)
     replace_partitions(r.stats.select(gen, "*"), f"{out_dir}/pathway_analysis_stats",
                        ["pathway_analysis_generation_id", "target_cohort_id"])
     report = _report(r, settings, target_id)
