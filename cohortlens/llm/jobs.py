@@ -4,10 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import exact_dedup
-from cohortlens.llm.corpus import read_corpus
+from cohortlens.llm import bpe, exact_dedup, quality, token_files
+from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
+
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies of another one, and which copy stays."""
     return exact_dedup.mark_copies(read_corpus(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside the held-out quarter."""
+    return quality.classify(
+        read_corpus(spark, data_dir, "documents"),
+        read_corpus(spark, data_dir, "labels"),
+        id_remainder("doc_id", 4) == 2,
+        lambda df: stored(df, "document-statistics"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe.round_trip_digests(read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files and report each document's place and checksum from them."""
+    path = new_folder(spark, "token-files")
+    token_files.write_token_files(
+        read_corpus(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=1
+    )
+    return token_files.with_checksum(token_files.read_token_files(spark, path))
