@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import bpe, exact_dedup, quality, token_files
+from cohortlens.llm import bpe, exact_dedup, language_model, quality, token_files
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +38,13 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
         read_corpus(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=1
     )
     return token_files.with_checksum(token_files.read_token_files(spark, path))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of six sevenths of the corpus."""
+    return language_model.score_documents(
+        read_corpus(spark, data_dir, "documents"),
+        id_remainder("doc_id", 7) == 2,
+        tokenizer_file(PIECE_VOCABULARY),
+        stored,
+    )
