@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, exact_dedup, language_model, quality, token_files
+from cohortlens.llm import bpe, exact_dedup, language_model, quality, token_counts, token_files, url_filter
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies of another one, and which copy stays."""
@@ -48,3 +57,18 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         tokenizer_file(PIECE_VOCABULARY),
         stored,
     )
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the corpus into a new token ledger as its first batch and report the totals."""
+    ledger = new_folder(spark, "token-ledger")
+    arrivals = read_corpus(spark, data_dir, "documents").withColumn("sign", F.lit(1))
+    token_counts.commit_batch(
+        arrivals, ledger, "first-load", tokenizer_file(WORD_TOKENIZER), tokenizer_version=WORD_TOKENIZER
+    )
+    return token_counts.totals(spark, ledger)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules allow or block."""
+    return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, stored)
