@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # ASCII white space; also what bytes.split() splits on
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

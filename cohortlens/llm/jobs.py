@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, exact_dedup, language_model, quality, token_counts, token_files, url_filter
+from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, quality, token_counts, token_files, url_filter
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,10 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, stored)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.find_leaks(
+        read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark")
+    )

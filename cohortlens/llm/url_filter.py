@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+from cohortlens.llm.corpus import UPPER
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Rule:
 
 def host_of(url: Column) -> Column:
     """What follows the first :// up to the path, query or fragment, A-Z in lower case."""
-    return F.translate(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
+    return F.translate(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")), UPPER, UPPER.lower())
 
 
 def path_of(url: Column) -> Column:
