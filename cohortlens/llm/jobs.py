@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, quality, token_counts, token_files, url_filter
+from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, quality, similarity_join, token_counts, token_files, url_filter
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(
         read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similarity_join.similar_groups(read_corpus(spark, data_dir, "documents"), stored)
