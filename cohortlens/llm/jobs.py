@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, quality, similarity_join, token_counts, token_files, url_filter
+from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, line_templates, quality, similarity_join, token_counts, token_files, url_filter
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         read_corpus(spark, data_dir, "documents"),
         read_corpus(spark, data_dir, "labels"),
         id_remainder("doc_id", 4) == 2,
-        lambda df: stored(df, "document-statistics"),
+        stored,
     )
 
 
@@ -84,3 +84,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return similarity_join.similar_groups(read_corpus(spark, data_dir, "documents"), stored)
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_corpus(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ document's score is the posterior of the good class from the two Gaussian densit
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, eq
@@ -136,7 +136,7 @@ def score(features: DataFrame, densities: tuple[ClassDensity, ClassDensity], thr
     )
 
 
-def classify(docs: DataFrame, labels: DataFrame, held_out: Column, store) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, held_out: Column, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """One row per document: doc_id, held_out, score, predicted.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality; other columns are
@@ -147,7 +147,7 @@ def classify(docs: DataFrame, labels: DataFrame, held_out: Column, store) -> Dat
     contradicting labels of one id count as bad. Documents without an id are scored
     and not learned from.
     """
-    features = store(document_statistics(docs))
+    features = store(document_statistics(docs), "document-statistics")
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     densities = fit(features.where(~held_out).join(known, "doc_id"))
     return score(features, densities).select(
