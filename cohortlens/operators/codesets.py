@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import current_of
 
-# A concept set holds at most this many concepts per listed item in practice; the
-# expanded sets are broadcast to the event scans only below this many rows.
-CODESET_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    Meant for small, settings-derived frames whose row count is cheap to obtain.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def expand_codesets(concept_set_item: DataFrame, concept: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
     """(cohort_definition_id, codeset_id, concept_id) for every concept of every concept set.
 
@@ -52,8 +39,7 @@ def expand_codesets(concept_set_item: DataFrame, concept: DataFrame, concept_anc
 
 def _domain_events(records: DataFrame, codesets: DataFrame, id_col: str, concept_col: str,
                    start_col: str, end_col: str) -> DataFrame:
-    sets = bounded_broadcast(codesets, CODESET_BROADCAST_ROWS)
-    joined = records.join(sets, records[concept_col] == sets["concept_id"])
+    joined = records.join(codesets, records[concept_col] == codesets["concept_id"])
     return joined.select(
         "cohort_definition_id",
         "codeset_id",
@@ -93,11 +79,9 @@ def current_in_codesets(versions: DataFrame, codesets: DataFrame, id_col: str, c
     """Current versions of the records whose concept is in any concept set.
 
     ``versions`` holds every loaded row of a clinical table. Rows are first cut to
-    the concept-set concepts (a broadcast semi-join against at most as many ids as
-    the size-checked codeset table), so only those rows travel in full width to
-    the current-version join.
+    the concept-set concepts, so only those rows travel in full width to the
+    current-version join.
     """
-    sets = bounded_broadcast(codesets, CODESET_BROADCAST_ROWS)
-    concepts = sets.select(F.col("concept_id").alias(concept_col)).distinct()
+    concepts = codesets.select(F.col("concept_id").alias(concept_col)).distinct()
     subset = versions.join(concepts, concept_col, "left_semi")
     return current_of(subset, versions, id_col, loaded_col)

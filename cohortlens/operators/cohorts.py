@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import bit_value, date_lit, day_number, from_day_number, has_bit
+from cohortlens.functions import bit_positions, clean_label, date_lit, day_number, from_day_number, has_bit
 
 
 def observation_periods(observation_period: DataFrame) -> DataFrame:
@@ -118,72 +119,62 @@ def diabetes_rules(study_start: dt.date) -> list[WindowRule]:
     ]
 
 
-def _rule_condition(rule: WindowRule) -> Column:
-    i, e = "i", "e"
-    lo = F.col(f"{i}.op_start")
+def _inside_window(rule: WindowRule) -> Column:
+    """Whether an event of the rule's concept set (start_date) falls in its window around the index date."""
+    low, high = F.col("op_start"), F.col("op_end")
     if rule.start_offset is not None:
-        lo = F.greatest(lo, F.date_add(F.col(f"{i}.index_date"), rule.start_offset))
-    hi = F.col(f"{i}.op_end")
+        low = F.greatest(low, F.date_add("index_date", rule.start_offset))
     if rule.end_offset is not None:
-        hi = F.least(hi, F.date_add(F.col(f"{i}.index_date"), rule.end_offset))
-    cond = (F.col(f"{i}.person_id") == F.col(f"{e}.person_id")) & F.col(f"{e}.start_date").between(lo, hi)
+        high = F.least(high, F.date_add("index_date", rule.end_offset))
+    inside = (F.col("domain") == rule.domain) & (F.col("codeset_id") == rule.codeset_id)
+    inside = inside & F.col("start_date").between(low, high)
     if rule.min_start is not None:
-        cond = cond & (F.col(f"{e}.start_date") >= date_lit(rule.min_start))
-    return cond
+        inside = inside & (F.col("start_date") >= date_lit(rule.min_start))
+    return inside
 
 
-def rule_matches(index: DataFrame, events: DataFrame, rule: WindowRule) -> DataFrame:
-    """(person_id, event_id, rule_sequence) of the index events that meet ``rule``.
+def _is_met(rule: WindowRule) -> Column:
+    found = F.coalesce(F.sum(F.when(_inside_window(rule), F.col("records"))), F.lit(0))
+    if rule.kind == "at_least":
+        return found >= rule.count
+    if rule.kind == "at_most":
+        return found <= rule.count
+    if rule.kind == "absent":
+        return found == 0
+    raise ValueError(f"unknown rule kind {rule.kind}")
 
-    ``index`` has (person_id, event_id, index_date, op_start, op_end); ``events``
-    are the rule's concept-set events (person_id, start_date, ...). Each current
-    record counts once.
-    """
-    idx = index.select("person_id", "event_id", "index_date", "op_start", "op_end").alias("i")
-    ev = events.select("person_id", "start_date").alias("e")
-    cond = _rule_condition(rule)
-    if rule.kind == "at_least" and rule.count == 1:
-        met = idx.join(ev, cond, "left_semi")
-    elif rule.kind == "absent":
-        met = idx.join(ev, cond, "left_anti")
-    else:
-        counts = (
-            idx.join(ev, cond)
-            .groupBy(F.col("i.person_id").alias("person_id"), F.col("i.event_id").alias("event_id"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        if rule.kind == "at_least":
-            met = idx.join(counts.where(F.col("n") >= rule.count), ["person_id", "event_id"], "left_semi")
-        elif rule.kind == "at_most":
-            met = idx.join(counts.where(F.col("n") > rule.count), ["person_id", "event_id"], "left_anti")
-        else:
-            raise ValueError(f"unknown rule kind {rule.kind}")
-    return met.select("person_id", "event_id", F.lit(rule.sequence).cast("int").alias("rule_sequence"))
-
-
-def inclusion_events(index: DataFrame, rule_events: dict[int, DataFrame], rules: list[WindowRule]) -> DataFrame:
-    """Union of the (index event, rule) pairs met, over all rules."""
-    out = None
-    for rule in rules:
-        part = rule_matches(index, rule_events[rule.sequence], rule)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def inclusion_mask(index: DataFrame, inclusion: DataFrame) -> DataFrame:
-    """Per index event, the bit mask of the distinct rules it meets (0 for none).
-
-    Returns (person_id, event_id, index_date, op_start, op_end, inclusion_rule_mask).
+
+def inclusion_mask(index: DataFrame, events: dict[str, DataFrame], rules: list[WindowRule]) -> DataFrame:
+    """Bit mask of the rules that each index event meets, all counted in one join.
+
+    ``index`` has (person_id, event_id, index_date, op_start, op_end); ``events`` holds,
+    per domain, the concept-set events (person_id, codeset_id, start_date). Each current
+    record counts once. Records are first counted per person, set and day, so a very long
+    history joins as one row per day. Adds inclusion_rule_mask to ``index``.
     """
-    masks = inclusion.groupBy("person_id", "event_id").agg(
-        F.bit_or(bit_value("rule_sequence")).alias("inclusion_rule_mask")
+    daily = None
+    for domain, rows in events.items():
+        wanted = [r.codeset_id for r in rules if r.domain == domain]
+        days = rows.where(F.col("codeset_id").isin(wanted)).groupBy("person_id", "codeset_id", "start_date").agg(
+            F.count("*").alias("records")
+        ).withColumn("domain", F.lit(domain))
+        daily = days if daily is None else daily.unionByName(days)
+    columns = ["person_id", "event_id", "index_date", "op_start", "op_end"]
+    mask = reduce(
+        lambda bits, rule: bits.bitwiseOR(F.when(_is_met(rule), 1 << rule.sequence).otherwise(0).cast("bigint")),
+        rules, F.lit(0).cast("bigint"),
     )
-    return index.join(masks, ["person_id", "event_id"], "left").select(
-        "person_id", "event_id", "index_date", "op_start", "op_end",
-        F.coalesce("inclusion_rule_mask", F.lit(0).cast("bigint")).alias("inclusion_rule_mask"),
+    return index.select(*columns).join(daily, "person_id", "left").groupBy(*columns).agg(
+        mask.alias("inclusion_rule_mask")
     )
 
 
+def inclusion_events(masked: DataFrame, rules: list[WindowRule]) -> DataFrame:
+    """(person_id, event_id, rule_sequence) of every one of ``rules`` that an index event meets."""
+    met = F.filter(bit_positions("inclusion_rule_mask"), lambda r: r.isin([rule.sequence for rule in rules]))
+    return masked.select("person_id", "event_id", F.explode(met).alias("rule_sequence"))
+
+
 def full_mask(n_rules: int) -> int:
     return (1 << n_rules) - 1
 
@@ -393,8 +384,6 @@ def confirmed_outcome(
 
 def cohort_counts(cohort: DataFrame, cohort_definition: DataFrame, label_prefix: str) -> DataFrame:
     """Rows per cohort with its readable name; cohorts without rows do not appear."""
-    from cohortlens.functions import clean_label
-
     counts = cohort.groupBy("cohort_definition_id").agg(F.count(F.lit(1)).alias("cohort_count"))
     names = cohort_definition.select(
         "cohort_definition_id", clean_label("cohort_name", label_prefix).alias("cohort_name")

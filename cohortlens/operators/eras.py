@@ -1,40 +1,43 @@
-"""Merging of overlapping day intervals into eras, per key, with skew-safe scans."""
+"""Merging of day intervals into eras, per key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import day_number
-from cohortlens.operators.scans import DATE_BLOCK_DAYS, Scan, blocked_scan
 
+def collapse_eras(df: DataFrame, keys: list[str], start_col: str, end_col: str, gap_days: int = 0) -> DataFrame:
+    """Merge closed day intervals that overlap or lie at most ``gap_days`` apart, transitively.
 
-def collapse_eras(
-    df: DataFrame,
-    keys: list[str],
-    start_col: str,
-    end_col: str,
-    block_size: int = DATE_BLOCK_DAYS,
-) -> DataFrame:
-    """Merge closed day intervals [start, end] that overlap or touch, transitively.
+    An interval joins the era before it unless it starts more than ``gap_days`` after
+    that era ends, so at 0 an interval that starts on the day another ends still joins.
+    Returns (*keys, era_start_date, era_end_date, interval_count, covered_days), the last
+    being the days of the era inside at least one interval.
 
-    An interval starts a new era when its start lies after the latest end of all
-    intervals of the key that start earlier; "touching" (start on the day another
-    ends) therefore merges, a gap of one day does not. Returns
-    (*keys, era_start_date, era_end_date, interval_count).
+    Intervals are first reduced to one row per key and start day, map-side. A key then
+    holds at most one row per calendar day, however long its history, which bounds the
+    window that orders them.
     """
-    pos = day_number(start_col)
-    s1 = blocked_scan(df, keys, pos, [Scan("_prev_end", "max", day_number(end_col), "before")], block_size)
-    s1 = s1.withColumn(
-        "_new", F.col("_prev_end").isNull() | (day_number(start_col) > F.col("_prev_end"))
+    days = df.groupBy(*keys, F.col(start_col).alias("_start")).agg(
+        F.max(end_col).alias("_end"), F.count("*").alias("_n")
     )
-    s2 = blocked_scan(
-        s1, keys, day_number(start_col),
-        [Scan("_island", "max", F.when(F.col("_new"), day_number(start_col)), "through")],
-        block_size,
+    timeline = Window.partitionBy(*keys).orderBy("_start")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("_end").over(earlier)
+    uncovered = F.when(reached >= F.col("_start"), F.date_add(reached, 1)).otherwise(F.col("_start"))
+    marked = days.select(
+        "*",
+        (F.datediff("_start", reached) <= gap_days).alias("_joins"),
+        F.greatest(F.datediff("_end", uncovered) + 1, F.lit(0)).alias("_covered"),
+    )
+    numbered = marked.withColumn("_era", F.count_if(~F.coalesce("_joins", F.lit(False))).over(timeline))
+    return (
+        numbered.groupBy(*keys, "_era")
+        .agg(
+            F.min("_start").alias("era_start_date"),
+            F.max("_end").alias("era_end_date"),
+            F.sum("_n").alias("interval_count"),
+            F.sum("_covered").alias("covered_days"),
+        )
+        .drop("_era")
     )
-    return s2.groupBy(*keys, "_island").agg(
-        F.min(start_col).alias("era_start_date"),
-        F.max(end_col).alias("era_end_date"),
-        F.count(F.lit(1)).alias("interval_count"),
-    ).drop("_island")

@@ -8,18 +8,15 @@ floating point error before the cut.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import bit_positions, bit_value, clean_label, text_or_na
-from cohortlens.operators.codesets import bounded_broadcast
 from cohortlens.operators.cohorts import observation_periods
-from cohortlens.operators.scans import blocked_row_number
 
 ALL_STRATUM = 24
 AGE_STRATA = [(1, "Below 50"), (2, "50-75"), (3, "Above 75")]
 FIRST_YEAR_STRATUM = 4
-SETTINGS_BROADCAST_ROWS = 100_000
 
 
 def _int_div(a: Column, b: Column) -> Column:
@@ -57,12 +54,10 @@ def at_risk_population(cohort: DataFrame, observation_period: DataFrame, pairs:
     is left out for that outcome. One row per distinct (pair, episode, period);
     first_outcome (null when none) is kept for the follow-up step.
     """
-    pairs_b = bounded_broadcast(pairs, SETTINGS_BROADCAST_ROWS)
-    target_ids = pairs_b.select(F.col("target_id").alias("cohort_definition_id")).distinct()
-    outcome_ids = pairs_b.select(F.col("outcome_id").alias("cohort_definition_id")).distinct()
+    target_ids = pairs.select(F.col("target_id").alias("cohort_definition_id")).distinct()
+    outcome_ids = pairs.select(F.col("outcome_id").alias("cohort_definition_id")).distinct()
 
-    # the id lists are projections of the size-checked pairs
-    targets = cohort.join(F.broadcast(target_ids), "cohort_definition_id").select(
+    targets = cohort.join(target_ids, "cohort_definition_id").select(
         F.col("cohort_definition_id").alias("target_id"),
         "subject_id",
         "cohort_start_date",
@@ -80,11 +75,11 @@ def at_risk_population(cohort: DataFrame, observation_period: DataFrame, pairs:
         .distinct()
     )
     first_outcome = (
-        cohort.join(F.broadcast(outcome_ids), "cohort_definition_id")
+        cohort.join(outcome_ids, "cohort_definition_id")
         .groupBy(F.col("cohort_definition_id").alias("outcome_id"), "subject_id")
         .agg(F.min("cohort_start_date").alias("first_outcome"))
     )
-    pop = observed.join(pairs_b, "target_id").join(first_outcome, ["outcome_id", "subject_id"], "left")
+    pop = observed.join(pairs, "target_id").join(first_outcome, ["outcome_id", "subject_id"], "left")
     pop = pop.where(F.col("first_outcome").isNull() | (F.col("first_outcome") > F.col("adjusted_start")))
     return pop.select(
         F.col("target_id").cast("int"), F.col("outcome_id").cast("int"), "subject_id",
@@ -116,12 +111,16 @@ def time_at_risk(population: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ strata
 
 
+def year_stratum(year: Column, first_year: int) -> Column:
+    """Stratum number of an index year; the years count past the number of 'All'."""
+    number = year - first_year + FIRST_YEAR_STRATUM
+    return F.when(number < ALL_STRATUM, number).otherwise(number + 1)
+
+
 def strata_dictionary(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """(strata_sequence, strata_name): 1-3 age bands, one per index year from 4, 24 = All."""
-    if FIRST_YEAR_STRATUM + (last_year - first_year) >= ALL_STRATUM:
-        raise ValueError("too many index years for the stratum numbering")
+    """(strata_sequence, strata_name): 1-3 age bands, 24 = All, the others from 4 on index years."""
     years = spark.range(first_year, last_year + 1).select(
-        (F.col("id") - first_year + FIRST_YEAR_STRATUM).cast("int").alias("strata_sequence"),
+        year_stratum(F.col("id"), first_year).cast("int").alias("strata_sequence"),
         F.col("id").cast("string").alias("strata_name"),
     )
     fixed = spark.createDataFrame(
@@ -151,7 +150,7 @@ def with_strata(tar: DataFrame, person: DataFrame, first_year: int, last_year: i
         .when(age > 75, st(F.lit(3), F.lit("Above 75")))
     )
     year_st = F.when(
-        y.between(first_year, last_year), st(y - first_year + FIRST_YEAR_STRATUM, y.cast("string"))
+        y.between(first_year, last_year), st(year_stratum(y, first_year), y.cast("string"))
     )
     strata = F.filter(F.array(st(F.lit(ALL_STRATUM), F.lit("All")), age_st, year_st), lambda x: x.isNotNull())
     return df.withColumn("strata", strata).drop("year_of_birth")
@@ -259,7 +258,7 @@ def incidence_report(rates: DataFrame, cohort_definition: DataFrame, label_prefi
         F.col("cohort_definition_id").cast("int").alias("outcome_id"),
         clean_label("cohort_name", label_prefix).alias("outcome_name"),
     )
-    df = rates.join(bounded_broadcast(names, SETTINGS_BROADCAST_ROWS), "outcome_id", "left")
+    df = rates.join(names, "outcome_id", "left")
 
     def text(v: str, lo: str, hi: str) -> Column:
         return F.concat(
@@ -293,11 +292,16 @@ def incidence_split(report: DataFrame) -> DataFrame:
 
 
 def strata_rollup(stored: DataFrame) -> DataFrame:
-    """Sum stored strata statistics per (pair, stratum)."""
-    return stored.groupBy("target_id", "outcome_id", "strata_sequence", "strata_name").agg(
-        F.sum("person_count").cast("bigint").alias("person_count"),
-        F.sum("time_at_risk").cast("bigint").alias("time_at_risk"),
-        F.sum("cases").cast("bigint").alias("cases"),
+    """Stored strata statistics summed per (pair, stratum).
+
+    ``stored`` may hold several runs of an analysis (analysis_id, run_id); only the latest
+    run of each counts.
+    """
+    latest = stored.groupBy("analysis_id").agg(F.max("run_id").alias("run_id"))
+    return (
+        stored.join(latest, ["analysis_id", "run_id"], "left_semi")
+        .groupBy("target_id", "outcome_id", "strata_sequence", "strata_name")
+        .agg(*(F.sum(c).cast("bigint").alias(c) for c in ("person_count", "time_at_risk", "cases")))
     )
 
 
@@ -315,17 +319,22 @@ def analysis_events(cohort: DataFrame, observation_period: DataFrame, target_id:
         .where(F.col("start_date").between(F.col("op_start"), F.col("op_end")))
         .distinct()
     )
-    numbered = blocked_row_number(
-        rows, ["person_id"], F.unix_date("start_date"),
-        [F.col("start_date"), F.col("end_date"), F.col("op_start"), F.col("op_end")], "event_id",
-    )
-    return numbered.select(
-        "person_id", F.col("event_id").cast("bigint"), "start_date", "end_date", "op_start", "op_end"
+    # distinct episodes of one person: few, however long the history
+    episodes = Window.partitionBy("person_id").orderBy("start_date", "end_date", "op_start", "op_end")
+    return rows.select(
+        "person_id", F.row_number().over(episodes).cast("bigint").alias("event_id"),
+        "start_date", "end_date", "op_start", "op_end",
     )
 
 
-def assign_stratum(events: DataFrame, criteria: Column, strata_sequence: int) -> DataFrame:
-    """Tag the analysis events that satisfy ``criteria`` with one stratum id."""
-    return events.where(criteria).select(
-        F.lit(strata_sequence).cast("int").alias("strata_sequence"), "person_id", "event_id"
-    )
+def assign_stratum(events: DataFrame, criteria: Column | DataFrame, strata_sequence: int) -> DataFrame:
+    """Tag the analysis events that meet ``criteria`` with one stratum id.
+
+    Criteria are a condition on the event's own columns, or a query that returns the
+    (person_id, event_id) of the events that qualify.
+    """
+    if isinstance(criteria, DataFrame):
+        chosen = events.join(criteria, ["person_id", "event_id"], "left_semi")
+    else:
+        chosen = events.where(criteria)
+    return chosen.select(F.lit(strata_sequence).cast("int").alias("strata_sequence"), "person_id", "event_id")

@@ -2,8 +2,10 @@
 
 The chain is target_period_events -> collapse_close_dates -> pathway_eras ->
 timeline_segments (split periods + combinations) -> drop_repeats -> pathway_events.
-Every per-subject timeline step is a skew-safe blocked scan (see ``scans``), so a
-subject with a very long history is split over many tasks.
+Each step first reduces a subject's rows to one per calendar day, map-side, so the
+windows that order a timeline stay small for subjects with very long histories. All of
+them share the partitioning by subject. ``keys`` names the columns of a timeline: the
+subject, and the target cohort where one run covers several.
 """
 
 from __future__ import annotations
@@ -11,16 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import bit_positions, bit_value, clean_label, day_number, from_day_number
-from cohortlens.operators.codesets import bounded_broadcast
-from cohortlens.operators.scans import DATE_BLOCK_DAYS, Scan, blocked_scan
+from cohortlens.functions import bit_positions, bit_value, clean_label
 
 N_STEPS = 10
 STEP_COLS = [f"step_{i}" for i in range(1, N_STEPS + 1)]
-# settings-derived frames (cohort definitions, index maps) are broadcast below this size
-SETTINGS_BROADCAST_ROWS = 100_000
-# combination ids are BIGINT bit masks, so at most this many event cohorts can be combined
-MAX_EVENT_COHORTS = 62
+SUBJECT = ["subject_id"]
 
 
 # ------------------------------------------------------------------ event cohort index
@@ -68,14 +65,11 @@ def combo_label(combo: Column, members: Column) -> Column:
 
 def combo_names(index_map: DataFrame) -> DataFrame:
     """Every non-empty subset of the indexed cohorts: (combo_id, id_combos, combo_name)."""
-    members = index_members(index_map)
-    n = F.size("members")
-    combos = members.select(
-        "members",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), bit_value(n) - 1)).alias("combo_id"),
-    )
+    # the index map is a settings table with one row per event cohort
+    combos = index_map.sparkSession.range(1, 1 << index_map.count()).withColumnRenamed("id", "combo_id")
+    named = combos.crossJoin(F.broadcast(index_members(index_map)))
     chosen = combo_members(F.col("combo_id"), F.col("members"))
-    return combos.select(
+    return named.select(
         "combo_id",
         F.array_join(F.transform(chosen, lambda m: m["powered_index"].cast("string")), "+").alias("id_combos"),
         F.array_join(F.transform(chosen, lambda m: m["label"]), "+").alias("combo_name"),
@@ -85,31 +79,32 @@ def combo_names(index_map: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ events in the target period
 
 
-def target_period_events(cohort: DataFrame, index_map: DataFrame, target_id: int) -> DataFrame:
+def target_episodes(cohort: DataFrame, target_id: int) -> DataFrame:
+    """(subject_id, target_start, target_end) of one target cohort."""
+    return cohort.where(F.col("cohort_definition_id") == target_id).select(
+        "subject_id", F.col("cohort_start_date").alias("target_start"), F.col("cohort_end_date").alias("target_end")
+    )
+
+
+def target_period_events(targets: DataFrame, cohort: DataFrame, index_map: DataFrame) -> DataFrame:
     """Event cohort episodes that start within a target episode of the same subject.
 
+    ``targets`` has subject_id, target_start, target_end and any further key columns.
     One row per (target row, event row) pair; event_end is made half-open (+1 day).
-    Returns (subject_id, target_start, target_end, cohort_index, event_start, event_end).
+    Adds (cohort_index, event_start, event_end).
     """
-    targets = cohort.where(F.col("cohort_definition_id") == target_id).select(
-        "subject_id",
-        F.col("cohort_start_date").alias("target_start"),
-        F.col("cohort_end_date").alias("target_end"),
-    )
-    idx = bounded_broadcast(index_map.select("cohort_definition_id", "cohort_index"), SETTINGS_BROADCAST_ROWS)
-    events = cohort.join(idx, "cohort_definition_id").select(
+    events = cohort.join(index_map.select("cohort_definition_id", "cohort_index"), "cohort_definition_id").select(
         "subject_id",
         "cohort_index",
         F.col("cohort_start_date").alias("event_start"),
         F.date_add("cohort_end_date", 1).alias("event_end"),
     )
-    joined = targets.join(events, "subject_id").where(
+    return targets.join(events, "subject_id").where(
         F.col("event_start").between(F.col("target_start"), F.col("target_end"))
-    )
-    return joined.select("subject_id", "target_start", "target_end", "cohort_index", "event_start", "event_end")
+    ).select(*targets.columns, "cohort_index", "event_start", "event_end")
 
 
-def collapse_close_dates(events: DataFrame, window_days: int, block_size: int = DATE_BLOCK_DAYS) -> DataFrame:
+def collapse_close_dates(events: DataFrame, window_days: int, keys: list[str] = SUBJECT) -> DataFrame:
     """Snap each subject's event dates that lie within ``window_days`` of the previous one.
 
     Distinct start and end dates of a subject are chained: a date less than
@@ -119,34 +114,24 @@ def collapse_close_dates(events: DataFrame, window_days: int, block_size: int =
     """
     if window_days <= 0:
         return events
-    dates = (
-        events.select("subject_id", F.col("event_start").alias("d"))
-        .unionByName(events.select("subject_id", F.col("event_end").alias("d")))
-        .distinct()
-    )
-    pos = day_number("d")
-    s1 = blocked_scan(dates, ["subject_id"], pos, [Scan("_prev", "max", pos, "before")], block_size)
-    s1 = s1.withColumn("_new", F.col("_prev").isNull() | (pos - F.col("_prev") >= window_days))
-    s2 = blocked_scan(
-        s1, ["subject_id"], pos, [Scan("_grp", "max", F.when(F.col("_new"), pos), "through")], block_size
+    dates = events.select(*keys, F.explode(F.array("event_start", "event_end")).alias("date")).distinct()
+    timeline = Window.partitionBy(*keys).orderBy("date")
+    near = F.datediff("date", F.lag("date").over(timeline)) < window_days
+    mapped = dates.withColumn("_opens", F.when(near, None).otherwise(F.col("date"))).select(
+        *keys, "date", F.max("_opens").over(timeline).alias("mapped")
     )
-    mapping = s2.select("subject_id", "d", from_day_number("_grp").alias("mapped"))
-    starts = mapping.select("subject_id", F.col("d").alias("event_start"), F.col("mapped").alias("new_start"))
-    ends = mapping.select("subject_id", F.col("d").alias("event_end"), F.col("mapped").alias("new_end"))
-    out = events.join(starts, ["subject_id", "event_start"]).join(ends, ["subject_id", "event_end"])
-    return out.select(
-        "subject_id",
-        "target_start",
-        "target_end",
-        "cohort_index",
-        F.col("new_start").alias("event_start"),
-        F.when(F.col("new_start") == F.col("new_end"), F.date_add("new_start", 1))
-        .otherwise(F.col("new_end"))
-        .alias("event_end"),
+    starts = mapped.select(*keys, F.col("date").alias("event_start"), F.col("mapped").alias("_start"))
+    ends = mapped.select(*keys, F.col("date").alias("event_end"), F.col("mapped").alias("_end"))
+    same_day = F.col("_start") == F.col("_end")
+    kept = [c for c in events.columns if c not in ("event_start", "event_end")]
+    return events.join(starts, [*keys, "event_start"]).join(ends, [*keys, "event_end"]).select(
+        *kept,
+        F.col("_start").alias("event_start"),
+        F.when(same_day, F.date_add("_start", 1)).otherwise(F.col("_end")).alias("event_end"),
     )
 
 
-def pathway_eras(events: DataFrame, block_size: int = DATE_BLOCK_DAYS) -> DataFrame:
+def pathway_eras(events: DataFrame, keys: list[str] = SUBJECT) -> DataFrame:
     """Eras per (subject, cohort_index) with ends sorted before starts on the same date.
 
     Boundaries are counted per date: an era closes at an end date after which no
@@ -154,63 +139,50 @@ def pathway_eras(events: DataFrame, block_size: int = DATE_BLOCK_DAYS) -> DataFr
     every start goes to the earliest closing date on or after it; one era per
     closing date that received a start, from its earliest start. Touching
     half-open intervals [1,5) and [5,9) therefore give only [1,5).
-    Returns (subject_id, cohort_index, era_start, era_end).
+    Returns (*keys, cohort_index, era_start, era_end).
     """
-    keys = ["subject_id", "cohort_index"]
-    bounds = events.select(
-        *keys, day_number("event_start").alias("pos"), F.lit(1).alias("ns"), F.lit(0).alias("ne")
-    ).unionByName(
-        events.select(*keys, day_number("event_end").alias("pos"), F.lit(0).alias("ns"), F.lit(1).alias("ne"))
+    keys = [*keys, "cohort_index"]
+    bounds = F.array(
+        F.struct(F.col("event_start").alias("date"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("event_end").alias("date"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
     )
-    per_day = bounds.groupBy(*keys, "pos").agg(F.sum("ns").alias("ns"), F.sum("ne").alias("ne"))
-    s1 = blocked_scan(
-        per_day, keys, F.col("pos"),
-        [Scan("_starts_before", "sum", F.col("ns"), "before"), Scan("_ends_through", "sum", F.col("ne"), "through")],
-        block_size,
+    days = events.select(*keys, F.inline(bounds)).groupBy(*keys, "date").agg(
+        F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
     )
-    s1 = s1.withColumn(
-        "_close", (F.col("ne") > 0) & (F.col("_starts_before") - F.col("_ends_through") == 0)
-    )
-    s2 = blocked_scan(
-        s1, keys, F.col("pos"), [Scan("_next_close", "min", F.when(F.col("_close"), F.col("pos")), "from")],
-        block_size,
-    )
-    eras = (
-        s2.where((F.col("ns") > 0) & F.col("_next_close").isNotNull())
-        .groupBy(*keys, "_next_close")
-        .agg(F.min("pos").alias("_first"))
-    )
-    return eras.select(
-        *keys, from_day_number("_first").alias("era_start"), from_day_number("_next_close").alias("era_end")
+    timeline = Window.partitionBy(*keys).orderBy("date")
+    still_open = F.sum(F.col("starts") - F.col("ends")).over(timeline) - F.col("starts")
+    closed = days.withColumn("_closes", F.when((F.col("ends") > 0) & (still_open == 0), F.col("date")))
+    ahead = timeline.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        closed.withColumn("era_end", F.min("_closes").over(ahead))
+        .where((F.col("starts") > 0) & F.col("era_end").isNotNull())
+        .groupBy(*keys, "era_end")
+        .agg(F.min("date").alias("era_start"))
+        .select(*keys, "era_start", "era_end")
     )
 
 
-def timeline_segments(eras: DataFrame, block_size: int = DATE_BLOCK_DAYS) -> DataFrame:
+def timeline_segments(eras: DataFrame, keys: list[str] = SUBJECT) -> DataFrame:
     """Cut each subject's timeline at every era boundary and encode the active cohorts.
 
     Eras of one (subject, cohort) never overlap, so the set of active cohorts at a
     boundary is the running sum of +2^index at era starts and -2^index at era
     ends. Segments run from a boundary to the next; segments without an active
-    era are left out. Returns (subject_id, segment_start, segment_end, combo_id).
+    era are left out. Returns (*keys, segment_start, segment_end, combo_id).
     """
-    deltas = eras.select(
-        "subject_id", day_number("era_start").alias("pos"), bit_value("cohort_index").alias("d")
-    ).unionByName(
-        eras.select("subject_id", day_number("era_end").alias("pos"), (-bit_value("cohort_index")).alias("d"))
-    )
-    per_day = deltas.groupBy("subject_id", "pos").agg(F.sum("d").alias("d"))
-    s = blocked_scan(
-        per_day, ["subject_id"], F.col("pos"),
-        [Scan("_combo", "sum", F.col("d"), "through"), Scan("_next", "min", F.col("pos"), "after")],
-        block_size,
-    )
-    segs = s.where(F.col("_next").isNotNull() & (F.col("_combo") != 0))
-    return segs.select(
-        "subject_id",
-        from_day_number("pos").alias("segment_start"),
-        from_day_number("_next").alias("segment_end"),
-        F.col("_combo").cast("bigint").alias("combo_id"),
+    member = bit_value("cohort_index")
+    changes = F.array(
+        F.struct(F.col("era_start").alias("segment_start"), member.alias("change")),
+        F.struct(F.col("era_end").alias("segment_start"), (-member).alias("change")),
     )
+    days = eras.select(*keys, F.inline(changes)).groupBy(*keys, "segment_start").agg(F.sum("change").alias("change"))
+    timeline = Window.partitionBy(*keys).orderBy("segment_start")
+    return days.select(
+        *keys,
+        "segment_start",
+        F.lead("segment_start").over(timeline).alias("segment_end"),
+        F.sum("change").over(timeline).alias("combo_id"),
+    ).where((F.col("combo_id") != 0) & F.col("segment_end").isNotNull())
 
 
 def split_periods(segments: DataFrame) -> DataFrame:
@@ -221,31 +193,20 @@ def split_periods(segments: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeats(combos: DataFrame, allow_repeats: bool, block_size: int = DATE_BLOCK_DAYS) -> DataFrame:
+def drop_repeats(combos: DataFrame, allow_repeats: bool, keys: list[str] = SUBJECT) -> DataFrame:
     """Drop a segment equal to its predecessor and, without repeats, any later recurrence.
 
     Both flags are computed on the full sequence before dropping; kept rows are
-    numbered 1..n by segment start. Returns (subject_id, ordinal, combo_id,
+    numbered 1..n by segment start. Returns (*keys, ordinal, combo_id,
     segment_start, segment_end).
     """
-    pos = day_number("segment_start")
-    prev = blocked_scan(
-        combos, ["subject_id"], pos,
-        [Scan("_prev", "max", F.struct(pos.alias("p"), F.col("combo_id").alias("c")), "before")],
-        block_size,
-    )
-    first_seen = combos.groupBy("subject_id", "combo_id").agg(F.min("segment_start").alias("_first"))
-    flagged = prev.join(first_seen, ["subject_id", "combo_id"])
-    same_as_previous = F.coalesce(F.col("_prev.c") == F.col("combo_id"), F.lit(False))
-    keep = ~same_as_previous
+    timeline = Window.partitionBy(*keys).orderBy("segment_start")
+    repeats = F.coalesce(F.lag("combo_id").over(timeline) == F.col("combo_id"), F.lit(False))
     if not allow_repeats:
-        keep = keep & (F.col("segment_start") <= F.col("_first"))
-    kept = flagged.where(keep).select("subject_id", "combo_id", "segment_start", "segment_end")
-    numbered = blocked_scan(
-        kept, ["subject_id"], day_number("segment_start"), [Scan("_ord", "sum", F.lit(1), "through")], block_size
-    )
-    return numbered.select(
-        "subject_id", F.col("_ord").cast("int").alias("ordinal"), "combo_id", "segment_start", "segment_end"
+        repeats = repeats | (F.row_number().over(Window.partitionBy(*keys, "combo_id").orderBy("segment_start")) > 1)
+    kept = combos.withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    return kept.select(
+        *keys, F.row_number().over(timeline).alias("ordinal"), "combo_id", "segment_start", "segment_end"
     )
 
 

@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.sources.sinks import materialize
+
 # positions per block for day-number positions
 DATE_BLOCK_DAYS = 16
 
@@ -99,36 +101,30 @@ def blocked_scan(
     return out
 
 
-def blocked_row_number(
-    df: DataFrame,
-    keys: list[str],
-    first_pos: Column,
-    order: list[Column],
-    out: str,
-    block_size: int = DATE_BLOCK_DAYS,
-    block: Column | None = None,
-) -> DataFrame:
-    """Row number 1..n per ``keys`` in ``order``, computed in blocks.
-
-    ``first_pos`` is an integer that orders rows like the first element of
-    ``order`` (e.g. the day number of the first sort date, or ``-count`` for a
-    descending count), so that every row of a block sorts after all rows of
-    earlier blocks. ``block`` replaces the default block (``first_pos`` divided by
-    ``block_size``) with any orderable column that never decreases along
-    ``order``, e.g. a struct of the first sort key and a prefix of the next.
+def ordered_row_number(df: DataFrame, keys: list[str], order: list[Column], out: str) -> DataFrame:
+    """Row number 1..n per ``keys`` in ``order``, over rows of any number per key.
+
+    Rows are sorted into ranges of the whole order. Within a range a row's number is its
+    position, and the sizes of the ranges before it, one row each, shift it. The sorted
+    rows are written once, so that positions cannot change between the two readings.
     """
-    blk = block if block is not None else F.floor(first_pos.cast("bigint") / F.lit(block_size))
-    d = df.withColumn("_blk", blk)
-    part = [*keys, "_blk"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    numbered = d.withColumn("_rn", F.row_number().over(w))
-    summary = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    ws = Window.partitionBy(*keys).orderBy("_blk") if keys else Window.orderBy("_blk")
-    summary = summary.select(
-        *part, F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    sorted_keys = [F.col(k) for k in keys]
+    placed = materialize(
+        df.repartitionByRange(*sorted_keys, *order)
+        .sortWithinPartitions(*sorted_keys, *order)
+        .withColumn("_at", F.monotonically_increasing_id())
     )
-    res = numbered.join(summary, part, "left")
-    return res.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_rn") + F.coalesce(F.col("_before"), F.lit(0))).cast("int").alias(out),
+    # the upper bits of the id hold the range, the lower ones the position in it
+    ranges = placed.groupBy(*keys, F.shiftright("_at", 33).alias("_range")).agg(
+        F.count("*").alias("_n"), F.min("_at").alias("_first")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select(
+        *(F.col(k).alias(f"_{k}") for k in keys), F.col("_range").alias("_part"), "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
+    same = F.shiftright("_at", 33) == F.col("_part")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    number = F.col("_at") - F.col("_first") + F.col("_before") + 1
+    return placed.join(before, same).select(*df.columns, number.cast("int").alias(out))

@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.codesets import bounded_broadcast
 from cohortlens.operators.pathways import N_STEPS
-from cohortlens.operators.scans import Scan, blocked_row_number, blocked_scan
+from cohortlens.operators.scans import Scan, blocked_scan, ordered_row_number
 
 MAX_RINGS = 3
 MIN_SHARE = 0.005
-RANK_BLOCK = 1024
-PARTS_BROADCAST_ROWS = 1_000_000
+PATHS_PER_BLOCK = 1024
 
 
 def sunburst_layout(
@@ -27,8 +25,6 @@ def sunburst_layout(
     group_keys: list[str],
     tie_order: list[Column],
     step_prefix: str = "step_",
-    n_event_cohorts: int | None = None,
-    tie_block: Column | None = None,
 ) -> DataFrame:
     """Slices (rn, step, part) with share and ring coordinates, per group.
 
@@ -39,24 +35,9 @@ def sunburst_layout(
     share <= 0.005 are dropped except on the first ring. Per ring, ymax is the
     running sum of first-part shares up to the path and ymin the same sum over
     earlier paths; xmin/xmax place the part inside its ring.
-
-    ``parts`` is broadcast. With ``n_event_cohorts`` = k known, it has at most
-    k * 2^(k-1) rows (every member of every combination), a bound that needs no
-    job to check; otherwise its rows are counted first.
-
-    ``tie_block`` (a value that never decreases along ``tie_order``, such as a
-    prefix of the first tie column) splits the numbering of paths with equal
-    counts over several tasks; without it paths are numbered in blocks of
-    ``RANK_BLOCK`` count values.
     """
     steps = [F.col(f"{step_prefix}{i}") for i in range(1, N_STEPS + 1)]
-    block = None
-    if tie_block is not None:
-        block = F.struct((-F.col("count_value")).alias("c"), tie_block.alias("t"))
-    numbered = blocked_row_number(
-        paths, group_keys, -F.col("count_value"), [F.col("count_value").desc(), *tie_order], "rn",
-        block_size=RANK_BLOCK, block=block,
-    )
+    numbered = ordered_row_number(paths, group_keys, [F.col("count_value").desc(), *tie_order], "rn")
     deepest = F.size(F.filter(F.array(*steps), lambda x: x.isNotNull()))
     per_group = paths.groupBy(*group_keys).agg(
         F.least(F.max(deepest), F.lit(MAX_RINGS)).alias("_rings"),
@@ -69,10 +50,6 @@ def sunburst_layout(
     ).withColumn("step", (F.col("_k") + 1).cast("int")).where(F.col("step") <= F.col("_rings"))
 
     slices = parts.select("combo_id", "label", "part", "size")
-    if n_event_cohorts is not None and n_event_cohorts * 2 ** max(n_event_cohorts - 1, 0) <= PARTS_BROADCAST_ROWS:
-        slices = F.broadcast(slices)
-    else:
-        slices = bounded_broadcast(slices, PARTS_BROADCAST_ROWS)
     sliced = long.join(slices, "combo_id", "left").select(
         *group_keys, "rn", "step", "combo_id", "count_value", "_total",
         F.coalesce("part", F.lit(1)).cast("int").alias("part"),
@@ -85,7 +62,7 @@ def sunburst_layout(
     scanned = blocked_scan(
         kept, [*group_keys, "step"], F.col("rn"),
         [Scan("ymax", "sum", first_part, "through"), Scan("ymin", "sum", first_part, "before")],
-        block_size=RANK_BLOCK,
+        block_size=PATHS_PER_BLOCK,
     )
     size = F.col("size").cast("double")
     return scanned.select(

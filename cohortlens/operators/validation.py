@@ -31,38 +31,34 @@ def failing_rows(
 ) -> DataFrame:
     """(table_name, rule, record_id, person_id) for every current row breaking a rule.
 
-    Each rule is a filter, anti join or semi join of its own; a row breaking
-    several rules appears once per rule.
+    All rules are decided in one pass over the rows; a row breaking several rules
+    appears once per rule.
     """
     _, id_col, concept_col, start_col, end_col = next(t for t in CHECKED_TABLES if t[0] == table)
-    rows = current.select(
-        F.col(id_col).alias("record_id"), "person_id", F.col(concept_col).alias("concept_id"),
-        F.col(start_col).alias("start_date"), F.col(end_col).alias("end_date"),
+    concepts = concept.select(
+        F.col("concept_id").alias(concept_col), F.lit(True).alias("_listed"), F.col("invalid_reason").alias("_invalid")
     )
-    concepts = concept.select("concept_id", "invalid_reason")
-    checks = {
-        "end_before_start": rows.where(F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date"))),
-        "unknown_person": rows.join(person.select("person_id"), "person_id", "left_anti"),
-        "unknown_concept": rows.join(concepts.select("concept_id"), "concept_id", "left_anti"),
-        "invalid_concept": rows.join(
-            concepts.where(F.col("invalid_reason").isNotNull()).select("concept_id"), "concept_id", "left_semi"
-        ),
+    # a person has a handful of observation periods
+    periods = observation_periods(observation_period).groupBy("person_id").agg(
+        F.collect_list(F.struct("op_start", "op_end")).alias("_periods")
+    )
+    rows = (
+        current.join(concepts, concept_col, "left")
+        .join(person.select("person_id", F.lit(True).alias("_known")), "person_id", "left")
+        .join(periods, "person_id", "left")
+    )
+    observed = F.exists("_periods", lambda p: F.col(start_col).between(p["op_start"], p["op_end"]))
+    breaks = {
+        "end_before_start": F.col(end_col) < F.col(start_col),
+        "unknown_person": F.col("_known").isNull(),
+        "unknown_concept": F.col("_listed").isNull(),
+        "invalid_concept": F.col("_invalid").isNotNull(),
+        "outside_observation": ~F.coalesce(observed, F.lit(False)),
     }
-    r = rows.alias("r")
-    op = observation_periods(observation_period).alias("o")
-    checks["outside_observation"] = r.join(
-        op,
-        (F.col("r.person_id") == F.col("o.person_id"))
-        & F.col("r.start_date").between(F.col("o.op_start"), F.col("o.op_end")),
-        "left_anti",
+    broken = F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES)))
+    return rows.select(
+        F.lit(table).alias("table_name"), F.explode(broken).alias("rule"), F.col(id_col).alias("record_id"), "person_id"
     )
-    out = None
-    for rule in RULES:
-        part = checks[rule].select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "record_id", "person_id"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
 
 
 def validation_counts(spark: SparkSession, failing: DataFrame, checked: DataFrame) -> DataFrame:

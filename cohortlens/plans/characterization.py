@@ -10,7 +10,7 @@ from cohortlens.operators import covariates as cv
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import fresh_dir, materialize, write_csv
+from cohortlens.sources.sinks import materialize, results_dir, write_report
 from cohortlens.sources.tables import EVENT_COLUMNS
 
 DEFAULT = StudySettings()
@@ -91,29 +91,20 @@ def table_one(spark: SparkSession, data_dir: str, settings: StudySettings = DEFA
 
 
 def cohort_characterization(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Baseline table of the given target cohort, with binary and continuous reports written as CSV files.
-
-    Outputs go to a fresh folder under the session's work folder (see ``run_cohort_characterization``).
-    """
-    return run_cohort_characterization(spark, data_dir, fresh_dir(spark, "characterization"), settings)
+    """Baseline table of the given target cohort, with its reports written as CSV."""
+    return run_cohort_characterization(_given(spark, data_dir, settings), results_dir(spark, "characterization"))
 
 
 def characterize_built_target(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Binary covariate report of the built diabetes target cohort."""
-    cdm = Cdm(spark, data_dir)
-    built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, settings))
-    return characterize(cdm, built, settings.built_target_id).binary_report
+    target = materialize(cohort_jobs.target_cohort(spark, data_dir, settings))
+    return characterize(Cdm(spark, data_dir), target, settings.built_target_id).binary_report
 
 
-def run_cohort_characterization(spark: SparkSession, data_dir: str, out_dir: str,
-                                settings: StudySettings = DEFAULT, cohort: DataFrame | None = None,
-                                cohort_definition_id: int | None = None) -> DataFrame:
-    """Write the binary and continuous reports and the baseline table as CSV files."""
-    cdm = Cdm(spark, data_dir)
-    cohort = cdm.table("cohort") if cohort is None else cohort
-    cid = settings.given_target_id if cohort_definition_id is None else cohort_definition_id
-    c = characterize(cdm, cohort, cid)
-    write_csv(c.binary_report, f"{out_dir}/covariates_binary")
-    write_csv(c.continuous_report, f"{out_dir}/covariates_continuous")
-    write_csv(c.table_one, f"{out_dir}/table_one")
-    return c.table_one
+def run_cohort_characterization(c: Characterization, out_dir: str) -> DataFrame:
+    """Write the binary and continuous reports and the baseline table as CSV; returns the table."""
+    table = materialize(c.table_one)
+    write_report(c.binary_report, f"{out_dir}/covariates_binary")
+    write_report(c.continuous_report, f"{out_dir}/covariates_continuous")
+    write_report(table, f"{out_dir}/table_one")
+    return table

@@ -12,11 +12,9 @@ from cohortlens.operators.sunburst import sunburst_layout as layout
 from cohortlens.plans import pathways as pathway_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import fresh_dir, write_csv
+from cohortlens.sources.sinks import materialize, results_dir, write_report
 
 DEFAULT = StudySettings()
-# characters of the path text that split the numbering of equally frequent paths
-TIE_PREFIX_CHARS = 8
 
 
 def clean_label(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -27,57 +25,40 @@ def clean_label(spark: SparkSession, data_dir: str, settings: StudySettings = DE
     )
 
 
-def _layouts(spark: SparkSession, data_dir: str, s: StudySettings,
-             r: pathway_jobs.PathwayResult | None = None) -> dict[str, DataFrame]:
-    r = r if r is not None else pathway_jobs.given_pathways(spark, data_dir, s)
-    mc = s.pathways.min_cell_count
-    pruned = pr.prefix_prune(r.paths, mc, s.given_target_id)
-    parts = pr.combo_parts(pruned, r.members)
-    report = pr.pathway_report(pruned, r.members, r.stats, keep_ids=True)
-    k = r.n_event_cohorts
-    # paths with equal counts are numbered in blocks of their path text's first characters
-    overall = layout(report, parts, [], [F.col("final_combo").asc()], step_prefix="id_", n_event_cohorts=k,
-                     tie_block=F.substring("final_combo", 1, TIE_PREFIX_CHARS))
+def _layout(r: pathway_jobs.PathwayAnalysis, by: str | None = None) -> DataFrame:
+    """Slices of the pruned paths, overall or within each value of ``by``."""
+    if by is None:
+        paths = materialize(pr.pathway_report(r.pruned, r.members, r.stats, keep_ids=True))
+        return layout(paths, pr.combo_parts(r.pruned, r.members), [], [F.col("final_combo").asc()], step_prefix="id_")
+    paths = materialize(r.pruned_by(by))
     steps_order = [F.col(c).asc_nulls_last() for c in STEP_COLS]
-    by_year = pr.prefix_prune_stratified(r.paths_stratified, mc, ["year"])
-    by_age = pr.prefix_prune_stratified(r.paths_stratified, mc, ["age_group"])
-    # the stratified layouts draw the combinations found in their own rows
-    year_parts = pr.combo_parts(by_year, r.members)
-    age_parts = pr.combo_parts(by_age, r.members)
-    return {
-        "overall": overall,
-        "year": layout(by_year, year_parts, ["year"], steps_order, n_event_cohorts=k),
-        "age": layout(by_age, age_parts, ["age_group"], steps_order, n_event_cohorts=k),
-    }
+    return layout(paths, pr.combo_parts(paths, r.members), [by], steps_order)
 
 
 def sunburst_layout(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Ring-chart slices of the pruned overall pathways of the given target cohort."""
-    return _layouts(spark, data_dir, settings)["overall"]
+    return _layout(pathway_jobs.given_pathways(spark, data_dir, settings))
 
 
 def sunburst_layout_year(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Ring-chart slices of the pruned pathways within each calendar year."""
-    return _layouts(spark, data_dir, settings)["year"]
+    return _layout(pathway_jobs.given_pathways(spark, data_dir, settings), "year")
 
 
 def sunburst_layout_age(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Ring-chart slices of the pruned pathways within each age group."""
-    return _layouts(spark, data_dir, settings)["age"]
+    return _layout(pathway_jobs.given_pathways(spark, data_dir, settings), "age_group")
 
 
 def sunburst_data(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Overall ring-chart layout of the given target's pruned pathways; all three layouts are written.
+    """Overall ring-chart layout of the given target's pruned pathways; all three layouts are written."""
+    return run_sunburst_data(pathway_jobs.given_pathways(spark, data_dir, settings), results_dir(spark, "charts"))
 
-    Outputs go to a fresh folder under the session's work folder (see ``run_sunburst_data``).
-    """
-    return run_sunburst_data(spark, data_dir, fresh_dir(spark, "charts"), settings)
 
-
-def run_sunburst_data(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,
-                      result: pathway_jobs.PathwayResult | None = None) -> DataFrame:
-    """Write the overall, by-year and by-age layout data (from ``result`` when given)."""
-    layouts = _layouts(spark, data_dir, settings, result)
-    for name, df in layouts.items():
-        write_csv(df, f"{out_dir}/sunburst_{name}")
-    return layouts["overall"]
+def run_sunburst_data(r: pathway_jobs.PathwayAnalysis, out_dir: str) -> DataFrame:
+    """Write the layouts overall, by year and by age group; returns the overall one."""
+    overall = materialize(_layout(r))
+    write_report(overall, f"{out_dir}/sunburst_overall")
+    write_report(_layout(r, "year"), f"{out_dir}/sunburst_year")
+    write_report(_layout(r, "age_group"), f"{out_dir}/sunburst_age")
+    return overall

@@ -1,13 +1,13 @@
 """Cohort jobs: current records, concept sets, the eight study cohorts and their attrition.
 
 Every public function takes ``(spark, data_dir)`` (plus optional settings) and
-returns a DataFrame; ``run_create_cohorts`` and ``run_cdm_validation`` also write
-their tables and reports.
+returns a DataFrame; the ``run_`` functions also take the folder of their results.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from cohortlens.operators import validation as va
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED
-from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, replace_table, write_csv
+from cohortlens.sources.sinks import ResultTable, job_scratch, materialize, results_dir, schema_of, write_report
+from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED, column_names
 
 DEFAULT = StudySettings()
 # concept sets of the target cohort definition used by its index event and rules
@@ -27,106 +27,88 @@ INDEX_CODESET = 4
 OUTCOME_CODESET = 0
 
 
-@dataclass
 class CohortInputs:
-    """Concept sets and concept-set events of one data folder, built once per job."""
+    """Concept sets and concept-set events of one data folder.
 
-    cdm: Cdm
-    codesets: DataFrame
-    conditions: DataFrame
-    drugs: DataFrame
+    Each is selected on first use and then written once, because it is a small slice of
+    the clinical tables that every cohort of the study reads. ``loaded_before`` builds
+    them as they stood when only earlier loads had arrived.
+    """
 
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: dt.datetime | None = None):
+        self.cdm = Cdm(spark, data_dir)
+        self.loaded_before = loaded_before
 
-def inputs(spark: SparkSession, data_dir: str) -> CohortInputs:
-    """Expand the concept sets and select their current events once.
+    @cached_property
+    def codesets(self) -> DataFrame:
+        cdm = self.cdm
+        return materialize(
+            cs.expand_codesets(cdm.table("concept_set_item"), cdm.table("concept"), cdm.table("concept_ancestor"))
+        )
 
-    The concept-set events are a small slice of the clinical tables and feed every
-    cohort of the study, so they are written once to the work folder instead of
-    being re-derived (with the current-version shuffle) by each cohort.
-    """
-    cdm = Cdm(spark, data_dir)
-    sets = materialize(
-        cs.expand_codesets(cdm.table("concept_set_item"), cdm.table("concept"), cdm.table("concept_ancestor"))
-    )
-    return CohortInputs(
-        cdm=cdm,
-        codesets=sets,
-        conditions=materialize(cs.condition_events(_current_in_sets(cdm, "condition_occurrence", sets), sets)),
-        drugs=materialize(cs.drug_events(_current_in_sets(cdm, "drug_exposure", sets), sets)),
-    )
+    @cached_property
+    def conditions(self) -> DataFrame:
+        return materialize(cs.condition_events(self._current("condition_occurrence"), self.codesets))
+
+    @cached_property
+    def drugs(self) -> DataFrame:
+        return materialize(cs.drug_events(self._current("drug_exposure"), self.codesets))
 
+    def _current(self, table: str) -> DataFrame:
+        id_col, loaded_col = VERSIONED[table]
+        versions = self.cdm.versions(table, EVENT_COLUMNS[table])
+        if self.loaded_before is not None:
+            versions = versions.where(F.col(loaded_col) < F.lit(self.loaded_before))
+        return cs.current_in_codesets(versions, self.codesets, id_col, EVENT_COLUMNS[table][1])
 
-def _current_in_sets(cdm: Cdm, table: str, sets: DataFrame) -> DataFrame:
-    id_col, _ = VERSIONED[table]
-    concept_col = EVENT_COLUMNS[table][1]
-    return cs.current_in_codesets(cdm.versions(table, EVENT_COLUMNS[table]), sets, id_col, concept_col)
+
+def inputs(spark: SparkSession, data_dir: str) -> CohortInputs:
+    return CohortInputs(spark, data_dir)
 
 
 # ------------------------------------------------------------------ current records
 
 
 def condition_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every diagnosis record, written as a snapshot and read back."""
-    return _snapshot(spark, Cdm(spark, data_dir).current("condition_occurrence"), "condition_current")
+    """Current version of every diagnosis record, stored in place of the previous snapshot."""
+    return _snapshot(spark, data_dir, "condition_occurrence")
 
 
 def drug_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every drug exposure record, written as a snapshot and read back."""
-    return _snapshot(spark, Cdm(spark, data_dir).current("drug_exposure"), "drug_current")
+    """Current version of every drug exposure record, stored in place of the previous snapshot."""
+    return _snapshot(spark, data_dir, "drug_exposure")
 
 
-def _snapshot(spark: SparkSession, current: DataFrame, name: str) -> DataFrame:
-    path = f"{fresh_dir(spark, 'snapshots')}/{name}"
-    replace_table(current, path)
-    return spark.read.schema(current.schema).parquet(path)
-
-
-def run_current_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the current diagnosis and drug tables, replacing the previous snapshots."""
-    cdm = Cdm(spark, data_dir)
-    replace_table(cdm.current("condition_occurrence"), f"{out_dir}/condition_current")
-    replace_table(cdm.current("drug_exposure"), f"{out_dir}/drug_current")
+def _snapshot(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
+    current = Cdm(spark, data_dir).current(table).select(*column_names(SCHEMAS[table]))
+    path = f"{out_dir or results_dir(spark, 'snapshots')}/{table}"
+    return ResultTable(spark, path, SCHEMAS[table], keys=[]).replace(current, [()])
 
 
 def cdm_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows checked and failing per (table, rule) over current records.
 
-    The failing rows are written to a quarantine table (with their rule) in a fresh
-    folder under the session's work folder; the failing counts are read from it.
-    """
-    return run_cdm_validation(spark, data_dir, fresh_dir(spark, "validation"))
-
-
-def _failing_and_checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Failing current rows per rule, and the number of current rows per table.
-
-    A table has one current row per record id, so the checked count is the number
-    of distinct ids: a one-column aggregate rather than a second current-version pass.
+    The failing rows are stored with their rule, in place of those of the previous run.
     """
-    cdm = Cdm(spark, data_dir)
-    person, concept, op = cdm.table("person"), cdm.table("concept"), cdm.table("observation_period")
-    failing = None
-    checked = None
-    for table, *_ in va.CHECKED_TABLES:
-        id_col, _ = VERSIONED[table]
-        part = va.failing_rows(table, cdm.current(table), person, concept, op)
-        n = cdm.table(table).agg(F.count_distinct(id_col).alias("checked")).select(
-            F.lit(table).alias("table_name"), "checked"
-        )
-        failing = part if failing is None else failing.unionByName(part)
-        checked = n if checked is None else checked.unionByName(n)
-    return failing, checked
+    return run_cdm_validation(spark, data_dir, results_dir(spark, "validation"))
 
 
 def run_cdm_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write failing rows to a quarantine table (partitioned by table and rule) and the counts."""
-    failing, checked = _failing_and_checked(spark, data_dir)
-    quarantine = f"{out_dir}/quarantine"
-    replace_partitions(failing, quarantine, ["table_name", "rule"])
-    stored = spark.read.schema(va.QUARANTINE_SCHEMA).parquet(quarantine)
-    counts = va.validation_counts(spark, stored, checked)
-    write_csv(counts, f"{out_dir}/validation_counts")
-    return spark.read.option("header", True).schema(va.COUNTS_SCHEMA).csv(f"{out_dir}/validation_counts")
+    """Store the failing rows as a quarantine table, write the counts as CSV and return them."""
+    cdm = Cdm(spark, data_dir)
+    person, concept, periods = cdm.table("person"), cdm.table("concept"), cdm.table("observation_period")
+    failing, checked = [], []
+    for table, *columns in va.CHECKED_TABLES:
+        failing.append(va.failing_rows(table, cdm.current(table, ["person_id", *columns[1:]]), person, concept, periods))
+        # one current row per record id, so counting ids needs no second selection
+        count = F.count_distinct(columns[0]).alias("checked")
+        checked.append(cdm.table(table).agg(count).select(F.lit(table).alias("table_name"), "checked"))
+    stored = ResultTable(spark, f"{out_dir}/quarantine", va.QUARANTINE_SCHEMA, keys=[]).replace(
+        reduce(DataFrame.unionByName, failing).select(*column_names(va.QUARANTINE_SCHEMA)), [()]
+    )
+    counts = materialize(va.validation_counts(spark, stored, reduce(DataFrame.unionByName, checked)))
+    write_report(counts, f"{out_dir}/validation_counts")
+    return counts
 
 
 # ------------------------------------------------------------------ concept sets and events
@@ -159,22 +141,21 @@ def _index(inp: CohortInputs, s: StudySettings) -> DataFrame:
     )
 
 
-def _rule_events(inp: CohortInputs, s: StudySettings) -> dict[int, DataFrame]:
-    out = {}
-    for rule in co.diabetes_rules(s.study_start):
-        events = inp.conditions if rule.domain == "condition" else inp.drugs
-        out[rule.sequence] = cs.events_of(events, s.built_target_id, rule.codeset_id)
-    return out
+def _masked(inp: CohortInputs, s: StudySettings, kinds: set[str] | None = None) -> DataFrame:
+    """Index events with the mask of the inclusion rules they meet, of some kinds or all."""
+    rules = _rules(s, kinds)
+    tables = {"condition": lambda: inp.conditions, "drug": lambda: inp.drugs}
+    of_target = F.col("cohort_definition_id") == s.built_target_id
+    events = {d: tables[d]().where(of_target) for d in sorted({r.domain for r in rules})}
+    return co.inclusion_mask(_index(inp, s), events, rules)
 
 
-def _inclusion(inp: CohortInputs, s: StudySettings, index: DataFrame, kinds: set[str] | None = None) -> DataFrame:
-    rules = [r for r in co.diabetes_rules(s.study_start) if kinds is None or r.kind in kinds]
-    return co.inclusion_events(index, _rule_events(inp, s), rules)
+def _rules(s: StudySettings, kinds: set[str] | None = None) -> list[co.WindowRule]:
+    return [r for r in co.diabetes_rules(s.study_start) if kinds is None or r.kind in kinds]
 
 
-def _masked(inp: CohortInputs, s: StudySettings) -> DataFrame:
-    index = _index(inp, s)
-    return co.inclusion_mask(index, _inclusion(inp, s, index))
+def _inclusion(inp: CohortInputs, s: StudySettings, kinds: set[str] | None = None) -> DataFrame:
+    return co.inclusion_events(_masked(inp, s, kinds), _rules(s, kinds))
 
 
 def target_primary_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -184,26 +165,22 @@ def target_primary_events(spark: SparkSession, data_dir: str, settings: StudySet
 
 def criteria_at_least(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Index events with an antidiabetic drug exposure during their observation period (rule 0)."""
-    inp = inputs(spark, data_dir)
-    return _inclusion(inp, settings, _index(inp, settings), {"at_least"})
+    return _inclusion(inputs(spark, data_dir), settings, {"at_least"})
 
 
 def criteria_absent(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Index events without a disqualifying record in each rule's window (rules 1, 2, 4, 5)."""
-    inp = inputs(spark, data_dir)
-    return _inclusion(inp, settings, _index(inp, settings), {"absent"})
+    return _inclusion(inputs(spark, data_dir), settings, {"absent"})
 
 
 def criteria_at_most(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Index events with at most one type-1 diabetes diagnosis from index to end of observation (rule 3)."""
-    inp = inputs(spark, data_dir)
-    return _inclusion(inp, settings, _index(inp, settings), {"at_most"})
+    return _inclusion(inputs(spark, data_dir), settings, {"at_most"})
 
 
 def inclusion_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Every (index event, inclusion rule met)."""
-    inp = inputs(spark, data_dir)
-    return _inclusion(inp, settings, _index(inp, settings))
+    return _inclusion(inputs(spark, data_dir), settings)
 
 
 def inclusion_mask(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -211,13 +188,13 @@ def inclusion_mask(spark: SparkSession, data_dir: str, settings: StudySettings =
     return _masked(inputs(spark, data_dir), settings).select("person_id", "event_id", "index_date", "inclusion_rule_mask")
 
 
-def _target(inp: CohortInputs, s: StudySettings) -> DataFrame:
-    return co.cohort_from_index(_masked(inp, s), len(co.diabetes_rules(s.study_start)), s.built_target_id)
+def _target(masked: DataFrame, s: StudySettings) -> DataFrame:
+    return co.cohort_from_index(masked, len(_rules(s)), s.built_target_id)
 
 
 def target_cohort(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Type-2 diabetes target cohort: index events meeting all six rules, to end of observation."""
-    return _target(inputs(spark, data_dir), settings)
+    return _target(_masked(inputs(spark, data_dir), settings), settings)
 
 
 # ------------------------------------------------------------------ outcomes
@@ -256,21 +233,19 @@ def confirmed_outcome_cohort(spark: SparkSession, data_dir: str, settings: Study
     return _confirmed(inputs(spark, data_dir), settings)
 
 
-def built_cohorts(inp: CohortInputs, s: StudySettings) -> DataFrame:
-    return _target(inp, s).unionByName(_outcomes(inp, s)).unionByName(_confirmed(inp, s))
+def built_cohorts(inp: CohortInputs, s: StudySettings, masked: DataFrame | None = None) -> DataFrame:
+    """All eight built cohorts as one cohort table."""
+    masked = _masked(inp, s) if masked is None else masked
+    return _target(masked, s).unionByName(_outcomes(inp, s)).unionByName(_confirmed(inp, s))
 
 
 def built_cohort_table(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """All eight built cohorts as one cohort table (lazy; nothing is written)."""
     return built_cohorts(inputs(spark, data_dir), settings)
 
 
 def create_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Build the eight cohorts and store them with attrition tables and counts; returns the stored table.
-
-    Outputs go to a fresh folder under the session's work folder (see ``run_create_cohorts``).
-    """
-    return run_create_cohorts(spark, data_dir, fresh_dir(spark, "cohorts"), settings)
+    """Build the eight cohorts and store them with attrition tables and counts; returns the stored table."""
+    return run_create_cohorts(spark, data_dir, results_dir(spark, "cohorts"), settings)
 
 
 # ------------------------------------------------------------------ attrition
@@ -281,69 +256,75 @@ def best_event(spark: SparkSession, data_dir: str, settings: StudySettings = DEF
     return co.best_event(_masked(inputs(spark, data_dir), settings))
 
 
-def _attrition(inp: CohortInputs, s: StudySettings) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    n_rules = len(co.diabetes_rules(s.study_start))
-    masked = _masked(inp, s)
-    best = co.best_event(masked)
-    tid = s.built_target_id
-    result = co.inclusion_result(masked, 0, tid).unionByName(co.inclusion_result(best, 1, tid))
-    stats = co.inclusion_stats(masked, 0, n_rules, tid).unionByName(co.inclusion_stats(best, 1, n_rules, tid))
-    summary_target = co.inclusion_summary_with_rules(masked, 0, n_rules, tid).unionByName(
-        co.inclusion_summary_with_rules(best, 1, n_rules, tid)
-    )
-    return masked, result, stats, summary_target
+def _both_modes(masked: DataFrame, count, *args) -> DataFrame:
+    """``count`` over all index events (mode 0) and over the best event per person (mode 1)."""
+    return count(masked, 0, *args).unionByName(count(co.best_event(masked), 1, *args))
+
+
+def _result(masked: DataFrame, s: StudySettings) -> DataFrame:
+    return _both_modes(masked, co.inclusion_result, s.built_target_id)
+
+
+def _stats(masked: DataFrame, s: StudySettings) -> DataFrame:
+    return _both_modes(masked, co.inclusion_stats, len(_rules(s)), s.built_target_id)
+
+
+def _summary(masked: DataFrame, s: StudySettings, cdm: Cdm, built: DataFrame) -> DataFrame:
+    of_target = _both_modes(masked, co.inclusion_summary_with_rules, len(_rules(s)), s.built_target_id)
+    outcomes = cdm.table("cohort_definition").where("source = 'built' and cohort_type = 1")
+    return of_target.unionByName(co.inclusion_summary_without_rules(built, outcomes))
 
 
 def inclusion_result(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Index events per exact combination of rules met, per event (mode 0) and per person (mode 1)."""
-    return _attrition(inputs(spark, data_dir), settings)[1]
+    return _result(materialize(_masked(inputs(spark, data_dir), settings)), settings)
 
 
 def inclusion_stats(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Per rule: events meeting it and events gained if only it were dropped, both modes."""
-    return _attrition(inputs(spark, data_dir), settings)[2]
-
-
-def _summary(inp: CohortInputs, s: StudySettings, built: DataFrame) -> DataFrame:
-    defs = inp.cdm.table("cohort_definition").where(
-        (F.col("source") == "built") & (F.col("cohort_type") == 1)
-    )
-    return _attrition(inp, s)[3].unionByName(co.inclusion_summary_without_rules(built, defs))
+    return _stats(materialize(_masked(inputs(spark, data_dir), settings)), settings)
 
 
 def inclusion_summary(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Base and final counts of every built cohort, per event and per person."""
     inp = inputs(spark, data_dir)
-    return _summary(inp, settings, built_cohorts(inp, settings))
+    masked = materialize(_masked(inp, settings))
+    return _summary(masked, settings, inp.cdm, built_cohorts(inp, settings, masked))
 
 
 def cohort_counts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Rows per built cohort with its readable name, also written as a CSV file."""
+    """Rows per built cohort with its readable name, also written as CSV."""
     inp = inputs(spark, data_dir)
-    counts = co.cohort_counts(built_cohorts(inp, settings), inp.cdm.table("cohort_definition"), settings.label_prefix)
-    write_csv(counts, f"{fresh_dir(spark, 'cohort-counts')}/cohort_counts")
+    built = built_cohorts(inp, settings)
+    counts = materialize(co.cohort_counts(built, inp.cdm.table("cohort_definition"), settings.label_prefix))
+    write_report(counts, f"{results_dir(spark, 'cohorts')}/cohort_counts")
     return counts
 
 
 def run_create_cohorts(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Build the cohorts and write the cohort table, attrition tables and counts.
+    """Build the cohorts and store the cohort table, attrition tables and counts.
 
-    The cohort table is partitioned by cohort_definition_id and written with
-    dynamic partition overwrite: a rebuilt definition replaces exactly its own
-    rows, and a re-run after a stop part-way leaves one copy of each.
+    A rebuilt definition replaces exactly its own rows, also when it has none now.
     """
-    inp = inputs(spark, data_dir)
-    built = built_cohorts(inp, settings)
-    replace_partitions(built, f"{out_dir}/cohort", ["cohort_definition_id"])
-    stored = spark.read.schema(SCHEMAS["cohort"]).parquet(f"{out_dir}/cohort").select(*built.columns)
-    _, result, stats, _ = _attrition(inp, settings)
-    replace_partitions(result, f"{out_dir}/cohort_inclusion_result", ["cohort_definition_id"])
-    replace_partitions(stats, f"{out_dir}/cohort_inclusion_stats", ["cohort_definition_id"])
-    summary = _summary(inp, settings, stored)
-    replace_partitions(summary, f"{out_dir}/cohort_summary_stats", ["cohort_definition_id"])
-    counts = co.cohort_counts(stored, inp.cdm.table("cohort_definition"), settings.label_prefix)
-    write_csv(counts, f"{out_dir}/cohort_counts")
-    return stored
+    keys = ["cohort_definition_id"]
+    definitions = [(settings.built_target_id,), (settings.confirmed_outcome_id,)]
+    definitions += [(i,) for i in settings.first_event_outcome_ids]
+    with job_scratch(spark):
+        inp = inputs(spark, data_dir)
+        masked = materialize(_masked(inp, settings))
+        built = ResultTable(spark, f"{out_dir}/cohort", SCHEMAS["cohort"], keys).replace(
+            built_cohorts(inp, settings, masked), definitions
+        )
+        attrition = {
+            "cohort_inclusion_result": (_result(masked, settings), definitions[:1]),
+            "cohort_inclusion_stats": (_stats(masked, settings), definitions[:1]),
+            "cohort_summary_stats": (_summary(masked, settings, inp.cdm, built), definitions),
+        }
+        for name, (rows, rebuilt) in attrition.items():
+            ResultTable(spark, f"{out_dir}/{name}", schema_of(rows), keys).replace(rows, rebuilt)
+        counts = co.cohort_counts(built, inp.cdm.table("cohort_definition"), settings.label_prefix)
+        write_report(counts, f"{out_dir}/cohort_counts")
+    return built
 
 
 # ------------------------------------------------------------------ eras

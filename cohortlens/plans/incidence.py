@@ -1,13 +1,11 @@
 """Incidence jobs: time at risk, strata, rates, distributions and reports.
 
-``incidence_analysis_tables`` builds every result once from a cohort table;
-the single-result functions pick from it. The time-at-risk table is written to the
-work folder because the strata, mask and distribution steps all read it.
+``IncidenceAnalysis`` holds the chain; the single-result functions pick from it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,77 +15,103 @@ from cohortlens.operators import incidence as ir
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, write_csv
+from cohortlens.sources.sinks import ResultTable, materialize, results_dir, schema_of, write_report
 
 DEFAULT = StudySettings()
 # the parts of the split incidence report
 STRATUM_KINDS = ("all", "age", "year")
 
 
-@dataclass
-class IncidenceResult:
-    pairs: DataFrame
-    population: DataFrame
-    time_at_risk: DataFrame
-    strata: DataFrame
-    mask_totals: DataFrame
-    by_stratum: DataFrame
-    rates: DataFrame
-    report: DataFrame
-
-
-def incidence_analysis_tables(
-    cohort: DataFrame,
-    cohort_definition: DataFrame,
-    observation_period: DataFrame,
-    person: DataFrame,
-    source: str,
-    settings: StudySettings,
-) -> IncidenceResult:
-    """Every incidence result for all target x outcome pairs of ``source``."""
-    spark = cohort.sparkSession
-    pairs = ir.target_outcome_pairs(cohort_definition, source)
-    population = ir.at_risk_population(cohort, observation_period, pairs)
-    tar = materialize(ir.time_at_risk(population))
-    strat = ir.with_strata(tar, person, settings.first_year, settings.last_year)
-    strata_rows = materialize(ir.assign_strata(strat))
-    mask_totals = ir.strata_mask_totals(strat)
-    dictionary = ir.strata_dictionary(spark, settings.first_year, settings.last_year)
-    by_stratum = ir.incidence_by_stratum(mask_totals, pairs, dictionary)
-    rates = ir.incidence_rates(by_stratum)
-    report = ir.incidence_report(rates, cohort_definition, settings.label_prefix)
-    return IncidenceResult(pairs, population, tar, strata_rows, mask_totals, by_stratum, rates, report)
-
-
-def _given(spark: SparkSession, data_dir: str, s: StudySettings) -> IncidenceResult:
+class IncidenceAnalysis:
+    """Incidence of every target x outcome pair of ``source`` in one cohort table.
+
+    Results are derived when first asked for. Time at risk is written once, as the
+    strata, mask and distribution steps all read it.
+    """
+
+    def __init__(self, cohort: DataFrame, cdm: Cdm, source: str, settings: StudySettings):
+        self.cohort, self.cdm, self.source, self.settings = cohort, cdm, source, settings
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return ir.target_outcome_pairs(self.cdm.table("cohort_definition"), self.source)
+
+    @cached_property
+    def population(self) -> DataFrame:
+        return ir.at_risk_population(self.cohort, self.cdm.table("observation_period"), self.pairs)
+
+    @cached_property
+    def time_at_risk(self) -> DataFrame:
+        return materialize(ir.time_at_risk(self.population))
+
+    @cached_property
+    def with_strata(self) -> DataFrame:
+        s = self.settings
+        return ir.with_strata(self.time_at_risk, self.cdm.table("person"), s.first_year, s.last_year)
+
+    @cached_property
+    def strata(self) -> DataFrame:
+        return ir.assign_strata(self.with_strata)
+
+    @cached_property
+    def mask_totals(self) -> DataFrame:
+        return ir.strata_mask_totals(self.with_strata)
+
+    @cached_property
+    def by_stratum(self) -> DataFrame:
+        s = self.settings
+        dictionary = ir.strata_dictionary(self.cohort.sparkSession, s.first_year, s.last_year)
+        return ir.incidence_by_stratum(self.mask_totals, self.pairs, dictionary)
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return ir.incidence_rates(self.by_stratum)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return materialize(
+            ir.incidence_report(self.rates, self.cdm.table("cohort_definition"), self.settings.label_prefix)
+        )
+
+    @cached_property
+    def days_at_risk(self) -> DataFrame:
+        return di.time_distribution(self.strata, "TAR")
+
+    @cached_property
+    def days_to_outcome(self) -> DataFrame:
+        return di.time_distribution(self.strata, "TTO", cases_only=True)
+
+
+def given_incidence(spark: SparkSession, data_dir: str, s: StudySettings = DEFAULT) -> IncidenceAnalysis:
     cdm = Cdm(spark, data_dir)
-    return incidence_analysis_tables(
-        cdm.table("cohort"), cdm.table("cohort_definition"), cdm.table("observation_period"),
-        cdm.table("person"), "given", s,
-    )
+    return IncidenceAnalysis(cdm.table("cohort"), cdm, "given", s)
+
+
+_given = given_incidence
 
 
 def target_outcome_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every given target with every given outcome."""
-    return ir.target_outcome_pairs(Cdm(spark, data_dir).table("cohort_definition"), "given")
+    return _given(spark, data_dir).pairs
 
 
 def at_risk_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed, outcome-free target episodes per pair at follow-up start."""
-    cdm = Cdm(spark, data_dir)
-    pop = ir.at_risk_population(
-        cdm.table("cohort"), cdm.table("observation_period"), ir.target_outcome_pairs(cdm.table("cohort_definition"), "given")
-    )
-    return pop.drop("first_outcome")
+    return _given(spark, data_dir).population.drop("first_outcome")
 
 
-def time_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow-up end, days at risk and case flag per pair and target episode."""
-    cdm = Cdm(spark, data_dir)
-    pop = ir.at_risk_population(
-        cdm.table("cohort"), cdm.table("observation_period"), ir.target_outcome_pairs(cdm.table("cohort_definition"), "given")
-    )
-    return ir.time_at_risk(pop)
+def time_at_risk(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Follow-up end, days at risk and case flag per pair and target episode, stored per analysis."""
+    population = _given(spark, data_dir, settings).population
+    return _store(ir.time_at_risk(population), "ir_time_at_risk", results_dir(spark, "incidence"), settings)
+
+
+def _store(rows: DataFrame, name: str, out_dir: str, settings: StudySettings) -> DataFrame:
+    """Store one table of an analysis in place of that analysis's earlier rows; returns these rows."""
+    own = rows.select(F.lit(settings.analysis_id).alias("analysis_id"), "*")
+    table = ResultTable(rows.sparkSession, f"{out_dir}/{name}", schema_of(own), ["analysis_id"])
+    stored = table.replace(own, [(settings.analysis_id,)])
+    return stored.where(F.col("analysis_id") == settings.analysis_id).drop("analysis_id")
 
 
 def analysis_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -98,9 +122,9 @@ def analysis_events(spark: SparkSession, data_dir: str, settings: StudySettings
 
 def assign_stratum(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
                    criteria=None, strata_sequence: int = 25) -> DataFrame:
-    """Tag analysis events meeting a criteria expression with a stratum id.
+    """Tag analysis events that meet a condition or a query with a stratum id.
 
-    The default criteria keeps episodes with at least a year of observation
+    The default condition keeps episodes with at least a year of observation
     before their start.
     """
     events = analysis_events(spark, data_dir, settings)
@@ -126,17 +150,18 @@ def incidence_by_stratum(spark: SparkSession, data_dir: str, settings: StudySett
 
 def strata_rollup(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Strata statistics rolled up per pair and stratum."""
-    return ir.strata_rollup(_given(spark, data_dir, settings).by_stratum)
+    run = [F.lit(settings.analysis_id).alias("analysis_id"), F.lit(1).alias("run_id")]
+    return ir.strata_rollup(_given(spark, data_dir, settings).by_stratum.select(*run, "*"))
 
 
 def time_at_risk_distribution(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Distribution of days at risk per pair and stratum ('All' counted twice)."""
-    return di.time_distribution(_given(spark, data_dir, settings).strata, "TAR")
+    return _given(spark, data_dir, settings).days_at_risk
 
 
 def time_to_outcome_distribution(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Distribution of days to the outcome among cases per pair and stratum."""
-    return di.time_distribution(_given(spark, data_dir, settings).strata, "TTO", cases_only=True)
+    return _given(spark, data_dir, settings).days_to_outcome
 
 
 def time_at_risk_distribution_approx(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -155,55 +180,38 @@ def incidence_report(spark: SparkSession, data_dir: str, settings: StudySettings
 
 
 def incidence_analysis(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Incidence report of every target-outcome pair, with its stored tables and CSV reports.
-
-    Outputs go to a fresh folder under the session's work folder (see ``run_incidence_analysis``).
-    """
-    return run_incidence_analysis(spark, data_dir, fresh_dir(spark, "incidence"), settings)
+    """Incidence report of every target-outcome pair, with its stored tables and CSV reports."""
+    return run_incidence_analysis(_given(spark, data_dir, settings), results_dir(spark, "incidence"))
 
 
 def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Incidence report split into overall, age-band and year parts, one CSV file per part."""
-    split = ir.incidence_split(_given(spark, data_dir, settings).report)
-    out = fresh_dir(spark, "incidence-split")
+    """Incidence report split into overall, age-band and year parts, one CSV report per part."""
+    return _write_split(_given(spark, data_dir, settings).report, results_dir(spark, "incidence"))
+
+
+def _write_split(report: DataFrame, out_dir: str) -> DataFrame:
+    split = ir.incidence_split(report)
     for kind in STRATUM_KINDS:
-        write_csv(split.where(F.col("stratum_kind") == kind).drop("stratum_kind"), f"{out}/ir_report_{kind}")
+        write_report(split.where(F.col("stratum_kind") == kind).drop("stratum_kind"), f"{out_dir}/ir_report_{kind}")
     return split
 
 
 def incidence_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Incidence report of the built target against the built outcomes."""
-    cdm = Cdm(spark, data_dir)
     built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, settings))
-    r = incidence_analysis_tables(
-        built, cdm.table("cohort_definition"), cdm.table("observation_period"), cdm.table("person"), "built", settings
-    )
-    return r.report
+    return IncidenceAnalysis(built, Cdm(spark, data_dir), "built", settings).report
 
 
-def run_incidence_analysis(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,
-                           cohort: DataFrame | None = None, source: str = "given") -> DataFrame:
-    """Run the incidence analysis and write its tables and reports.
-
-    Result tables are partitioned by analysis_id and written with dynamic
-    partition overwrite, so a re-run replaces the analysis instead of appending.
-    """
-    cdm = Cdm(spark, data_dir)
-    cohort = cdm.table("cohort") if cohort is None else cohort
-    r = incidence_analysis_tables(
-        cohort, cdm.table("cohort_definition"), cdm.table("observation_period"), cdm.table("person"), source, settings
-    )
-    aid = F.lit(settings.analysis_id).cast("int").alias("analysis_id")
+def run_incidence_analysis(r: IncidenceAnalysis, out_dir: str) -> DataFrame:
+    """Store the tables of an incidence analysis, write its reports and return the overall one."""
     tables = {
         "ir_time_at_risk": r.time_at_risk,
-        "ir_analysis_dist": di.time_distribution(r.strata, "TAR"),
-        "ir_analysis_dist_tto": di.time_distribution(r.strata, "TTO", cases_only=True),
+        "ir_analysis_dist": r.days_at_risk,
+        "ir_analysis_dist_tto": r.days_to_outcome,
         "ir_analysis_result": ir.incidence_by_mask(r.mask_totals),
         "ir_analysis_strata_stats": r.by_stratum,
     }
-    for name, df in tables.items():
-        replace_partitions(df.select(aid, "*"), f"{out_dir}/{name}", ["analysis_id"])
-    split = ir.incidence_split(r.report)
-    for kind in STRATUM_KINDS:
-        write_csv(split.where(F.col("stratum_kind") == kind).drop("stratum_kind"), f"{out_dir}/ir_report_{kind}")
+    for name, rows in tables.items():
+        _store(rows, name, out_dir, r.settings)
+    _write_split(r.report, out_dir)
     return r.report

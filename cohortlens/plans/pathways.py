@@ -1,14 +1,11 @@
 """Pathway jobs: from a cohort table to pruned, named and stratified pathway reports.
 
-``pathway_analysis`` runs the whole chain once and returns every intermediate;
-the single-result functions below pick from it. The timeline steps are written to
-the work folder between operators (see ``materialize``) so each query plan stays
-small and a lost executor does not recompute the chain.
+``PathwayAnalysis`` holds the chain; the single-result functions below pick from it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,79 +13,88 @@ from pyspark.sql import functions as F
 from cohortlens.operators import pathway_reports as pr
 from cohortlens.operators import pathways as pw
 from cohortlens.plans import cohorts as cohort_jobs
-from cohortlens.settings import PathwaySettings, StudySettings
+from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import fresh_dir, materialize, replace_partitions, write_csv
+from cohortlens.sources.sinks import ResultTable, materialize, results_dir, schema_of, write_report
 
 DEFAULT = StudySettings()
 
 
-@dataclass
-class PathwayResult:
-    n_event_cohorts: int
-    index_map: DataFrame
-    members: DataFrame
-    period_events: DataFrame
-    collapsed: DataFrame
-    eras: DataFrame
-    segments: DataFrame
-    events: DataFrame
-    stats: DataFrame
-    paths: DataFrame
-    paths_stratified: DataFrame
-
-
-def pathway_analysis(
-    cohort: DataFrame,
-    cohort_definition: DataFrame,
-    person: DataFrame,
-    target_id: int,
-    source: str,
-    params: PathwaySettings,
-    label_prefix: str,
-) -> PathwayResult:
-    """Run the event-sequence chain for one target cohort against the event cohorts of ``source``."""
-    index_map = materialize(pw.event_cohort_index(cohort_definition, source, label_prefix))
-    n_events = index_map.count()
-    if n_events > pw.MAX_EVENT_COHORTS:
-        raise ValueError(f"{n_events} event cohorts; combination masks hold at most {pw.MAX_EVENT_COHORTS}")
-    members = pw.index_members(index_map)
-    period = materialize(pw.target_period_events(cohort, index_map, target_id))
-    collapsed = materialize(pw.collapse_close_dates(period, params.combination_window))
-    eras = materialize(pw.pathway_eras(collapsed))
-    segments = materialize(pw.timeline_segments(eras))
-    numbered = pw.drop_repeats(segments, params.allow_repeats)
-    events = materialize(pw.pathway_events(numbered, target_id, params.max_depth))
-    return PathwayResult(
-        n_event_cohorts=n_events,
-        index_map=index_map,
-        members=members,
-        period_events=period,
-        collapsed=collapsed,
-        eras=eras,
-        segments=segments,
-        events=events,
-        stats=pw.pathway_stats(cohort, events, target_id),
-        paths=pw.pathway_paths(events, target_id),
-        paths_stratified=pw.pathway_paths_stratified(events, person, target_id),
-    )
+class PathwayAnalysis:
+    """The event-sequence chain of one target cohort against the event cohorts of ``source``.
 
+    Every result is derived when first asked for, so a caller runs only the steps that
+    lead to it. The numbered steps are written once, as all counts and reports read them.
+    """
 
-def _given(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayResult:
-    cdm = Cdm(spark, data_dir)
-    return pathway_analysis(
-        cdm.table("cohort"), cdm.table("cohort_definition"), cdm.table("person"),
-        s.given_target_id, "given", s.pathways, s.label_prefix,
-    )
+    def __init__(self, cohort: DataFrame, cdm: Cdm, target_id: int, source: str, settings: StudySettings):
+        self.cohort, self.cdm, self.target_id, self.source = cohort, cdm, target_id, source
+        self.settings, self.params = settings, settings.pathways
+
+    @cached_property
+    def index_map(self) -> DataFrame:
+        return pw.event_cohort_index(self.cdm.table("cohort_definition"), self.source, self.settings.label_prefix)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return pw.index_members(self.index_map)
+
+    @cached_property
+    def period_events(self) -> DataFrame:
+        return pw.target_period_events(pw.target_episodes(self.cohort, self.target_id), self.cohort, self.index_map)
+
+    @cached_property
+    def collapsed(self) -> DataFrame:
+        return pw.collapse_close_dates(self.period_events, self.params.combination_window)
+
+    @cached_property
+    def eras(self) -> DataFrame:
+        return pw.pathway_eras(self.collapsed)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return pw.timeline_segments(self.eras)
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        return pw.drop_repeats(self.segments, self.params.allow_repeats)
 
-def _built(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayResult:
+    @cached_property
+    def events(self) -> DataFrame:
+        return materialize(pw.pathway_events(self.numbered, self.target_id, self.params.max_depth))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return pw.pathway_stats(self.cohort, self.events, self.target_id)
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        return pw.pathway_paths(self.events, self.target_id)
+
+    @cached_property
+    def paths_stratified(self) -> DataFrame:
+        return pw.pathway_paths_stratified(self.events, self.cdm.table("person"), self.target_id)
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        return pr.prefix_prune(self.paths, self.params.min_cell_count, self.target_id)
+
+    def pruned_by(self, *strata: str) -> DataFrame:
+        return pr.prefix_prune_stratified(self.paths_stratified, self.params.min_cell_count, list(strata))
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return materialize(pr.pathway_report(self.pruned, self.members, self.stats))
+
+
+def _given(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayAnalysis:
     cdm = Cdm(spark, data_dir)
+    return PathwayAnalysis(cdm.table("cohort"), cdm, s.given_target_id, "given", s)
+
+
+def _built(spark: SparkSession, data_dir: str, s: StudySettings) -> PathwayAnalysis:
     built = materialize(cohort_jobs.built_cohort_table(spark, data_dir, s))
-    return pathway_analysis(
-        built, cdm.table("cohort_definition"), cdm.table("person"),
-        s.built_target_id, "built", s.pathways, s.label_prefix,
-    )
+    return PathwayAnalysis(built, Cdm(spark, data_dir), s.built_target_id, "built", s)
 
 
 # ------------------------------------------------------------------ single results
@@ -106,9 +112,7 @@ def combo_names(spark: SparkSession, data_dir: str, settings: StudySettings = DE
 
 def target_period_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Event episodes starting during a target episode of the same subject."""
-    cdm = Cdm(spark, data_dir)
-    index_map = cohort_index_map(spark, data_dir, settings)
-    return pw.target_period_events(cdm.table("cohort"), index_map, settings.given_target_id)
+    return _given(spark, data_dir, settings).period_events
 
 
 def collapse_close_dates(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -133,36 +137,33 @@ def combo_events(spark: SparkSession, data_dir: str, settings: StudySettings = D
 
 def drop_repeats(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Numbered combination sequence without repeats."""
-    r = _given(spark, data_dir, settings)
-    return pw.drop_repeats(r.segments, settings.pathways.allow_repeats)
+    return _given(spark, data_dir, settings).numbered
 
 
 def pathway_events(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Pathway steps of the given target cohort, stored per (generation, target) and read back.
-
-    The store replaces the partitions of that generation and target, so a re-run
-    never appends.
-    """
+    """Pathway steps of the given target cohort, stored in place of its earlier ones and read back."""
     r = _given(spark, data_dir, settings)
-    path = f"{fresh_dir(spark, 'pathways')}/pathway_analysis_events"
-    store_pathway_events(r.events, path, settings.pathways.generation_id)
-    stored = spark.read.schema(PATHWAY_EVENTS_SCHEMA).parquet(path)
-    return stored.where(F.col("pathway_analysis_generation_id") == settings.pathways.generation_id).select(
-        *r.events.columns
-    )
+    return store_events(r.events, results_dir(spark, "pathways"), settings, [r.target_id])
 
 
-# stored pathway events: data columns, then the partition columns
 PATHWAY_EVENTS_SCHEMA = (
-    "subject_id BIGINT, ordinal INT, combo_id BIGINT, cohort_start_date DATE, cohort_end_date DATE, "
-    "pathway_analysis_generation_id INT, target_cohort_id INT"
+    "pathway_analysis_generation_id int, target_cohort_id bigint, subject_id bigint, ordinal int, combo_id bigint, "
+    "cohort_start_date date, cohort_end_date date"
 )
+PATHWAY_KEYS = ["pathway_analysis_generation_id", "target_cohort_id"]
 
 
-def store_pathway_events(events: DataFrame, path: str, generation_id: int) -> None:
-    """Write pathway events partitioned by (generation, target), replacing those partitions."""
-    gen = F.lit(generation_id).cast("int").alias("pathway_analysis_generation_id")
-    replace_partitions(events.select(gen, "*"), path, ["pathway_analysis_generation_id", "target_cohort_id"])
+def store_events(events: DataFrame, out_dir: str, settings: StudySettings, target_ids: list[int]) -> DataFrame:
+    """Store pathway steps, replacing those of the same generation and targets; returns these targets' steps."""
+    generation = settings.pathways.generation_id
+    types = dict(events.dtypes)
+    table = ResultTable(events.sparkSession, f"{out_dir}/pathway_analysis_events", PATHWAY_EVENTS_SCHEMA, PATHWAY_KEYS)
+    rows = events.select(F.lit(generation).alias(PATHWAY_KEYS[0]), "*").withColumn(
+        "target_cohort_id", F.col("target_cohort_id").cast("bigint")
+    )
+    stored = table.replace(rows, [(generation, t) for t in target_ids])
+    own = (F.col(PATHWAY_KEYS[0]) == generation) & F.col("target_cohort_id").isin(target_ids)
+    return stored.where(own).select(*(F.col(c).cast(types[c]) for c in events.columns))
 
 
 def pathway_stats(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -192,59 +193,45 @@ def pathway_paths_stratified(spark: SparkSession, data_dir: str, settings: Study
     return _given(spark, data_dir, settings).paths_stratified
 
 
-def _pruned(r: PathwayResult, s: StudySettings, target_id: int) -> DataFrame:
-    return pr.prefix_prune(r.paths, s.pathways.min_cell_count, target_id)
-
-
 def prefix_prune(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Overall paths cut back to prefixes shared by enough subjects."""
-    return _pruned(_given(spark, data_dir, settings), settings, settings.given_target_id)
+    return _given(spark, data_dir, settings).pruned
 
 
 def prefix_prune_year_age(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Pruned paths by year and age group, small cells hidden."""
-    r = _given(spark, data_dir, settings)
-    return pr.prefix_prune_stratified(r.paths_stratified, settings.pathways.min_cell_count, ["year", "age_group"])
+    return _given(spark, data_dir, settings).pruned_by("year", "age_group")
 
 
 def prefix_prune_year(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Pruned paths by year, small cells hidden."""
-    r = _given(spark, data_dir, settings)
-    return pr.prefix_prune_stratified(r.paths_stratified, settings.pathways.min_cell_count, ["year"])
+    return _given(spark, data_dir, settings).pruned_by("year")
 
 
 def prefix_prune_age(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Pruned paths by age group, small cells hidden."""
-    r = _given(spark, data_dir, settings)
-    return pr.prefix_prune_stratified(r.paths_stratified, settings.pathways.min_cell_count, ["age_group"])
-
-
-def _report(r: PathwayResult, s: StudySettings, target_id: int, keep_ids: bool = False) -> DataFrame:
-    return pr.pathway_report(_pruned(r, s, target_id), r.members, r.stats, keep_ids)
+    return _given(spark, data_dir, settings).pruned_by("age_group")
 
 
 def pathway_report(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Readable pruned pathways of the given target cohort with their share of the cohort."""
-    return _report(_given(spark, data_dir, settings), settings, settings.given_target_id)
+    return _given(spark, data_dir, settings).report
 
 
 def generate_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
-    """Pathway report of the given target against the given event cohorts, with its tables and CSV reports.
-
-    Outputs go to a fresh folder under the session's work folder (see ``run_generate_pathways``).
-    """
-    return run_generate_pathways(spark, data_dir, fresh_dir(spark, "pathways"), settings)
+    """Pathway report of the given target against the given event cohorts, with its tables and CSV reports."""
+    return run_generate_pathways(_given(spark, data_dir, settings), results_dir(spark, "pathways"))
 
 
 def pathways_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """The pathway report of the built target cohort against the built outcome cohorts."""
-    return _report(_built(spark, data_dir, settings), settings, settings.built_target_id)
+    return _built(spark, data_dir, settings).report
 
 
 def top_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, n: int = 20) -> DataFrame:
     """The most frequent pruned pathways, ties kept; also written as a CSV file."""
-    top = pr.top_pathways(pathway_report(spark, data_dir, settings), n)
-    write_csv(top, f"{fresh_dir(spark, 'top-pathways')}/pathways_top{n}")
+    top = materialize(pr.top_pathways(pathway_report(spark, data_dir, settings), n))
+    write_report(top, f"{results_dir(spark, 'pathways')}/pathways_top{n}")
     return top
 
 
@@ -256,44 +243,31 @@ def decompose_combo(spark: SparkSession, data_dir: str, settings: StudySettings
 def combo_parts(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Member cohorts of each combination used in the pruned paths."""
     r = _given(spark, data_dir, settings)
-    return pr.combo_parts(_pruned(r, settings, settings.given_target_id), r.members)
+    return pr.combo_parts(r.pruned, r.members)
 
 
 # ------------------------------------------------------------------ job with outputs
 
 
-def given_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> PathwayResult:
+def given_pathways(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> PathwayAnalysis:
     """The pathway chain of the given target cohort, for jobs that read several of its results."""
     return _given(spark, data_dir, settings)
 
 
-def run_generate_pathways(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = DEFAULT,
-                          cohort: DataFrame | None = None, target_id: int | None = None,
-                          source: str = "given", result: PathwayResult | None = None) -> DataFrame:
-    """Run the pathway analysis and write its tables and reports.
+def run_generate_pathways(r: PathwayAnalysis, out_dir: str) -> DataFrame:
+    """Store the steps and counts of a pathway analysis, write its reports and return the overall one.
 
-    Pathway events and stats are partitioned by (generation, target) and written
-    with dynamic partition overwrite, so a re-run replaces that target's rows and
-    never appends. Reports go to CSV: overall, by year, by age and the top 20.
-    ``result`` reuses a chain already computed for the same cohort and target.
+    Reports go to CSV: overall, by year, by age, by both, and the top 20.
     """
-    cdm = Cdm(spark, data_dir)
-    cohort = cdm.table("cohort") if cohort is None else cohort
-    target_id = settings.given_target_id if target_id is None else target_id
-    r = result if result is not None else pathway_analysis(
-        cohort, cdm.table("cohort_definition"), cdm.table("person"),
-        target_id, source, settings.pathways, settings.label_prefix,
+    store_events(r.events, out_dir, r.settings, [r.target_id])
+    generation = r.params.generation_id
+    stats = r.stats.select(F.lit(generation).alias(PATHWAY_KEYS[0]), "*")
+    ResultTable(stats.sparkSession, f"{out_dir}/pathway_analysis_stats", schema_of(stats), PATHWAY_KEYS).replace(
+        stats, [(generation, r.target_id)]
     )
-    gen = F.lit(settings.pathways.generation_id).cast("int").alias("pathway_analysis_generation_id")
-    store_pathway_events(r.events, f"{out_dir}/pathway_analysis_events", settings.pathways.generation_id)
-    replace_partitions(r.stats.select(gen, "*"), f"{out_dir}/pathway_analysis_stats",
-                       ["pathway_analysis_generation_id", "target_cohort_id"])
-    report = _report(r, settings, target_id)
-    write_csv(report, f"{out_dir}/pathways_overall")
-    mc = settings.pathways.min_cell_count
-    write_csv(pr.prefix_prune_stratified(r.paths_stratified, mc, ["year"]), f"{out_dir}/pathways_by_year")
-    write_csv(pr.prefix_prune_stratified(r.paths_stratified, mc, ["age_group"]), f"{out_dir}/pathways_by_age")
-    write_csv(pr.prefix_prune_stratified(r.paths_stratified, mc, ["year", "age_group"]),
-              f"{out_dir}/pathways_by_year_age")
-    write_csv(pr.top_pathways(report), f"{out_dir}/pathways_top20")
-    return report
+    write_report(r.report, f"{out_dir}/pathways_overall")
+    write_report(r.pruned_by("year"), f"{out_dir}/pathways_by_year")
+    write_report(r.pruned_by("age_group"), f"{out_dir}/pathways_by_age")
+    write_report(r.pruned_by("year", "age_group"), f"{out_dir}/pathways_by_year_age")
+    write_report(pr.top_pathways(r.report), f"{out_dir}/pathways_top20")
+    return r.report

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.plans import characterization, charts, cohorts, incidence, pathways
 from cohortlens.settings import StudySettings
-from cohortlens.sources.sinks import drop_materialized, work_dir
+from cohortlens.sources import Cdm
+from cohortlens.sources.sinks import job_scratch, results_dir
 
 
 @dataclass(frozen=True)
@@ -24,39 +24,40 @@ class Stages:
 
 
 def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = StudySettings(),
-            stages: Stages = Stages()) -> DataFrame:
-    """Run the enabled stages with explicit settings, writing everything under ``out_dir``.
+            stages: Stages = Stages(), on_built_cohorts: bool = False) -> DataFrame:
+    """Run the enabled stages with explicit settings, storing everything under ``out_dir``.
 
     Returns one row per stage with its name and the number of rows of its main
-    result. Stages read the given cohort table; the built cohorts are written by
-    the first stage.
+    result. The analyses read the given cohort table or, ``on_built_cohorts``, the one
+    that this run builds. A later run replaces the stored results of an earlier one.
     """
     done = []
-    # the pathway chain feeds both the pathway reports and the chart data
-    chain = (pathways.given_pathways(spark, data_dir, settings)
-             if stages.generate_pathways or stages.chart_data else None)
-    if stages.create_cohorts:
-        built = cohorts.run_create_cohorts(spark, data_dir, f"{out_dir}/cohorts", settings)
-        done.append(("create_cohorts", built.count()))
-    if stages.generate_pathways:
-        report = pathways.run_generate_pathways(spark, data_dir, f"{out_dir}/pathways", settings, result=chain)
-        done.append(("generate_pathways", report.count()))
-    if stages.incidence_rates:
-        report = incidence.run_incidence_analysis(spark, data_dir, f"{out_dir}/incidence", settings)
-        done.append(("incidence_analysis", report.count()))
-    if stages.characterization:
-        table = characterization.run_cohort_characterization(spark, data_dir, f"{out_dir}/characterization", settings)
-        done.append(("cohort_characterization", table.count()))
-    if stages.chart_data:
-        layout = charts.run_sunburst_data(spark, data_dir, f"{out_dir}/charts", settings, result=chain)
-        done.append(("sunburst_data", layout.count()))
-    drop_materialized(spark)
+    with job_scratch(spark):
+        cdm = Cdm(spark, data_dir)
+        cohort, source, target_id = cdm.table("cohort"), "given", settings.given_target_id
+        if stages.create_cohorts or on_built_cohorts:
+            built = cohorts.run_create_cohorts(spark, data_dir, f"{out_dir}/cohorts", settings)
+            done.append(("create_cohorts", built.count()))
+            if on_built_cohorts:
+                cohort, source, target_id = built, "built", settings.built_target_id
+        # one chain feeds the pathway reports and the chart data
+        chain = pathways.PathwayAnalysis(cohort, cdm, target_id, source, settings)
+        if stages.generate_pathways:
+            report = pathways.run_generate_pathways(chain, f"{out_dir}/pathways")
+            done.append(("generate_pathways", report.count()))
+        if stages.incidence_rates:
+            rates = incidence.IncidenceAnalysis(cohort, cdm, source, settings)
+            report = incidence.run_incidence_analysis(rates, f"{out_dir}/incidence")
+            done.append(("incidence_analysis", report.count()))
+        if stages.characterization:
+            baseline = characterization.characterize(cdm, cohort, target_id)
+            table = characterization.run_cohort_characterization(baseline, f"{out_dir}/characterization")
+            done.append(("cohort_characterization", table.count()))
+        if stages.chart_data:
+            done.append(("sunburst_data", charts.run_sunburst_data(chain, f"{out_dir}/charts").count()))
     return spark.createDataFrame(done, "stage STRING, result_rows BIGINT")
 
 
 def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage into a fresh folder under the session's work folder; one row per stage."""
-    import uuid
-
-    out = f"{work_dir(spark).rstrip('/')}/study-{uuid.uuid4().hex}"
-    return execute(spark, data_dir, out).select("stage", F.col("result_rows"))
+    """Run every stage on the given cohorts; one row per stage."""
+    return execute(spark, data_dir, results_dir(spark, "study"))

@@ -1,96 +1,137 @@
-"""Writers for result tables and reports.
-
-* ``replace_partitions`` - replace only the partitions present in the new rows
-  (dynamic partition overwrite): rebuilding one cohort definition or one target's
-  pathway events leaves the rows of the others untouched, and re-running a job
-  after a stop part-way leaves exactly one copy.
-* ``replace_table`` - overwrite a whole table (snapshots such as current records).
-* ``write_csv`` - one small report as a CSV folder with a header.
+"""Where jobs keep their tables: replaceable results, scratch tables and reports.
+
+Nothing here overwrites or deletes what an earlier run wrote. A result table keeps every
+run as a version of its own, and a small log names the version that holds each key. A
+job that stops half-way leaves the log, and with it the table, as they were.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-MATERIALIZED: list[str] = []
-_LOCAL_DIR: list[str] = []
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts and scratch tables: the session's checkpoint dir.
-
-    On a cluster the setting is required. In local mode (one machine) a private
-    temporary folder is used when it is unset.
-    """
+    """Folder shared by the driver and all executors: spark.checkpoint.dir, else the warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    if spark.sparkContext.master.startswith("local"):
-        if not _LOCAL_DIR:
-            _LOCAL_DIR.append(tempfile.mkdtemp(prefix="cohortlens-"))
-            spark.sparkContext.setCheckpointDir(_LOCAL_DIR[0])
-        return _LOCAL_DIR[0]
-    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the session's checkpoint folder (if not already)."""
-    path = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+def results_dir(spark: SparkSession, job: str) -> str:
+    """The lasting place of a job's results when the caller names none."""
+    return f"{work_dir(spark)}/cohortlens-results/{job}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as parquet into the shared work folder and read it back.
-
-    Used between long chains of timeline scans: each scan reads its input twice
-    (rows and block summary), so without a cut the query plan would grow with
-    every chained step. The written table is reliable storage (a lost executor
-    does not force recomputation of the chain) and gives the optimizer real file
-    sizes for its join choices. Folders are named uniquely per call and listed in
-    ``MATERIALIZED`` so that ``drop_materialized`` can remove what this process made.
-    """
-    spark = df.sparkSession
-    path = f"{work_dir(spark).rstrip('/')}/cohortlens-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    MATERIALIZED.append(path)
-    return spark.read.parquet(path)
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object of ``path``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, where = file_system(spark, path)
+    return system.exists(where)
 
 
-def drop_materialized(spark: SparkSession) -> None:
-    """Remove the folders ``materialize`` wrote in this process."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while MATERIALIZED:
-        path = MATERIALIZED.pop()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
+# ------------------------------------------------------------------ scratch
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under the work folder for one job's outputs."""
-    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the tables that ``materialize`` wrote inside it.
+
+    For jobs that store what they return. Scratch of other jobs is left alone.
+    """
+    paths: list[str] = []
+    token = _scratch.set(paths)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in paths:
+            system, where = file_system(spark, path)
+            system.delete(where, True)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
 
+    For results that several later steps read: they are computed once, a lost executor
+    does not repeat them, and the optimizer sees their real size.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/cohortlens-scratch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if (paths := _scratch.get()) is not None:
+        paths.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
 
+# ------------------------------------------------------------------ results
+
+
+class ResultTable:
+    """A stored table whose rows are replaced by key.
+
+    ``replace`` writes the new rows as one version and then logs, in a single file, the
+    keys that the version now holds. A rebuilt key without rows is logged too, so its
+    earlier rows are gone. Readers take from each version the keys it still holds.
+    Superseded versions stay on disk until the owner of the folder removes them.
+    """
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a report as CSV; reports are small, so one file per report."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
+
+    def _log(self) -> DataFrame:
+        """version and keys of every replacement so far."""
+        types = {f.name: f.dataType.simpleString() for f in self.spark.createDataFrame([], self.schema).schema}
+        columns = ", ".join(["version bigint", "folder string", *(f"{k} {types[k]}" for k in self.keys)])
+        if not exists(self.spark, f"{self.path}/log"):
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(f"{self.path}/log")
+
+    def replace(self, rows: DataFrame, rebuilt: list[tuple]) -> DataFrame:
+        """Store ``rows`` in place of all earlier rows of the ``rebuilt`` keys; returns the table."""
+        log = self._log()
+        version = (log.agg(F.max("version")).first()[0] or 0) + 1
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/rows/folder={folder}")
+        entries = self.spark.createDataFrame([(version, folder, *key) for key in rebuilt], log.schema)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The current rows of every key."""
+        held = (
+            self._log()
+            .groupBy(*self.keys)
+            .agg(F.max_by("folder", F.struct("version", "folder")).alias("folder"))
+            .collect()
+        )
+        empty = self.spark.createDataFrame([], self.schema)
+        if not held:
+            return empty
+        # one entry per key: the keys of a table are definitions, targets or analyses
+        current = reduce(or_, (
+            reduce(and_, (F.col(k) == row[k] for k in self.keys), F.col("folder") == row.folder) for row in held
+        ))
+        stored = self.spark.read.schema(f"{self.schema}, folder string").parquet(f"{self.path}/rows")
+        return stored.where(current).select(*empty.columns)
+
+
+def schema_of(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a report as CSV files under a new folder of ``path``."""
+    df.write.option("header", True).csv(f"{path}/{uuid.uuid4().hex}")

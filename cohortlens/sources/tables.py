@@ -68,6 +68,11 @@ EVENT_COLUMNS = {
 }
 
 
+def column_names(schema: str) -> list[str]:
+    """Column names of a schema text, in order."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

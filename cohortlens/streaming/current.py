@@ -1,97 +1,84 @@
-"""Incremental maintenance of current tables and first-event outcome cohorts.
+"""Current tables and first-event outcome cohorts kept up to date from streams of records.
 
-Records arrive as a file stream in any order, including late and corrected rows.
-Each micro-batch is merged into a current table partitioned by a hash bucket:
-
-1. the batch is reduced to the latest version per record id;
-2. only the buckets the batch touches are read back and merged with it (latest
-   load per record id wins, so an older row never replaces a newer one and exact
-   repeats change nothing);
-3. those buckets are rewritten with dynamic partition overwrite.
-
-The merge is idempotent, so when a stopped query restarts from its checkpoint and
-replays the last uncommitted batch, the result is the same: no loss, no doubling.
+Records arrive in any order, late and corrected ones included. Each micro-batch is
+reduced to the latest version per record and stored as one delta under its batch id; the
+current table is the latest version over all deltas. A batch that runs again after a
+stop replaces its own delta, whatever the first attempt left behind, so nothing is lost
+or doubled. Deltas of finished batches are merged from time to time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import codesets as cs
 from cohortlens.operators import cohorts as co
-from cohortlens.sources.sinks import materialize, replace_partitions, work_dir
-from cohortlens.sources.tables import SCHEMAS, VERSIONED, Cdm, latest_version, table_path
-
-DEFAULT_BUCKETS = 64
-
+from cohortlens.settings import StudySettings
+from cohortlens.sources.sinks import ResultTable, file_system, materialize, results_dir
+from cohortlens.sources.tables import SCHEMAS, VERSIONED, Cdm, column_names, latest_version, table_path
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+DELTAS_BEFORE_MERGE = 32
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+class DeltaTable:
+    """Versions of a table's records by the micro-batch that brought them."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, id_col: str, loaded_col: str):
+        self.stored = ResultTable(spark, path, f"batch_id bigint, {schema}", ["batch_id"])
+        self.columns, self.id_col, self.loaded_col = column_names(schema), id_col, loaded_col
 
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch as the delta of its id, in place of an earlier attempt."""
+        if batch_id and batch_id % DELTAS_BEFORE_MERGE == 0:
+            # all earlier batches are finished, so none of them can run again
+            merged = self.current().select(F.lit(batch_id - 1).cast("bigint").alias("batch_id"), *self.columns)
+            self.stored.replace(merged, [(i,) for i in range(batch_id)])
+        latest = latest_version(batch.select(*self.columns), self.id_col, self.loaded_col)
+        self.stored.replace(
+            latest.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self.columns), [(batch_id,)]
+        )
 
+    def versions(self) -> DataFrame:
+        return self.stored.read().select(*self.columns)
 
-def merge_into_current(batch: DataFrame, path: str, id_col: str, loaded_col: str,
-                       bucket_col: str, buckets: int) -> DataFrame:
-    """Merge one batch into the current table at ``path``; returns the merged touched buckets."""
-    spark = batch.sparkSession
-    incoming = latest_version(batch, id_col, loaded_col).withColumn("bucket", bucket_of(bucket_col, buckets))
-    incoming = materialize(incoming)
-    # bucket ids are at most ``buckets`` small integers
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return incoming
-    if _exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        merged = latest_version(existing.unionByName(incoming), id_col, loaded_col)
-    else:
-        merged = incoming
-    merged = materialize(merged)
-    replace_partitions(merged, path, ["bucket"])
-    return merged
+    def current(self) -> DataFrame:
+        return latest_version(self.versions(), self.id_col, self.loaded_col).select(*self.columns)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
     """File stream of a table: its folder, or the data folder filtered to its single file."""
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
-    if _is_dir(spark, path):
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    system, where = file_system(spark, path)
+    if system.getFileStatus(where).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir)
 
 
-def maintain_current(spark: SparkSession, data_dir: str, table: str, out_dir: str,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Run the stream of ``table`` to the end into ``out_dir/current`` and return the current table."""
-    id_col, loaded_col = VERSIONED[table]
-    path = f"{out_dir}/current"
+def _run(stream: DataFrame, update, out_dir: str) -> None:
+    """Process what has arrived since the last finished batch."""
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, path, id_col, loaded_col, id_col, buckets)
 
-    query = (
-        _stream(spark, data_dir, table).writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(path).drop("bucket").select(*[f.split()[0] for f in SCHEMAS[table].split(", ")])
+def maintain_current(
+    spark: SparkSession, data_dir: str, table: str, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Apply all newly arrived records of ``table`` and return its current version."""
+    deltas = DeltaTable(spark, f"{out_dir}/deltas", SCHEMAS[table], *VERSIONED[table])
+    _run(_stream(spark, data_dir, table, files_per_batch), deltas.apply, out_dir)
+    return deltas.current()
+
+
+PERSON_OUTCOMES = (
+    "batch_id bigint, person_id bigint, outcomes array<struct<cohort_definition_id:int,cohort_start_date:date>>"
+)
 
 
 def maintain_outcome_cohorts(
@@ -101,68 +88,62 @@ def maintain_outcome_cohorts(
     outcome_ids: list[int],
     study_start: dt.date,
     study_end: dt.date,
-    buckets: int = DEFAULT_BUCKETS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep first-event outcome cohorts up to date from a stream of diagnosis records.
 
-    Current records are kept per person bucket; for every bucket a batch touches,
-    the outcome rows of that bucket are recomputed from its current records and
-    rewritten. Each rewritten bucket carries one marker row, so a bucket whose last
-    outcome disappears (a corrected concept) is still replaced. Assumes a record id
-    keeps its person across corrections.
+    A batch touches the persons of its records and of all earlier versions of these
+    records. Their outcomes are derived anew and stored under the batch id, also where
+    none is left; the last batch that touched a person tells their outcomes.
     """
-    id_col, loaded_col = VERSIONED["condition_occurrence"]
     cdm = Cdm(spark, data_dir)
     codesets = materialize(
         cs.expand_codesets(cdm.table("concept_set_item"), cdm.table("concept"), cdm.table("concept_ancestor"))
     )
-    op = cdm.table("observation_period")
-    current_path = f"{out_dir}/current"
-    cohort_path = f"{out_dir}/cohort"
-    columns = ["condition_occurrence_id", "person_id", "condition_concept_id", "condition_start_date",
-               "condition_end_date", "visit_occurrence_id", "etl_loaded_at"]
+    id_col, loaded_col = VERSIONED["condition_occurrence"]
+    deltas = DeltaTable(spark, f"{out_dir}/deltas", SCHEMAS["condition_occurrence"], id_col, loaded_col)
+    by_person = ResultTable(spark, f"{out_dir}/outcomes", PERSON_OUTCOMES, ["batch_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_current(batch.select(*columns), current_path, id_col, loaded_col, "person_id", buckets)
-        events = cs.condition_events(merged.drop("bucket"), codesets)
-        outcomes = co.first_event_outcomes(events, op, outcome_ids, study_start, study_end)
-        rows = outcomes.withColumn("bucket", bucket_of("subject_id", buckets))
-        markers = merged.select("bucket").distinct().select(
-            F.lit(None).cast("int").alias("cohort_definition_id"), F.lit(None).cast("bigint").alias("subject_id"),
-            F.lit(None).cast("date").alias("cohort_start_date"), F.lit(None).cast("date").alias("cohort_end_date"),
-            "bucket",
+        deltas.apply(batch, batch_id)
+        versions = deltas.versions()
+        touched = materialize(
+            versions.join(batch.select(id_col).distinct(), id_col, "left_semi").select("person_id").distinct()
         )
-        replace_partitions(rows.unionByName(markers), cohort_path, ["bucket"])
+        # the latest version is chosen before the filter: it may belong to another person now
+        records = deltas.current().join(touched, "person_id", "left_semi")
+        outcomes = co.first_event_outcomes(
+            cs.condition_events(records, codesets), cdm.table("observation_period"), outcome_ids, study_start, study_end
+        )
+        listed = outcomes.groupBy(F.col("subject_id").alias("person_id")).agg(
+            F.collect_list(F.struct("cohort_definition_id", "cohort_start_date")).alias("outcomes")
+        )
+        rows = touched.join(listed, "person_id", "left")
+        by_person.replace(rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), [(batch_id,)])
 
-    query = (
-        _stream(spark, data_dir, "condition_occurrence").writeStream.foreachBatch(update)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    _run(_stream(spark, data_dir, "condition_occurrence", files_per_batch), update, out_dir)
+    latest = by_person.read().groupBy("person_id").agg(
+        F.max(F.struct("batch_id", "outcomes")).alias("last")
     )
-    query.awaitTermination()
-    return (
-        spark.read.parquet(cohort_path)
-        .where(F.col("cohort_definition_id").isNotNull())
-        .select("cohort_definition_id", "subject_id", "cohort_start_date", "cohort_end_date")
+    return latest.select(F.col("person_id").alias("subject_id"), F.inline("last.outcomes")).select(
+        "cohort_definition_id", "subject_id", "cohort_start_date", F.col("cohort_start_date").alias("cohort_end_date")
     )
 
 
-def _fresh_dir(spark: SparkSession, name: str) -> str:
-    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def _lasting_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The same folder for the same source, so that a stopped stream finds its checkpoint."""
+    return results_dir(spark, f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
 
 
 def drug_current_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current drug exposure table maintained from the stream of loaded records."""
-    return maintain_current(spark, data_dir, "drug_exposure", _fresh_dir(spark, "drug-current"))
+    return maintain_current(spark, data_dir, "drug_exposure", _lasting_dir(spark, "drug-current-stream", data_dir))
 
 
 def outcome_cohort_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-event outcome cohorts maintained from the stream of diagnosis records."""
-    from cohortlens.settings import StudySettings
-
     s = StudySettings()
     return maintain_outcome_cohorts(
-        spark, data_dir, _fresh_dir(spark, "outcome-stream"), list(s.first_event_outcome_ids),
+        spark, data_dir, _lasting_dir(spark, "outcome-cohort-stream", data_dir), list(s.first_event_outcome_ids),
         s.study_start, s.study_end,
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import defaultdict
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cohortlens.operators.distributions import TAR_PERCENTILES, time_distributio
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.operators.incidence import time_at_risk
 from cohortlens.operators.pathway_reports import prefix_prune
-from cohortlens.operators.scans import Scan, blocked_row_number, blocked_scan
+from cohortlens.operators.scans import Scan, blocked_scan, ordered_row_number
 from cohortlens.sources import latest_version
 
 D0 = dt.date(2010, 1, 1)
@@ -54,13 +55,22 @@ def test_blocked_scan_matches_plain_window(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_blocked_row_number_is_contiguous(spark):
-    rows = [(k, p, i) for k in (1, 2) for i, p in enumerate([5, 1, 40, 40, 17, 3, 90, 33])]
-    df = spark.createDataFrame(rows, "k INT, pos INT, tie INT")
-    got = blocked_row_number(df, ["k"], F.col("pos"), [F.col("pos"), F.col("tie")], "rn", block_size=16)
-    for k in (1, 2):
-        ordered = sorted((r.pos, r.tie, r.rn) for r in got.where(F.col("k") == k).collect())
-        assert [rn for _, _, rn in ordered] == list(range(1, 9))
+def test_ordered_row_number_is_contiguous(spark):
+    # most rows are equally frequent, as pruned paths are
+    rows = [(k, 7 if i % 5 else i, f"path {i:03}") for k in (1, 2, None) for i in range(150)]
+    df = spark.createDataFrame(rows, "k INT, n INT, tie STRING").repartition(7)
+    order = [F.col("n").desc(), F.col("tie").asc()]
+    for keys in (["k"], []):
+        got = ordered_row_number(df.where("k is null or k > 0"), keys, order, "rn").collect()
+        groups = defaultdict(list)
+        for r in got:
+            groups[r.k if keys else 0].append((-r.n, r.tie, r.rn))
+        for numbered in groups.values():
+            ordered = sorted(numbered)
+            if not keys:  # equal rows of the three groups share their places
+                assert sorted(rn for *_, rn in numbered) == list(range(1, len(rows) + 1))
+            else:
+                assert [rn for *_, rn in ordered] == list(range(1, 151))
 
 
 # ------------------------------------------------------------------ versions
@@ -112,7 +122,7 @@ def test_collapse_eras_random_against_brute_force(spark):
     df = spark.createDataFrame([(p, d(s), d(e)) for p, s, e in rows], "pid INT, s DATE, e DATE")
     got = sorted(
         (r.pid, (r.era_start_date - D0).days, (r.era_end_date - D0).days)
-        for r in collapse_eras(df, ["pid"], "s", "e", block_size=8).collect()
+        for r in collapse_eras(df, ["pid"], "s", "e").collect()
     )
     want = sorted((p, s, e) for p in range(5) for s, e in brute_eras([(s, e) for q, s, e in rows if q == p]))
     assert got == want
