@@ -11,10 +11,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import bit_positions, clean_label, date_lit, day_number, from_day_number, has_bit
+from cohortlens.operators.eras import collapse_eras
 
 
 def observation_periods(observation_period: DataFrame) -> DataFrame:
@@ -298,7 +299,7 @@ def inclusion_summary_without_rules(cohort: DataFrame, definitions: DataFrame) -
 # ------------------------------------------------------------------ outcomes
 
 
-def first_event_outcomes(
+def observed_events(
     events: DataFrame,
     observation_period: DataFrame,
     outcome_ids: list[int],
@@ -306,23 +307,31 @@ def first_event_outcomes(
     study_end: dt.date,
     codeset_id: int = 0,
 ) -> DataFrame:
-    """Per outcome definition and person, the earliest qualifying event (start = end).
-
-    Candidates are events of the definition's concept set with start in the study
-    years and inside an observation period of the person.
-    """
+    """Events of the outcomes' concept sets that start in the study years and inside an observation period."""
     ev = events.where(
         F.col("cohort_definition_id").isin(outcome_ids)
         & (F.col("codeset_id") == codeset_id)
         & F.col("start_date").between(date_lit(study_start), date_lit(study_end))
     ).alias("e")
     op = observation_periods(observation_period).alias("o")
-    inside = ev.join(
-        op,
-        (F.col("e.person_id") == F.col("o.person_id"))
-        & F.col("e.start_date").between(F.col("o.op_start"), F.col("o.op_end")),
-        "left_semi",
-    )
+    inside = F.col("e.start_date").between(F.col("o.op_start"), F.col("o.op_end"))
+    return ev.join(op, (F.col("e.person_id") == F.col("o.person_id")) & inside, "left_semi")
+
+
+def first_event_outcomes(
+    events: DataFrame,
+    observation_period: DataFrame,
+    outcome_ids: list[int],
+    study_start: dt.date,
+    study_end: dt.date,
+    codeset_id: int = 0,
+) -> DataFrame:
+    """Per outcome definition and person, the earliest qualifying event (start = end).
+
+    Candidates are events of the definition's concept set with start in the study
+    years and inside an observation period of the person.
+    """
+    inside = observed_events(events, observation_period, outcome_ids, study_start, study_end, codeset_id)
     first = inside.groupBy("cohort_definition_id", "person_id").agg(F.min("start_date").alias("d"))
     return first.select(
         F.col("cohort_definition_id").cast("int").alias("cohort_definition_id"),
@@ -391,3 +400,76 @@ def cohort_counts(cohort: DataFrame, cohort_definition: DataFrame, label_prefix:
     return counts.join(names, "cohort_definition_id").select(
         F.col("cohort_definition_id").cast("int"), "cohort_name", F.col("cohort_count").cast("bigint")
     )
+
+
+def recurrent_episodes(events: DataFrame, length_days: int, gap_days: int) -> DataFrame:
+    """Every episode per (definition, person): a fixed length after each event, close ones merged."""
+    spans = events.select(
+        F.col("cohort_definition_id").cast("int"), F.col("person_id").alias("subject_id"), "start_date",
+        F.date_add("start_date", length_days).alias("end_date"),
+    )
+    keys = ["cohort_definition_id", "subject_id"]
+    episodes = collapse_eras(spans, keys, "start_date", "end_date", gap_days)
+    return episodes.select(
+        *keys,
+        F.row_number().over(Window.partitionBy(*keys).orderBy("era_start_date")).alias("episode_number"),
+        F.col("era_start_date").alias("cohort_start_date"),
+        F.col("era_end_date").alias("cohort_end_date"),
+        F.col("interval_count").alias("diagnosis_count"),
+    )
+
+
+def cohort_overlap(cohort: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Subjects shared by each pair of ``definitions``, and which cohort they enter first.
+
+    ``cohort`` has one row per (definition, subject). A subject is in few cohorts, so its
+    pairs are formed from one short list.
+    """
+    entries = cohort.groupBy("subject_id").agg(
+        F.sort_array(F.collect_list(F.struct("cohort_definition_id", "cohort_start_date"))).alias("entries")
+    )
+    one = entries.select("entries", F.explode("entries").alias("a"))
+    shared = one.select("a", F.explode("entries").alias("b")).where(
+        F.col("a.cohort_definition_id") < F.col("b.cohort_definition_id")
+    )
+    a_date, b_date = F.col("a.cohort_start_date"), F.col("b.cohort_start_date")
+    counts = shared.groupBy(
+        F.col("a.cohort_definition_id").alias("cohort_a"), F.col("b.cohort_definition_id").alias("cohort_b")
+    ).agg(
+        F.count("*").alias("both_subjects"), F.count_if(a_date < b_date).alias("a_first"),
+        F.count_if(a_date > b_date).alias("b_first"), F.count_if(a_date == b_date).alias("same_day"),
+    )
+    sizes = definitions.select("cohort_definition_id").join(
+        cohort.groupBy("cohort_definition_id").agg(F.count("*").alias("n")), "cohort_definition_id", "left"
+    ).select(F.col("cohort_definition_id").cast("int").alias("id"), F.coalesce("n", F.lit(0)).alias("n"))
+    # a settings table with one row per definition
+    pairs = sizes.select(F.col("id").alias("cohort_a"), F.col("n").alias("subjects_a")).join(
+        sizes.select(F.col("id").alias("cohort_b"), F.col("n").alias("subjects_b")), F.col("cohort_a") < F.col("cohort_b")
+    )
+    filled = pairs.join(counts, ["cohort_a", "cohort_b"], "left").na.fill(0)
+    either = F.col("subjects_a") + F.col("subjects_b") - F.col("both_subjects")
+    return filled.select(
+        "cohort_a", "cohort_b", "subjects_a", "subjects_b", "both_subjects", either.alias("either_subjects"),
+        "a_first", "b_first", "same_day",
+    )
+
+
+def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(definition, subject) rows that only one of two builds has, or that have other dates."""
+    keys = ["cohort_definition_id", "subject_id"]
+
+    def dates(cohort: DataFrame, build: str) -> DataFrame:
+        return cohort.select(
+            *keys, F.col("cohort_start_date").alias(f"{build}_start_date"), F.col("cohort_end_date").alias(f"{build}_end_date")
+        )
+
+    both = dates(old, "old").join(dates(new, "new"), keys, "full")
+    moved = (F.col("old_start_date") != F.col("new_start_date")) | (F.col("old_end_date") != F.col("new_end_date"))
+    change = (
+        F.when(F.col("old_start_date").isNull(), "added")
+        .when(F.col("new_start_date").isNull(), "removed")
+        .when(moved, "moved")
+    )
+    return both.select(
+        *keys, change.alias("change"), "old_start_date", "old_end_date", "new_start_date", "new_end_date"
+    ).where("change is not null")

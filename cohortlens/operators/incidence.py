@@ -108,6 +108,95 @@ def time_at_risk(population: DataFrame) -> DataFrame:
     )
 
 
+def time_in_window(cohort: DataFrame, observation_period: DataFrame, pairs: DataFrame, start: int, end: int) -> DataFrame:
+    """Follow-up between two days relative to the index date, whatever the length of the target episode.
+
+    An index date counts once if one observation period holds both it and the window's
+    start and the subject's first outcome lies after that start. Follow-up ends with the
+    outcome, the window or the observation period, the earliest of several.
+    """
+    opens, closes = F.date_add("cohort_start_date", start), F.date_add("cohort_start_date", end)
+    indexed = cohort.join(pairs.select(F.col("target_id").alias("cohort_definition_id")).distinct(), "cohort_definition_id")
+    observed = (
+        indexed.select(F.col("cohort_definition_id").alias("target_id"), "subject_id", "cohort_start_date")
+        .distinct()
+        .join(observation_periods(observation_period).withColumnRenamed("person_id", "subject_id"), "subject_id")
+        .where(
+            (F.col("op_start") <= F.least("cohort_start_date", opens))
+            & (F.col("op_end") >= F.greatest("cohort_start_date", opens))
+        )
+        .groupBy("target_id", "subject_id", "cohort_start_date")
+        .agg(F.min("op_end").alias("op_end"))
+    )
+    outcomes = cohort.join(pairs.select(F.col("outcome_id").alias("cohort_definition_id")).distinct(), "cohort_definition_id")
+    first_outcome = outcomes.groupBy(F.col("cohort_definition_id").alias("outcome_id"), "subject_id").agg(
+        F.min("cohort_start_date").alias("first_outcome")
+    )
+    followed = observed.join(pairs, "target_id").join(first_outcome, ["outcome_id", "subject_id"], "left").where(
+        F.col("first_outcome").isNull() | (F.col("first_outcome") > opens)
+    )
+    ends = F.least("first_outcome", closes, "op_end")
+    return followed.select(
+        "target_id", "outcome_id", "subject_id", "cohort_start_date", F.datediff(ends, opens).alias("time_at_risk"),
+        F.coalesce(F.col("first_outcome") == ends, F.lit(False)).cast("int").alias("is_case"),
+    )
+
+
+def incidence_by_history(tar: DataFrame, pairs: DataFrame, sets: DataFrame, events: DataFrame, days: int = 365) -> DataFrame:
+    """Incidence with and without an event of each concept set in the ``days`` before the index date.
+
+    ``events`` has (set_definition_id, codeset_id, person_id, start_date).
+    """
+    group = ["target_id", "outcome_id", "set_definition_id", "codeset_id"]
+    before = F.datediff("cohort_start_date", "start_date").between(1, days)
+    history = (
+        tar.select("subject_id", "cohort_start_date").distinct()
+        .join(events.withColumnRenamed("person_id", "subject_id").distinct(), "subject_id")
+        .where(before)
+        .select("subject_id", "cohort_start_date", "set_definition_id", "codeset_id")
+        .distinct()
+    )
+    sums = [F.count("*").alias("n"), F.sum("time_at_risk").alias("days"), F.sum("is_case").alias("cases")]
+    exposed = tar.join(history, ["subject_id", "cohort_start_date"]).groupBy(*group).agg(*sums)
+    everyone = tar.groupBy("target_id", "outcome_id").agg(*(s for s in sums)).select(
+        "target_id", "outcome_id", F.struct("n", "days", "cases").alias("everyone")
+    )
+    # settings-sized: pairs x concept sets
+    grid = pairs.crossJoin(sets).join(everyone, ["target_id", "outcome_id"], "left").join(exposed, group, "left")
+    with_history = {c: F.coalesce(c, F.lit(0)) for c in ("n", "days", "cases")}
+    without = {c: F.coalesce(F.col(f"everyone.{c}"), F.lit(0)) - with_history[c] for c in with_history}
+    both = F.array(*(
+        F.struct(F.lit(has).alias("has_history"), *(v.alias(f"of_{c}") for c, v in part.items()))
+        for has, part in ((1, with_history), (0, without))
+    ))
+    rows = grid.select(*group, F.inline(both)).select(
+        *group, "has_history", F.col("of_n").alias("person_count"), whole_years(F.col("of_days")).alias("time_at_risk"),
+        F.col("of_cases").alias("cases"),
+    )
+    return rows.withColumn("rate_per_1k", rate_per_1k())
+
+
+def outcome_free_survival(strata: DataFrame) -> DataFrame:
+    """Share still free of the outcome after each day with a case, per pair and stratum (Kaplan-Meier).
+
+    Units are first counted per day, so a curve has at most one row per day of follow-up.
+    """
+    curve = ["target_id", "outcome_id", "strata_sequence", "strata_name"]
+    days = strata.groupBy(*curve, F.col("time_at_risk").alias("day")).agg(
+        F.count("*").alias("leaving"), F.sum("is_case").alias("cases")
+    )
+    by_day = Window.partitionBy(*curve).orderBy("day")
+    remaining = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    events = days.withColumn("at_risk", F.sum("leaving").over(remaining)).where("cases > 0")
+    n, c = F.col("at_risk"), F.col("cases")
+    survival = F.product(1 - c / n).over(by_day)
+    spread = F.sqrt(F.sum(F.try_divide(c, n * (n - c))).over(by_day))
+    return events.select(*curve, "day", "at_risk", "cases", survival.alias("survival"), spread.alias("_spread")).select(
+        *curve, "day", "at_risk", "cases", "survival",
+        F.when(F.col("survival") > 0, F.col("survival") * F.col("_spread")).alias("std_err"),
+    )
+
+
 # ------------------------------------------------------------------ strata
 
 
@@ -215,6 +304,11 @@ def incidence_by_stratum(mask_totals: DataFrame, pairs: DataFrame, dictionary: D
 # ------------------------------------------------------------------ rates and report
 
 
+def rate_per_1k() -> Column:
+    """Cases per thousand person-years from the columns cases and time_at_risk, null without time."""
+    return F.round(F.try_divide(F.col("cases").cast("double"), F.col("time_at_risk").cast("double")), 5) * 1000
+
+
 def incidence_rates(by_stratum: DataFrame) -> DataFrame:
     """Rates per person-year and proportions with 95% intervals, per pair and stratum.
 

@@ -210,11 +210,40 @@ def drop_repeats(combos: DataFrame, allow_repeats: bool, keys: list[str] = SUBJE
     )
 
 
-def pathway_events(numbered: DataFrame, target_id: int, max_depth: int | None) -> DataFrame:
-    """Numbered steps up to ``max_depth`` (None keeps all) for one target cohort."""
+def transitions(numbered: DataFrame) -> DataFrame:
+    """How many subjects move from one combination to the next, and how long each move takes.
+
+    0 stands for no step: every subject starts from it and ends in it. ``numbered`` holds
+    each combination of a subject once.
+    """
+    timeline = Window.partitionBy("subject_id").orderBy("ordinal")
+    following = F.lead("combo_id").over(timeline)
+    days = F.datediff(F.lead("segment_start").over(timeline), "segment_start")
+    onward = numbered.select(
+        F.col("combo_id").alias("from_combo_id"), F.coalesce(following, F.lit(0)).alias("to_combo_id"), days.alias("days")
+    )
+    entered = numbered.where("ordinal = 1").select(
+        F.lit(0).cast("bigint").alias("from_combo_id"), F.col("combo_id").alias("to_combo_id"),
+        F.lit(None).cast("int").alias("days"),
+    )
+    counts = onward.unionByName(entered).groupBy("from_combo_id", "to_combo_id").agg(
+        F.count("*").alias("subject_count"),
+        F.avg("days").alias("mean_days"),
+        F.expr("percentile_disc(0.5) within group (order by days)").cast("int").alias("median_days"),
+    )
+    leaving = F.sum("subject_count").over(Window.partitionBy("from_combo_id"))
+    return counts.select(
+        "from_combo_id", "to_combo_id", "subject_count", (F.col("subject_count") / leaving).alias("share"),
+        "mean_days", "median_days",
+    )
+
+
+def pathway_events(numbered: DataFrame, target_id: int | None, max_depth: int | None) -> DataFrame:
+    """Numbered steps up to ``max_depth`` (None keeps all) for one target cohort, or for those of the rows."""
     rows = numbered if max_depth is None else numbered.where(F.col("ordinal") <= max_depth)
+    target = F.col("target_cohort_id") if target_id is None else F.lit(target_id).cast("int")
     return rows.select(
-        F.lit(target_id).cast("int").alias("target_cohort_id"),
+        target.alias("target_cohort_id"),
         "subject_id",
         "ordinal",
         "combo_id",

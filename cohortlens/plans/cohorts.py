@@ -327,6 +327,11 @@ def run_create_cohorts(spark: SparkSession, data_dir: str, out_dir: str, setting
     return built
 
 
+def stored_cohorts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cohort table that ``run_create_cohorts`` stored in ``out_dir``."""
+    return ResultTable(spark, f"{out_dir}/cohort", SCHEMAS["cohort"], ["cohort_definition_id"]).read()
+
+
 # ------------------------------------------------------------------ eras
 
 
@@ -350,3 +355,66 @@ def drug_era(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAU
         "codeset_id", "person_id", "era_start_date", "era_end_date",
         F.col("interval_count").cast("bigint").alias("exposure_count"),
     )
+
+
+def clinical_eras(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    """Continuous condition and drug eras of all persons, stored in place of the previous ones.
+
+    Exposures count under their ingredients, where the vocabulary names any. Gaps of up to
+    ``gap_days`` are bridged; gap_days in the result are the days of an era without a record.
+    """
+    cdm = Cdm(spark, data_dir)
+    ingredients = (
+        cdm.table("concept_ancestor")
+        .join(cdm.table("concept").where("concept_class_id = 'Ingredient'"), F.col("ancestor_concept_id") == F.col("concept_id"))
+        .select(F.col("descendant_concept_id").alias("drug_concept_id"), "ancestor_concept_id")
+    )
+    conditions = cdm.current("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]).select(
+        F.lit("Condition").alias("domain_id"), "person_id", F.col("condition_concept_id").alias("concept_id"),
+        F.col("condition_start_date").alias("start_date"), F.col("condition_end_date").alias("end_date"),
+    )
+    drugs = cdm.current("drug_exposure", EVENT_COLUMNS["drug_exposure"]).join(ingredients, "drug_concept_id", "left").select(
+        F.lit("Drug").alias("domain_id"), "person_id", F.coalesce("ancestor_concept_id", "drug_concept_id").alias("concept_id"),
+        F.col("drug_exposure_start_date").alias("start_date"), F.col("drug_exposure_end_date").alias("end_date"),
+    )
+    records = conditions.unionByName(drugs).withColumn("end_date", F.coalesce("end_date", F.date_add("start_date", 1)))
+    keys = ["domain_id", "person_id", "concept_id"]
+    eras = collapse_eras(records.where("end_date >= start_date"), keys, "start_date", "end_date", gap_days).select(
+        *keys, "era_start_date", "era_end_date", F.col("interval_count").alias("record_count"),
+        (F.datediff("era_end_date", "era_start_date") + 1 - F.col("covered_days")).cast("int").alias("gap_days"),
+    )
+    table = ResultTable(spark, f"{results_dir(spark, 'clinical-eras')}/eras", schema_of(eras), ["domain_id"])
+    return table.replace(eras, [("Condition",), ("Drug",)])
+
+
+def recurrent_outcome_episodes(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
+                               length_days: int = 30, gap_days: int = 30) -> DataFrame:
+    """Every episode of each complication, not only the first."""
+    inp = inputs(spark, data_dir)
+    outcomes = [settings.confirmed_outcome_id, *settings.first_event_outcome_ids]
+    observed = co.observed_events(
+        inp.conditions, inp.cdm.table("observation_period"), outcomes, settings.study_start, settings.study_end,
+        OUTCOME_CODESET,
+    )
+    return co.recurrent_episodes(observed, length_days, gap_days)
+
+
+# ------------------------------------------------------------------ comparing cohorts
+
+
+def cohort_overlap(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Subjects shared by each pair of built cohorts, to check the definitions against each other."""
+    built = materialize(built_cohort_table(spark, data_dir, settings))
+    definitions = Cdm(spark, data_dir).table("cohort_definition").where("source = 'built'")
+    return co.cohort_overlap(built, definitions)
+
+
+def cohort_refresh_changes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: StudySettings = DEFAULT,
+    loaded_before: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Who enters, leaves or moves within the built cohorts through records loaded since a point in time."""
+    old = built_cohorts(CohortInputs(spark, data_dir, loaded_before), settings)
+    return co.cohort_changes(old, built_cohorts(CohortInputs(spark, data_dir), settings))

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +184,40 @@ def incidence_analysis(spark: SparkSession, data_dir: str, settings: StudySettin
     return run_incidence_analysis(_given(spark, data_dir, settings), results_dir(spark, "incidence"))
 
 
+def incidence_by_calendar_window(
+    spark: SparkSession,
+    data_dir: str,
+    settings: StudySettings = DEFAULT,
+    windows: tuple[tuple[int, int], ...] = ((-1, 365), (365, 1095), (1095, 1825)),
+) -> DataFrame:
+    """Incidence within windows of days after the index date, by stratum."""
+    r = _given(spark, data_dir, settings)
+    periods, person = r.cdm.table("observation_period"), r.cdm.table("person")
+    dictionary = ir.strata_dictionary(spark, settings.first_year, settings.last_year)
+    parts = []
+    for start, end in windows:
+        followed = ir.time_in_window(r.cohort, periods, r.pairs, start, end)
+        totals = ir.strata_mask_totals(ir.with_strata(followed, person, settings.first_year, settings.last_year))
+        counts = ir.incidence_by_stratum(totals, r.pairs, dictionary).withColumn("rate_per_1k", ir.rate_per_1k())
+        parts.append(counts.select(F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def incidence_by_history(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Incidence with and without a record of each concept set in the year before the index date."""
+    r = _given(spark, data_dir, settings)
+    clinical = cohort_jobs.inputs(spark, data_dir)
+    chosen = [F.col("cohort_definition_id").alias("set_definition_id"), "codeset_id"]
+    events = clinical.conditions.unionByName(clinical.drugs).select(*chosen, "person_id", "start_date")
+    sets = r.cdm.table("concept_set_item").select(*chosen).distinct()
+    return ir.incidence_by_history(r.time_at_risk, r.pairs, sets, events)
+
+
+def outcome_free_survival(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Day by day, the share of target subjects still free of each outcome, per stratum."""
+    return ir.outcome_free_survival(_given(spark, data_dir, settings).strata)
+
+
 def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Incidence report split into overall, age-band and year parts, one CSV report per part."""
     return _write_split(_given(spark, data_dir, settings).report, results_dir(spark, "incidence"))

@@ -166,6 +166,28 @@ def store_events(events: DataFrame, out_dir: str, settings: StudySettings, targe
     return stored.where(own).select(*(F.col(c).cast(types[c]) for c in events.columns))
 
 
+def pathway_events_by_target(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Pathway steps of several target populations in one run, stored in place of their earlier ones."""
+    cdm, params = Cdm(spark, data_dir), settings.pathways
+    targets = cdm.table("target_episode").select(
+        F.col("target_id").alias("target_cohort_id"), "subject_id", F.col("episode_start_date").alias("target_start"),
+        F.col("episode_end_date").alias("target_end"),
+    )
+    keys = ["target_cohort_id", "subject_id"]
+    events = pw.target_period_events(targets, cdm.table("cohort"), cohort_index_map(spark, data_dir, settings))
+    eras = pw.pathway_eras(pw.collapse_close_dates(events, params.combination_window, keys), keys)
+    numbered = pw.drop_repeats(pw.timeline_segments(eras, keys), params.allow_repeats, keys)
+    # the target populations of a run are few
+    target_ids = [row[0] for row in targets.select("target_cohort_id").distinct().collect()]
+    steps = pw.pathway_events(numbered, None, params.max_depth)
+    return store_events(steps, results_dir(spark, "pathways"), settings, target_ids)
+
+
+def complication_transitions(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """How subjects move from one combination of complications to the next."""
+    return pw.transitions(_given(spark, data_dir, settings).numbered)
+
+
 def pathway_stats(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Target rows and subjects with a pathway."""
     return _given(spark, data_dir, settings).stats

@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.functions import bit_positions
 from cohortlens.plans import characterization, charts, cohorts, incidence, pathways
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
-from cohortlens.sources.sinks import job_scratch, results_dir
+from cohortlens.sources.sinks import ResultTable, job_scratch, results_dir, schema_of
 
 
 @dataclass(frozen=True)
@@ -61,3 +63,43 @@ def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySet
 def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on the given cohorts; one row per stage."""
     return execute(spark, data_dir, results_dir(spark, "study"))
+
+
+def study_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySettings = StudySettings()) -> DataFrame:
+    """Build the cohorts, run every stage on them and summarise each complication.
+
+    One row per built outcome: how many have it, at what rate and how soon it comes, and
+    for how many it is part of the first step of their pathway.
+    """
+    out_dir = results_dir(spark, "study-on-built-cohorts")
+    execute(spark, data_dir, out_dir, settings, on_built_cohorts=True)
+    with job_scratch(spark):
+        cdm = Cdm(spark, data_dir)
+        built = cohorts.stored_cohorts(spark, f"{out_dir}/cohorts")
+        rates = incidence.IncidenceAnalysis(built, cdm, "built", settings)
+        chain = pathways.PathwayAnalysis(built, cdm, settings.built_target_id, "built", settings)
+        of_all = F.col("strata_name") == "All"
+        first_steps = (
+            chain.events.where("ordinal = 1")
+            .select(F.explode(bit_positions("combo_id")).alias("cohort_index"))
+            .groupBy("cohort_index")
+            .agg(F.count("*").alias("first_step_subjects"))
+            .join(chain.index_map, "cohort_index")
+            .select(F.col("cohort_definition_id").alias("outcome_id"), "first_step_subjects")
+        )
+        counts = built.groupBy(F.col("cohort_definition_id").alias("outcome_id")).agg(F.count("*").alias("cohort_count"))
+        summary = (
+            chain.index_map.select(F.col("cohort_definition_id").alias("outcome_id"), F.col("label").alias("outcome_name"))
+            .join(counts, "outcome_id", "left")
+            .join(rates.rates.where(of_all), "outcome_id", "left")
+            .join(rates.days_to_outcome.where(of_all).select("outcome_id", "avg_value", "median_value"), "outcome_id", "left")
+            .join(first_steps, "outcome_id", "left")
+            .select(
+                "outcome_id", "outcome_name", F.coalesce("cohort_count", F.lit(0)).alias("cohort_count"), "person_count",
+                "time_at_risk", "cases", "rate_per_1k", F.col("avg_value").cast("double").alias("mean_days"),
+                F.col("median_value").cast("int").alias("median_days"),
+                F.coalesce("first_step_subjects", F.lit(0)).alias("first_step_subjects"),
+            )
+        )
+        table = ResultTable(spark, f"{out_dir}/summary", schema_of(summary), keys=[])
+        return table.replace(summary, [()])

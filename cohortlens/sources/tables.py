@@ -50,6 +50,9 @@ SCHEMAS: dict[str, str] = {
     "cohort": (
         "cohort_definition_id INT, subject_id BIGINT, cohort_start_date DATE, cohort_end_date DATE"
     ),
+    "target_episode": (
+        "target_id BIGINT, subject_id BIGINT, episode_start_date DATE, episode_end_date DATE"
+    ),
 }
 
 # record id and load time of the tables that receive corrected versions of a record
