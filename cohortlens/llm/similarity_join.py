@@ -230,6 +230,43 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
+def separated_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """a, b: pairs of sets in different groups that may be linked through frequent shingles alone.
+
+    ``groups`` has set_id and component; other sets are groups of their own. Sets that
+    share a rare shingle were compared before. The others have at most their frequent
+    shingles in common, which rules out most pairs by their sizes. One side of each pair
+    is outside the group that leads its list, so large groups are not paired with themselves.
+    """
+    placed = (
+        entries.where("frequent").dropDuplicates(["shingle", "set_id"]).join(groups, "set_id", "left")
+        .select("shingle", "n_shingles", "set_id", (F.col("n_shingles") - F.col("n_rare")).alias("n_frequent"),
+                F.coalesce("component", "set_id").alias("component"))
+    )
+    lists = placed.groupBy("shingle").agg(
+        F.max_by("component", F.struct("n_frequent", "set_id")).alias("leading"),
+        F.min("component").alias("lowest"), F.max("component").alias("highest"),
+    ).where("lowest != highest")
+    split = placed.join(lists.select("shingle", "leading"), "shingle")
+    one, other = split.where("component != leading").alias("one"), split.alias("other")
+    sizes = F.col("one.n_shingles") + F.col("other.n_shingles")
+    common = F.least("one.n_frequent", "other.n_frequent")
+    possible = (
+        (F.col("one.shingle") == F.col("other.shingle"))
+        & (F.col("one.component") != F.col("other.component"))
+        & (common * (SHARE + OF) >= sizes * SHARE)
+    )
+    return one.join(other, possible).select(
+        F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b")
+    ).distinct()
+
+
+def texts_of_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """set_id and text of every set in ``pairs``, from the first document of its class."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
+    return docs.join(wanted, docs.doc_id == wanted.first_id).select("set_id", "text").dropDuplicates(["set_id"])
+
+
 def checked_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose ``texts`` (set_id, text) are similar enough."""
 
@@ -261,15 +298,18 @@ def similar_groups(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = store(describe_sets(docs), "shingle-sets")
-    pairs = store(candidate_pairs(index_prefixes(docs, frequent_shingles(docs))), "similar-pairs")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
-    texts = store(
-        docs.join(wanted, docs.doc_id == wanted.first_id).select("set_id", "text").dropDuplicates(["set_id"]),
-        "similar-texts",
-    )
-    links = store(checked_links(pairs, texts), "similar-links")
+    entries = index_prefixes(docs, frequent_shingles(docs))
+
+    def check(pairs: DataFrame) -> DataFrame:
+        return store(checked_links(pairs, store(texts_of_sets(docs, pairs, classes), "similar-texts")), "similar-links")
+
+    links = check(store(candidate_pairs(entries), "similar-pairs"))
     members = connected_components(links, store)
+    separated = store(separated_pairs(entries, members), "similar-pairs")
+    if not separated.isEmpty():
+        links = links.union(check(separated))
+        members = connected_components(links, store)
     n_links = (
         links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("n_links"))
     )
