@@ -76,9 +76,3 @@ def plain_decimal(x: Column | str, scale: int = 10) -> Column:
 
 def text_or_na(x: Column) -> Column:
     return F.coalesce(plain_decimal(x), F.lit("NA"))
-
-
-def round_half_up(x: Column | str, digits: int) -> Column:
-    """Half-up rounding on the exact decimal value of a double (as Spark's round)."""
-    v = F.col(x) if isinstance(x, str) else x
-    return F.round(v, digits)

@@ -17,9 +17,8 @@ CHECKED_TABLES = [
 ]
 
 
-# layout of the quarantine table as read back (partition columns last) and of the counts
+# layout of the quarantine table
 QUARANTINE_SCHEMA = "record_id BIGINT, person_id BIGINT, table_name STRING, rule STRING"
-COUNTS_SCHEMA = "table_name STRING, rule STRING, checked BIGINT, failed BIGINT"
 
 
 def failing_rows(

@@ -82,14 +82,11 @@ class IncidenceAnalysis:
         return di.time_distribution(self.strata, "TTO", cases_only=True)
 
 
-def given_incidence(spark: SparkSession, data_dir: str, s: StudySettings = DEFAULT) -> IncidenceAnalysis:
+def _given(spark: SparkSession, data_dir: str, s: StudySettings = DEFAULT) -> IncidenceAnalysis:
     cdm = Cdm(spark, data_dir)
     return IncidenceAnalysis(cdm.table("cohort"), cdm, "given", s)
 
 
-_given = given_incidence
-
-
 def target_outcome_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every given target with every given outcome."""
     return _given(spark, data_dir).pairs
