@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, exact_dedup, language_model, line_templates, quality, similarity_join, token_counts, token_files, url_filter
+from cohortlens.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    line_templates,
+    quality,
+    similarity_join,
+    token_counts,
+    token_files,
+    url_filter,
+)
 from cohortlens.llm.corpus import id_remainder, new_folder, read_corpus, stored, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import texts_of
-from cohortlens.llm.lattice import LONGEST_PIECE, Lattice, vocabulary_pieces
+from cohortlens.llm.lattice import Lattice, vocabulary_pieces
 
 FREQUENT_WORDS = 100_000
 HELD_KEYS = 300_000

@@ -46,6 +46,14 @@ def test_encoding_and_decoding_match_the_library(documents, by_id, path, library
         assert got[i]["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest(), text
 
 
+def test_documents_decode_to_their_tokens(documents, by_id, path, library):
+    encoded = bpe.encode_documents(documents(list(enumerate(TEXTS))), path)
+    for i, row in by_id(bpe.decode_documents(encoded, path)).items():
+        ids = np.frombuffer(row["ids"], dtype="<u4").tolist()
+        assert ids == library.encode(TEXTS[i] or "", add_special_tokens=False).ids
+        assert row["text"] == library.decode(ids, skip_special_tokens=False)
+
+
 def test_files_hold_ids_in_document_order(spark, documents, path, library):
     folder = new_folder(spark, "test-token-files")
     rows = [(100 - i, text) for i, text in enumerate(TEXTS)]
