@@ -8,8 +8,8 @@ often than texts, so each Python worker merges a new fragment once.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,85 +18,65 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cohortlens.llm.corpus import texts_of
-from cohortlens.llm.token_ids import REMEMBERED_WORDS, broadcast_definition, slices
+from cohortlens.llm.token_ids import WORD_END, ChunkEncoder, WordTokenizer, broadcast_definition, slices
 
+REMEMBERED_FRAGMENTS = 200_000
 
-class ForcedBoundaryEncoder:
+
+class ForcedBoundaryEncoder(ChunkEncoder):
     """Encodes words by the vocabulary and merge ranks of a tokenizer definition."""
 
     def __init__(self, definition: str):
-        content = json.loads(definition)
-        model = content["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.word_end: str = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        # text that stands for one token wherever it occurs
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.joined = {
-            pair for token in self.ids for pair in pairwise(token.removesuffix(self.word_end))
-        }
-        library = Tokenizer.from_str(definition)
-        self.normalize = library.normalizer.normalize_str
-        self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
-        self.words: dict[bytes, bytes] = {}
-
-    def merge(self, fragment: str, ends_word: bool) -> list[int]:
-        """Join the neighbours of lowest rank, everywhere at once, until none can be joined."""
-        parts = list(fragment)
-        if ends_word:
-            parts[-1] += self.word_end
-        never = len(self.ranks)
+        super().__init__()
+        self.tokenizer = WordTokenizer(definition)
+        self.ids = self.tokenizer.ids
+        self.joined = {pair for token in self.ids for pair in pairwise(token.removesuffix(WORD_END))}
+        self.fragments: dict[bytes, list[int]] = {}
+
+    def merge(self, fragment: bytes) -> list[int]:
+        """Join the neighbours of lowest rank, everywhere at once, until none can be joined.
+
+        Ids rank the merges. A blank at the end belongs to the last byte from the start.
+        """
+        size = len(fragment) - fragment.endswith(WORD_END)
+        parts = [fragment[i : i + 1] for i in range(size - 1)] + [fragment[size - 1 :]]
+        rank, never = self.ids.get, len(self.ids)
         while len(parts) > 1:
-            ranks = [self.ranks.get(pair, never) for pair in pairwise(parts)]
+            ranks = [rank(a + b, never) for a, b in pairwise(parts)]
             best = min(ranks)
             if best == never:
                 break
             merged, done = [], 0
-            for i, rank in enumerate(ranks) if ranks.count(best) > 1 else [(ranks.index(best), best)]:
-                if rank == best and i >= done:
+            for i in [ranks.index(best)] if ranks.count(best) == 1 else range(len(ranks)):
+                if ranks[i] == best and i >= done:
                     merged += [*parts[done:i], parts[i] + parts[i + 1]]
                     done = i + 2
             parts = merged + parts[done:]
         return [self.ids[p] for p in parts]
 
     def word(self, word: str) -> list[int]:
-        """Ids of one pre-tokenized word: cut at certain boundaries, merge, concatenate."""
-        cuts = [i for i, pair in enumerate(pairwise(word), 1) if pair not in self.joined]
-        ids: list[int] = []
-        for start, end in pairwise([0, *cuts, len(word)]):
-            key = word[start:end], end == len(word)
-            if key not in self.fragments:
-                self.fragments[key] = self.merge(*key)
-            ids += self.fragments[key]
-        return ids
-
-    def chunk(self, text: str) -> list[int]:
-        """Ids of text without white space."""
+        """Ids of one word: cut where no token can reach across, merge, concatenate."""
+        if word in self.tokenizer.special:
+            return [self.tokenizer.special[word]]
+        letters = word.encode()
+        cuts = [i for i, pair in enumerate(pairwise(letters), 1) if pair not in self.joined]
         ids: list[int] = []
-        for piece in self.special_pattern.split(text) if self.special else [text]:
-            if piece in self.special:
-                ids.append(self.special[piece])
-            elif piece:
-                for word, _ in self.pre_tokenize(self.normalize(piece)):
-                    ids += self.word(word)
+        for start, end in pairwise([0, *cuts, len(letters)]):
+            fragment = letters[start:end] + WORD_END * (end == len(letters))
+            if fragment not in self.fragments:
+                self.fragments[fragment] = self.merge(fragment)
+            ids += self.fragments[fragment]
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        chunks = text.split()
-        for chunk in set(chunks).difference(self.words):
-            ids = self.chunk(chunk.decode("utf-8", "replace"))
-            self.words[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        encoded = b"".join(map(self.words.__getitem__, chunks))
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        if len(self.fragments) > REMEMBERED_FRAGMENTS:
             self.fragments.clear()
+        encoded = []
+        for words in self.tokenizer.words(chunks) if chunks else []:
+            ids = [i for word in words for i in self.word(word)]
+            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
         return encoded
 
 
@@ -114,6 +94,11 @@ def token_texts(definition: str) -> np.ndarray:
     return np.array([texts.get(i, "") for i in range(max(texts) + 1)], dtype=object)
 
 
+def text_of_ids(ids: bytes, tokens: np.ndarray) -> str:
+    """The text that little-endian unsigned 32-bit ids stand for: their tokens with blanks between them."""
+    return " ".join(tokens[np.frombuffer(ids, dtype="<u4")])
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id and ids of each whole text; ids are little-endian unsigned 32-bit integers.
 
@@ -123,12 +108,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = broadcast_definition(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(definition.value).encode
+        encode_texts = encoder(definition.value).encode
         for batch in batches:
             for first, texts in slices(texts_of(batch)):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)),
-                     pa.array(map(encode_text, texts), type=pa.binary())],
+                     pa.array(encode_texts(texts), type=pa.binary())],
                     ["doc_id", "ids"],
                 )
 
@@ -137,14 +122,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, ids and the text that the ids stand for: their tokens with blanks between them."""
+    """doc_id, ids and the decoded text of each row of ``encode_documents``."""
     definition = broadcast_definition(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_texts(definition.value)
         for batch in batches:
             for first, ids in slices([i or b"" for i in batch.column("ids").to_pylist()]):
-                texts = [" ".join(tokens[np.frombuffer(i, dtype="<u4")]) for i in ids]
+                texts = [text_of_ids(i, tokens) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(first, len(ids)) for c in batch.columns), pa.array(texts, type=pa.string())],
                     ["doc_id", "ids", "text"],
@@ -155,10 +140,29 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256, decoded_sha256: encode each text, decode its ids, digest both."""
-    return decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    """doc_id, n_tokens, ids_sha256, decoded_sha256: encode each whole text, decode its ids, digest both.
+
+    Texts and ids stay in the task that reads them. Rows are treated as by ``encode_documents``.
+    """
+    definition = broadcast_definition(docs.sparkSession, tokenizer_path)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_texts, tokens = encoder(definition.value).encode, token_texts(definition.value)
+        for batch in batches:
+            for first, texts in slices(texts_of(batch)):
+                ids = encode_texts(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(first, len(texts)),
+                        pa.array([len(i) // 4 for i in ids], pa.int64()),
+                        pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
+                        pa.array([hashlib.sha256(text_of_ids(i, tokens).encode()).hexdigest() for i in ids], pa.string()),
+                    ],
+                    names,
+                )
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     )

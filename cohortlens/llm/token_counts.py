@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import texts_of
-from cohortlens.llm.token_ids import broadcast_definition, slices, word_ids
+from cohortlens.llm.token_ids import broadcast_definition, fast_encoder, slices
 
 GROUP = ["source", "lang", "tokenizer_version"]
 DELTA_SCHEMA = "batch_id string, attempt string, source string, lang string, tokenizer_version string, documents bigint, tokens bigint"
@@ -32,7 +32,7 @@ def count_tokens(changes: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = broadcast_definition(changes.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(definition.value)
+        encoder = fast_encoder(definition.value)
         for batch in batches:
             sizes = [len(ids) // 4 for _, texts in slices(texts_of(batch)) for ids in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays(

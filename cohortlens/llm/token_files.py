@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import texts_of
-from cohortlens.llm.token_ids import broadcast_definition, slices, word_ids
+from cohortlens.llm.token_ids import broadcast_definition, fast_encoder, slices
 
 FILE_LAYOUT = {
     "parquet.writer.version": "v2",  # delta encoding of integers
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, texts in slices(texts_of(batch)):
-                encoded = [ids + end for ids in word_ids(definition.value).encode(texts)]
+                encoded = [ids + end for ids in fast_encoder(definition.value).encode(texts)]
                 counts = np.array([len(ids) // 4 for ids in encoded], dtype=np.int64)
                 ends = np.cumsum(counts)
                 values = np.frombuffer(b"".join(encoded), dtype="<i4")
@@ -75,12 +75,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens, ids.
 
     Starts are counted within each file; the sizes of the files before it, one row
-    per file read from the small columns alone, shift them.
+    per file read from the small columns alone, shift them. That table is broadcast: it
+    is as long as the folder's list of files.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return files.join(sizes.select("part", before.alias("before")), "part").select(
+    return files.join(F.broadcast(sizes.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 

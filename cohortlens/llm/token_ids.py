@@ -1,58 +1,127 @@
-"""Token ids of whole texts by the ``tokenizers`` library, with repeated words encoded once.
+"""Token ids of whole texts, with repeated words encoded once.
 
-The word tokenizers used here never join characters across white space, so a text's
-ids are those of its words one after the other. Each Python worker remembers the ids
-of the words it has met, up to a limit, and hands only new ones to the library.
+Word tokenizers never join characters across white space, so a text's ids are those of
+its white-space chunks one after the other. Each Python worker remembers the ids of the
+chunks it has met, up to a limit, and encodes only new ones.
 """
 
 from __future__ import annotations
 
-import os
-import struct
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
+import numpy as np
+import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_CHUNKS = 500_000
 SLICE_BYTES = 4_000_000
+WORD_END = b" "
 
 
-class WordIds:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class WordTokenizer:
+    """The parts of a ``tokenizers`` definition of byte-level BPE with marked word ends.
+
+    ``ids`` maps the bytes of each token to its id, with a blank for the end of a word.
+    """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        content = json.loads(definition)
+        model = content["model"]
+        mark = model["end_of_word_suffix"]
+        letters = {letter: byte for byte, letter in enumerate(byte_letters())}
+        self.ids: dict[bytes, int] = {}
+        for token, i in model["vocab"].items():
+            # the mark alone is ordinary text
+            end = token.endswith(mark) and token != mark
+            text = token.removesuffix(mark) if end else token
+            self.ids[bytes(map(letters.__getitem__, text)) + WORD_END * end] = i
+        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self._normalize = Tokenizer.from_str(definition).normalizer.normalize_str
+        self._find_words = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+
+    def words(self, chunks: list[str]) -> list[list[str]]:
+        """The words of each chunk; special tokens are words of their own."""
+        normal = self._normalize("\x01".join(chunks)).split("\x01")
+        if len(normal) != len(chunks):  # some chunk holds the separator itself
+            normal = list(map(self._normalize, chunks))
+        words = list(map(self._find_words, normal))
+        for i, chunk in enumerate(chunks):
+            if "<" in chunk and self.special and self._special_pattern.search(chunk):
+                pieces = self._special_pattern.split(chunk)
+                words[i] = list(chain.from_iterable(
+                    [p] if p in self.special else self._find_words(self._normalize(p)) for p in pieces
+                ))
+        return words
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the others for letters from 256 on.
+    """
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    rest = iter(sorted(letter for letter in alphabet if ord(letter) >= 256))
+    return [chr(b) if chr(b) in alphabet else next(rest) for b in range(256)]
+
+
+class ChunkEncoder:
+    """Texts to little-endian unsigned 32-bit ids; subclasses encode the chunks not met before."""
+
+    def __init__(self) -> None:
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = encoded.ids
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        raise NotImplementedError
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
-        met = set(chain.from_iterable(words))
-        new = met.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = met
-        self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-@lru_cache(maxsize=2)
-def word_ids(definition: str) -> WordIds:
-    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
-    return WordIds(definition)
+        split = [t.split() for t in texts]
+        met = set(chain.from_iterable(split))
+        if len(self.known) + len(met) > REMEMBERED_CHUNKS:
+            # what occurs here again is what occurs often
+            self.known = {c: self.known[c] for c in met if c in self.known}
+        new = list(met.difference(self.known))
+        self.known.update(zip(new, self.encode_chunks([c.decode("utf-8", "replace") for c in new])))
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+
+
+class FastEncoder(ChunkEncoder):
+    """Merges all new words in one call of ``tiktoken``, ranked by their ids as the definition ranks them."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = WordTokenizer(definition)
+        self.merger = tiktoken.Encoding(
+            "words", pat_str="[^ ]+ ", mergeable_ranks=self.tokenizer.ids, special_tokens=self.tokenizer.special
+        )
+        self.ends_word = np.zeros(self.merger.n_vocab, dtype=bool)
+        ends = [i for token, i in self.tokenizer.ids.items() if len(token) > 1 and token.endswith(WORD_END)]
+        self.ends_word[ends + list(self.tokenizer.special.values())] = True
+
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        if not chunks:
+            return []
+        words = self.tokenizer.words(chunks)
+        text = "".join(word + " " for word in chain.from_iterable(words))
+        ids = np.array(self.merger.encode(text, allowed_special="all"), dtype="<u4")
+        word_ends = [0, *(np.flatnonzero(self.ends_word[ids]) + 1).tolist()]
+        chunk_ends = [4 * word_ends[n] for n in accumulate(map(len, words), initial=0)]
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in pairwise(chunk_ends)]
+
+
+@lru_cache(maxsize=1)
+def fast_encoder(definition: str) -> FastEncoder:
+    """One encoder per Python worker, so that later tasks find the chunks of earlier ones."""
+    return FastEncoder(definition)
 
 
 def broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
