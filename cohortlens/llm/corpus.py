@@ -59,3 +59,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The rows with the highest counts ``n``, ``at_most`` of them.
+
+    Rows are taken by whole classes of similar counts, whose sizes are all that the driver
+    sees to choose where to cut. ``counts`` is read twice.
+    """
+    level = F.floor(F.log2("n") * 8)
+    sizes = counts.where("n > 0").groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect()
+    lowest, taken = None, 0
+    for row in sorted(sizes, key=lambda r: -r.level):
+        taken += row.rows
+        if taken > at_most:
+            break
+        lowest = row.level
+    return counts.where((F.col("n") > 0) & (level >= lowest) if lowest is not None else F.lit(False))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import texts_of
+from cohortlens.llm.corpus import most_frequent, texts_of
 from cohortlens.llm.lattice import Lattice, vocabulary_pieces
 
 FREQUENT_WORDS = 100_000
@@ -191,7 +191,7 @@ def score_documents(
     )
     frequent = spark.sparkContext.broadcast({
         bytes(row.key): (row.n, row.word_score)
-        for row in table.where(~is_line() & (F.col("n") > 0)).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).collect()
+        for row in most_frequent(table.where(~is_line()), FREQUENT_WORDS).collect()
     })
 
     fields = {

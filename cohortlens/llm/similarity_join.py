@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.corpus import texts_of
+from cohortlens.llm.corpus import most_frequent, texts_of
 
 SHINGLE_WORDS = 5
 # a share of 3/4 in exact integers
@@ -97,7 +97,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> np.ndarray:
     """Sorted hashes of the shingles that many documents share, FREQUENT_LISTED at most.
 
     Tasks report shingles that repeat among their own documents. The list only steers
@@ -128,17 +128,15 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                     held, names, size = [], set(), 0
         yield repeated()
 
-    rows = (
+    counts = store(
         docs.select("text")
         .mapInArrow(count, "shingle bigint, n bigint")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= FREQUENT)
-        .orderBy(F.desc("n"), "shingle")
-        .limit(FREQUENT_LISTED)
-        .select("shingle")
-        .toPandas()
+        .where(F.col("n") >= FREQUENT),
+        "frequent-shingles",
     )
+    rows = most_frequent(counts, FREQUENT_LISTED).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -299,7 +297,7 @@ def similar_groups(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = store(describe_sets(docs), "shingle-sets")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    entries = index_prefixes(docs, frequent_shingles(docs))
+    entries = index_prefixes(docs, frequent_shingles(docs, store))
 
     def check(pairs: DataFrame) -> DataFrame:
         return store(checked_links(pairs, store(texts_of_sets(docs, pairs, classes), "similar-texts")), "similar-links")
