@@ -176,11 +176,15 @@ def index_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     )
 
 
-def candidate_pairs(entries: DataFrame) -> DataFrame:
-    """a, b: pairs of sets that may be linked.
+COMPARED_SCHEMA = "a bigint, b bigint, open boolean, sizes bigint, larger bigint, shingle bigint"
+
+
+def compare_entries(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a prefix shingle, and the entries of frequent shingles.
 
     The entries of a shingle pass through one task in order and are compared as they
-    come, so no list is ever held whole.
+    come, so no list is ever held whole. Those of frequent shingles are passed on, with
+    the set in a, no b, its size in sizes and its number of rare shingles in larger.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +204,10 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
                     current, earlier = shingle, []
                 elif earlier[-1][1] == name:
                     continue
+                if often:
+                    pairs.append((name, None, True, size, rare, shingle))
                 pairs += [
-                    (min(name, other), max(name, other), mixed and other_mixed, size + other_size, max(size, other_size))
+                    (min(name, other), max(name, other), mixed and other_mixed, size + other_size, max(size, other_size), None)
                     for other_size, other, other_mixed in earlier
                     if other != name and OF * min(size, other_size) >= SHARE * max(size, other_size)
                 ]
@@ -209,17 +215,25 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
                     earlier.append((size, name, mixed))
             if pairs:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*pairs)], ["a", "b", "open", "sizes", "larger"]
+                    [pa.array(c, pa.bool_() if i == 2 else pa.int64()) for i, c in enumerate(zip(*pairs))],
+                    ["a", "b", "open", "sizes", "larger", "shingle"],
                 )
 
+    return (
+        entries.repartition("shingle")
+        .sortWithinPartitions("shingle", "n_rare", "n_shingles", "set_id")
+        .mapInArrow(compare, COMPARED_SCHEMA)
+    )
+
+
+def candidate_pairs(compared: DataFrame) -> DataFrame:
+    """a, b: the compared pairs that may be linked."""
     # No pair has more shingles in common than its prefixes share and one remainder holds.
     # Where both prefixes reach frequent shingles, not all that they share was counted.
     least = F.ceil(F.col("sizes") * SHARE / (SHARE + OF))
     most = F.col("shared") + F.ceil(F.col("larger") * SHARE / OF) - 1
     return (
-        entries.repartition("shingle")
-        .sortWithinPartitions("shingle", "n_rare", "n_shingles", "set_id")
-        .mapInArrow(compare, "a bigint, b bigint, open boolean, sizes bigint, larger bigint")
+        compared.where("b is not null")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"), F.max("open").alias("open"),
              F.first("sizes").alias("sizes"), F.first("larger").alias("larger"))
@@ -228,7 +242,7 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
-def separated_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def separated_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
     """a, b: pairs of sets in different groups that may be linked through frequent shingles alone.
 
     ``groups`` has set_id and component; other sets are groups of their own. Sets that
@@ -236,10 +250,12 @@ def separated_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
     shingles in common, which rules out most pairs by their sizes. One side of each pair
     is outside the group that leads its list, so large groups are not paired with themselves.
     """
-    placed = (
-        entries.where("frequent").dropDuplicates(["shingle", "set_id"]).join(groups, "set_id", "left")
-        .select("shingle", "n_shingles", "set_id", (F.col("n_shingles") - F.col("n_rare")).alias("n_frequent"),
-                F.coalesce("component", "set_id").alias("component"))
+    entries = compared.where("b is null").select(
+        "shingle", F.col("a").alias("set_id"), F.col("sizes").alias("n_shingles"),
+        (F.col("sizes") - F.col("larger")).alias("n_frequent"),
+    )
+    placed = entries.distinct().join(groups, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
     )
     lists = placed.groupBy("shingle").agg(
         F.max_by("component", F.struct("n_frequent", "set_id")).alias("leading"),
@@ -297,14 +313,14 @@ def similar_groups(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = store(describe_sets(docs), "shingle-sets")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    entries = index_prefixes(docs, frequent_shingles(docs, store))
+    compared = store(compare_entries(index_prefixes(docs, frequent_shingles(docs, store))), "compared-sets")
 
     def check(pairs: DataFrame) -> DataFrame:
         return store(checked_links(pairs, store(texts_of_sets(docs, pairs, classes), "similar-texts")), "similar-links")
 
-    links = check(store(candidate_pairs(entries), "similar-pairs"))
+    links = check(store(candidate_pairs(compared), "similar-pairs"))
     members = connected_components(links, store)
-    separated = store(separated_pairs(entries, members), "similar-pairs")
+    separated = store(separated_pairs(compared, members), "similar-pairs")
     if not separated.isEmpty():
         links = links.union(check(separated))
         members = connected_components(links, store)
