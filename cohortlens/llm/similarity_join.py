@@ -13,7 +13,9 @@ prefix seldom holds what many documents share, and most index entries meet nothi
   which starts with the sets that have the fewest rare shingles. Where documents differ
   in what they add to a common part, nothing is closer to a set than these.
 
-The checked pairs are links; documents that links connect form a group.
+The checked pairs are links; documents that links connect form a group. Links between
+frequent shingles alone may be missing then, but only inside a group. So wherever not all
+sets of a group are linked yet, all its pairs are counted, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ FREQUENT = 50
 FREQUENT_LISTED = 1_000_000
 COMPARED = 32
 HELD_SHINGLES = 2_000_000
+BLOCK_SETS = 2_000
+BLOCK_SHINGLES = 1_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -300,34 +304,121 @@ def checked_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each set of ``other``."""
+    sizes = [len(s) for s in (*one, *other)]
+    shingles, column = np.unique(np.concatenate([*one, *other]), return_inverse=True)
+    row = np.repeat(np.r_[: len(one), : len(other)], sizes)
+    cut, n = sum(sizes[: len(one)]), len(shingles)
+    column_a, row_a = column[:cut], row[:cut]
+    by_column = np.argsort(column[cut:], kind="stable") + cut
+    column_b, row_b = column[by_column], row[by_column]
+    n_a, n_b = np.bincount(column_a, minlength=n), np.bincount(column_b, minlength=n)
+    common = np.zeros((len(one), len(other)), dtype=np.float32)
+
+    # shingles of many sets are counted by matrix products, the others pair by pair
+    wide = n_a * n_b * 256 >= common.size
+    places = np.cumsum(wide) - 1
+    for start in range(0, int(wide.sum()), 1024):
+        sides = []
+        for columns, rows, count in ((column_a, row_a, len(one)), (column_b, row_b, len(other))):
+            place = places[columns] - start
+            held = wide[columns] & (place >= 0) & (place < 1024)
+            side = np.zeros((count, 1024), dtype=np.float32)
+            side[rows[held], place[held]] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    first_b = np.cumsum(n_b) - n_b
+    thin = np.flatnonzero(~wide[column_a] & (n_b[column_a] > 0))
+    ends = np.cumsum(n_b[column_a[thin]])
+    for part in np.split(thin, np.searchsorted(ends, np.arange(1, (ends[-1] if len(ends) else 0) // 2_000_000 + 1) * 2_000_000)):
+        times = n_b[column_a[part]]
+        met = np.arange(times.sum()) + np.repeat(first_b[column_a[part]] - np.cumsum(times) + times, times)
+        np.add.at(common.reshape(-1), np.repeat(row_a[part], times) * len(other) + row_b[met], np.float32(1))
+    return common
+
+
+def count_links(links: DataFrame, members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """set_id, n_links: how many other sets each set of a group is similar to.
+
+    ``links`` connect the groups in ``members`` (set_id, component). Where they join all
+    pairs of a group, nothing is left to count. The sets of other groups are dealt into
+    blocks, and each pair of blocks is compared on its own and adds one number per set.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        names, own = block.column("set_id").to_numpy(), block.column("block").to_numpy()
+        sets = [shingle_set(t) for t in texts_of(block)]
+        sizes = np.array([len(s) for s in sets])
+        one, other = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+        if block.column("low")[0] != block.column("high")[0] and own.min() == own.max():
+            return pa.table({"set_id": names[:0], "n_links": names[:0]})  # the other block is empty
+        similar = linked(
+            shared_counts([sets[i] for i in one], [sets[i] for i in other]), sizes[one][:, None], sizes[other]
+        )
+        if own.min() == own.max():
+            return pa.table({"set_id": names, "n_links": similar.sum(axis=1) - 1})
+        return pa.table({
+            "set_id": names[np.r_[one, other]], "n_links": np.r_[similar.sum(axis=1), similar.sum(axis=0)]
+        })
+
+    pairs = links.join(members, links.a == members.set_id).groupBy("component").agg(F.count("*").alias("n_pairs"))
+    groups = (
+        members.join(classes, "set_id")
+        .groupBy("component")
+        .agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+        .join(pairs, "component")
+        .select(
+            "component", "n_sets", (F.col("n_pairs") * 2 == F.col("n_sets") * (F.col("n_sets") - 1)).alias("whole"),
+            F.ceil(F.greatest(F.col("n_sets") / BLOCK_SETS, F.col("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
+        )
+    )
+    placed = members.join(groups, "component")
+    counted = (
+        placed.where("not whole")
+        .withColumn("block", F.expr("pmod(set_id, blocks)"))
+        .join(texts, "set_id")
+        .withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("component", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
+                "block", "set_id", "text")
+        .groupBy("component", "low", "high")
+        .applyInArrow(compare, "set_id bigint, n_links bigint")
+        .groupBy("set_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    return placed.where("whole").select("set_id", (F.col("n_sets") - 1).alias("n_links")).union(counted)
+
+
 def similar_groups(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, n_links.
 
     ``docs`` needs doc_id and text; other columns are ignored. component_id is the
-    smallest doc_id that links reach, the document's own included. n_links counts the
-    links found to other distinct shingle sets, enough to connect each group. Missing
-    and empty texts have no shingles and are linked with nothing. Documents without an
+    smallest doc_id that links reach, the document's own included. n_links counts all
+    other distinct shingle sets that are similar to the document's. Missing and empty texts have no shingles and are linked with nothing. Documents without an
     id are grouped with equal ones only. Rows that repeat an id are treated as separate
     documents.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = store(describe_sets(docs), "shingle-sets")
-    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    classes = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+    )
     compared = store(compare_entries(index_prefixes(docs, frequent_shingles(docs, store))), "compared-sets")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        return store(checked_links(pairs, store(texts_of_sets(docs, pairs, classes), "similar-texts")), "similar-links")
+    def check(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        texts = store(texts_of_sets(docs, pairs, classes), "similar-texts")
+        return store(checked_links(pairs, texts), "similar-links"), texts
 
-    links = check(store(candidate_pairs(compared), "similar-pairs"))
+    links, texts = check(store(candidate_pairs(compared), "similar-pairs"))
     members = connected_components(links, store)
     separated = store(separated_pairs(compared, members), "similar-pairs")
     if not separated.isEmpty():
-        links = links.union(check(separated))
+        more_links, more_texts = check(separated)
+        links = links.union(more_links)
+        texts = texts.union(more_texts.join(texts, "set_id", "left_anti"))
         members = connected_components(links, store)
-    n_links = (
-        links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("n_links"))
-    )
-    named = classes.join(members, "set_id", "left").join(n_links, "set_id", "left").select(
+    n_links = count_links(links, members, classes, texts)
+    named = classes.drop("n_shingles").join(members, "set_id", "left").join(n_links, "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
