@@ -91,11 +91,8 @@ def fit_pieces(counts: DataFrame, weights: dict[bytes, float], rounds: int) -> L
             for batch in batches:
                 found = lattice.expected_uses(batch.column("key").to_pylist(), batch.column("n").to_numpy())
                 total = [a + b for a, b in zip(total, found)]
-            for length, (codes, used) in enumerate(zip(lattice.codes, total), 1):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(c).to_bytes(length) for c in codes], pa.binary()), pa.array(used)],
-                    ["piece", "uses"],
-                )
+            for pieces, used in zip(lattice.pieces, total):
+                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(used)], ["piece", "uses"])
 
         found = trained.mapInArrow(uses, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
         # bytes keep a little weight, so that every word stays possible

@@ -8,11 +8,20 @@ from dataclasses import dataclass
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-# pieces of up to eight bytes fit one unsigned 64-bit code
-LONGEST_PIECE = 8
+# pieces of up to eight bytes are their own unsigned 64-bit code, longer ones have a hash
+EXACT_BYTES = 8
+MIX = 0x9E3779B97F4A7C15
 WORD_START = b" "
 
 
+def piece_code(piece: bytes) -> int:
+    """The number that stands for a piece among those of its length."""
+    code = int.from_bytes(piece[:EXACT_BYTES])
+    for byte in piece[EXACT_BYTES:]:
+        code = ((code ^ code >> 32) * MIX + byte) % (1 << 64)
+    return code
+
+
 def vocabulary_pieces(model: bytes) -> dict[bytes, float]:
     """Pieces of a sentencepiece model with starting weights from its scores, which rank them.
 
@@ -25,41 +34,69 @@ def vocabulary_pieces(model: bytes) -> dict[bytes, float]:
             continue
         piece = vocabulary.id_to_piece(i).replace("▁", " ").encode()
         # words come in lower case, and white space only starts them
-        if len(piece) <= LONGEST_PIECE and piece == piece.lower() and WORD_START not in piece[1:]:
+        if piece == piece.lower() and WORD_START not in piece[1:]:
             pieces[piece] = 1.0 / (10.0 - vocabulary.get_score(i))
     return pieces
 
 
 @dataclass
 class Lattice:
-    """Piece weights as one sorted table of byte codes per piece length."""
+    """Piece weights as one sorted table of codes per piece length.
+
+    ``starts`` has the first eight bytes of all longer pieces: only where they occur in a
+    word are longer pieces looked up.
+    """
 
+    pieces: list[list[bytes]]
     codes: list[np.ndarray]
     log_weights: list[np.ndarray]
+    starts: np.ndarray
 
     @classmethod
     def of(cls, weights: dict[bytes, float]) -> Lattice:
         total = sum(weights.values())
-        codes, log_weights = [], []
-        for length in range(1, LONGEST_PIECE + 1):
-            own = sorted((int.from_bytes(p), w) for p, w in weights.items() if len(p) == length and w > 0)
-            # one entry that matches nothing keeps every table searchable
-            codes.append(np.array([c for c, _ in own] or [0], dtype=np.uint64))
-            log_weights.append(np.log([w / total for _, w in own] or [0.0]) if own else np.array([-np.inf]))
-        return cls(codes, log_weights)
+        by_length = defaultdict(list)
+        for piece, weight in weights.items():
+            if weight > 0:
+                by_length[len(piece)].append((piece_code(piece), piece, weight))
+        pieces, codes, log_weights = [], [], []
+        for length in range(1, max(by_length, default=0) + 1):
+            own = sorted(by_length[length])
+            pieces.append([p for _, p, _ in own])
+            codes.append(np.array([c for c, _, _ in own], dtype=np.uint64))
+            log_weights.append(np.log([w / total for _, _, w in own]))
+        starts = {int.from_bytes(p[:EXACT_BYTES]) for own in pieces[EXACT_BYTES:] for p in own}
+        return cls(pieces, codes, log_weights, np.array(sorted(starts), dtype=np.uint64))
 
     def _arcs(self, letters: np.ndarray):
-        """(start, end, piece length, table positions, log weights) of all pieces in words of one length."""
+        """(start, end, words, piece length, table positions, log weights) of all pieces in words of one length."""
+
+        def find(table: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which codes are in a table, and where."""
+            if not len(table):
+                return np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp)
+            at = np.minimum(np.searchsorted(table, code), len(table) - 1)
+            found = np.flatnonzero(table[at] == code)
+            return found, at[found]
+
         size = letters.shape[1]
         for start in range(size):
+            words = np.arange(len(letters))
             code = np.zeros(len(letters), dtype=np.uint64)
-            for length in range(1, min(LONGEST_PIECE, size - start) + 1):
-                code = (code << np.uint64(8)) | letters[:, start + length - 1]
-                table = self.codes[length - 1]
-                at = np.minimum(np.searchsorted(table, code), len(table) - 1)
-                yield start, start + length, length, at, np.where(
-                    table[at] == code, self.log_weights[length - 1][at], -np.inf
-                )
+            for length in range(1, min(len(self.codes), size - start) + 1):
+                if length == EXACT_BYTES + 1:
+                    longer, _ = find(self.starts, code)
+                    words, code = words[longer], code[longer]
+                    if not len(words):
+                        break
+                letter = letters[words, start + length - 1]
+                if length <= EXACT_BYTES:
+                    code = (code << np.uint64(8)) | letter
+                else:
+                    code = (code ^ (code >> np.uint64(32))) * np.uint64(MIX) + letter
+                found, at = find(self.codes[length - 1], code)
+                if len(found):
+                    yield start, start + length, words[found], length, at, self.log_weights[length - 1][at]
 
     @staticmethod
     def _by_length(words: list[bytes]):
@@ -76,8 +113,8 @@ class Lattice:
         for rows, letters in self._by_length(words):
             forward = np.full((letters.shape[1] + 1, len(rows)), -np.inf)
             forward[0] = 0.0
-            for start, end, _, _, weight in self._arcs(letters):
-                forward[end] = np.logaddexp(forward[end], forward[start] + weight)
+            for start, end, at, _, _, weight in self._arcs(letters):
+                forward[end, at] = np.logaddexp(forward[end, at], forward[start, at] + weight)
             result[rows] = forward[-1]
         return result
 
@@ -89,11 +126,11 @@ class Lattice:
             forward = np.full((letters.shape[1] + 1, len(rows)), -np.inf)
             backward = forward.copy()
             forward[0] = backward[-1] = 0.0
-            for start, end, _, _, weight in arcs:
-                forward[end] = np.logaddexp(forward[end], forward[start] + weight)
-            for start, end, length, at, weight in reversed(arcs):
-                through = weight + backward[end]
-                backward[start] = np.logaddexp(backward[start], through)
-                share = np.exp(forward[start] + through - forward[-1]) * counts[rows]
-                uses[length - 1] += np.bincount(at, share, len(uses[length - 1]))
+            for start, end, at, _, _, weight in arcs:
+                forward[end, at] = np.logaddexp(forward[end, at], forward[start, at] + weight)
+            for start, end, at, length, piece, weight in reversed(arcs):
+                through = weight + backward[end, at]
+                backward[start, at] = np.logaddexp(backward[start, at], through)
+                share = np.exp(forward[start, at] + through - forward[-1, at]) * counts[rows[at]]
+                uses[length - 1] += np.bincount(piece, share, len(uses[length - 1]))
         return uses

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.corpus import id_remainder, stored, tokenizer_file
 from cohortlens.llm.decontamination import find_leaks
 from cohortlens.llm.language_model import score_documents
-from cohortlens.llm.lattice import Lattice
+from cohortlens.llm.lattice import Lattice, vocabulary_pieces
 from cohortlens.llm.quality import classify
 from cohortlens.llm.url_filter import Rule, build_cascade, judge_urls
 
@@ -35,6 +36,17 @@ def test_lattice_sums_over_all_segmentations():
     assert sum(uses[1]) == pytest.approx(2 * (0.2 * 0.1 + 0.15 * 0.25) / expected)
 
 
+def test_lattice_has_pieces_of_every_length():
+    pieces = vocabulary_pieces(Path(tokenizer_file("piece_bpe_32k.model")).read_bytes())
+    assert {b" information", b" different"} <= set(pieces)
+    weights = {b" information": 0.2, b" informa": 0.1, b"tion": 0.3, b"ormation": 0.1, b" inf": 0.2, b"informatics": 0.1}
+    lattice = Lattice.of(weights)
+    expected = 0.2 + 0.1 * 0.3 + 0.2 * 0.1
+    assert lattice.log_probability([b"information", b"informatiom"]) == pytest.approx([math.log(expected), -math.inf])
+    uses = lattice.expected_uses([b"information"], np.array([2.0]))
+    assert uses[len(b" information") - 1] == pytest.approx([2 * 0.2 / expected])
+
+
 def test_scores_against_direct_counts(documents, by_id):
     rng = random.Random(4)
     rows = [(i, ". \n".join(sentence(rng) for _ in range(4))) for i in range(60)]
