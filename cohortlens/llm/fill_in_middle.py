@@ -17,9 +17,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortlens.llm.corpus import texts_of, whole_text
-from cohortlens.llm.token_ids import slices
+from cohortlens.llm.token_ids import SLICE_BYTES, slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 FRAME_BYTES = 64 << 10
@@ -169,45 +171,47 @@ def restore_text(output: bytes, form: str) -> bytes:
 def fill_in_middle(planned: DataFrame, with_output: bool = True) -> DataFrame:
     """Rearranges the documents of ``plan_cuts`` into training texts.
 
-    Returns doc_id, n_lines, form, prefix_chars and middle_chars (none for plain texts),
-    output, and the SHA-256 digests output_sha256 and restored_sha256, the latter of the
-    text that ``restore_text`` rebuilds from the output. ``with_output=False`` leaves the
-    texts in the tasks and returns the rest.
+    Returns doc_id, n_lines, form, prefix_chars and middle_chars (none for plain texts), the
+    SHA-256 digests output_sha256 and restored_sha256, the latter of the text that
+    ``restore_text`` rebuilds from the output, and the output itself. ``with_output=False``
+    leaves the texts in the tasks and returns the rest.
     """
+    id_type = planned.schema["doc_id"].dataType.simpleString()
+    columns = (
+        f"doc_id {id_type}, n_lines bigint, form string, prefix_chars bigint, middle_chars bigint, "
+        "output_sha256 string, restored_sha256 string" + ", output string" * with_output
+    )
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                # one text at a time, as a long one may fill much of the worker's memory
-                yield pa.RecordBatch.from_pylist([transform(batch.slice(row, 1).to_pylist()[0])], schema)
-
-    def transform(doc: dict) -> dict:
-        text = SeekableText(doc["frames"])
-        (*first, before_first), (*second, before_second) = text.seek(doc["first_cut"]), text.seek(doc["second_cut"])
+    def transform(doc: dict) -> tuple[dict, bytes]:
+        text, plain = SeekableText(doc["frames"]), doc["form"] == "plain"
+        (*first, before_first), (*second, before_second) = map(text.seek, (doc["first_cut"], doc["second_cut"]))
         digest, pieces = hashlib.sha256(), []
         for piece in rearranged(text, tuple(first), tuple(second), doc["form"]):
             digest.update(piece)
             pieces.append(piece)
-        output, plain = b"".join(pieces), doc["form"] == "plain"
+        output = b"".join(pieces)
         return {
-            "doc_id": doc["doc_id"], "n_lines": doc["n_lines"], "form": doc["form"],
+            "doc_id": doc["doc_id"],
+            "n_lines": doc["n_lines"],
+            "form": doc["form"],
             "prefix_chars": None if plain else before_first,
             "middle_chars": None if plain else before_second - before_first,
             "output_sha256": digest.hexdigest(),
             "restored_sha256": hashlib.sha256(restore_text(output, doc["form"])).hexdigest(),
-        } | ({"output": output.decode("utf-8", "replace")} if with_output else {})
+        }, output
 
-    id_type = planned.schema["doc_id"].dataType
-    columns = (
-        f"doc_id {id_type.simpleString()}, n_lines bigint, form string, prefix_chars bigint, middle_chars bigint, "
-        "output_sha256 string, restored_sha256 string" + ", output string" * with_output
-    )
-    from pyspark.sql.pandas.types import to_arrow_type
+    def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for at in range(batch.num_rows):
+                row, output = transform({name: batch.column(name)[at].as_py() for name in batch.schema.names})
+                if with_output:
+                    row["output"], size = output.decode("utf-8", "replace"), size + len(output)
+                rows.append(row)
+                if size >= SLICE_BYTES:  # hand long outputs on before more of them pile up
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    text_type = pa.string()
-    schema = pa.schema(
-        [("doc_id", to_arrow_type(id_type)), ("n_lines", pa.int64()), ("form", text_type), ("prefix_chars", pa.int64()),
-         ("middle_chars", pa.int64()), ("output_sha256", text_type), ("restored_sha256", text_type)]
-        + [("output", text_type)] * with_output
-    )
     return planned.select("doc_id", "n_lines", "first_cut", "second_cut", "form", "frames").mapInArrow(rearrange, columns)

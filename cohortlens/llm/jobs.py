@@ -9,6 +9,7 @@ from cohortlens.llm import (
     bpe,
     decontamination,
     exact_dedup,
+    fill_in_middle,
     language_model,
     line_templates,
     quality,
@@ -100,3 +101,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle text and of the text restored from it."""
+    frames = stored(fill_in_middle.compress_documents(read_corpus(spark, data_dir, "documents")), "text-frames")
+    cut = fill_in_middle.plan_cuts(frames, seed=7)
+    return fill_in_middle.fill_in_middle(cut, with_output=False).withColumnRenamed("n_lines", "n")
