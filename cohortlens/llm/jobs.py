@@ -12,6 +12,7 @@ from cohortlens.llm import (
     fill_in_middle,
     language_model,
     line_templates,
+    packing,
     quality,
     similarity_join,
     token_counts,
@@ -108,3 +109,15 @@ def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = stored(fill_in_middle.compress_documents(read_corpus(spark, data_dir, "documents")), "text-frames")
     cut = fill_in_middle.plan_cuts(frames, seed=7)
     return fill_in_middle.fill_in_middle(cut, with_output=False).withColumnRenamed("n_lines", "n")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    capacity = 2048
+    pieces = packing.cut_documents(
+        read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=capacity
+    )
+    packed = packing.pack_pieces(pieces, capacity, stored)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
