@@ -117,7 +117,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_documents(
         read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=capacity
     )
-    packed = packing.pack_pieces(pieces, capacity, stored)
+    packed = packing.pack_pieces(stored(pieces, "token-pieces"), capacity, stored)
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )

@@ -32,6 +32,26 @@ ID_BYTES = 4
 # ------------------------------------------------------------------ pieces
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds task and place: which task makes a piece, and how many of its length that task made before."""
+    task, met = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        places = []
+        for length in batch.column("length").to_pylist():
+            places.append(met[length])
+            met[length] += 1
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array([task] * batch.num_rows, pa.int32()), pa.array(places, pa.int64())],
+            [*batch.schema.names, "task", "place"],
+        )
+
+
+def number_pieces(pieces: DataFrame) -> DataFrame:
+    """``pieces`` of any kind, which need a length, as ``pack_pieces`` takes them once they are stored."""
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(numbered, f"{columns}, task int, place bigint")
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """The token ids of every document in pieces of at most ``capacity`` ids.
 
@@ -39,8 +59,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     so missing and empty texts are one piece of one id. Only documents longer than ``capacity``
     are cut. Repeated rows give repeated pieces.
 
-    Returns doc_id, piece (from 0), start (the document's ids before it), length and ids
-    (little-endian unsigned 32-bit integers).
+    Returns doc_id, piece (from 0), start (the document's ids before it), length, ids
+    (little-endian unsigned 32-bit integers) and the columns of ``numbered``.
     """
     definition = broadcast_definition(docs.sparkSession, tokenizer_path)
     end, step = np.uint32(end_id).astype("<u4").tobytes(), capacity * ID_BYTES
@@ -65,7 +85,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
+        lambda batches: numbered(cut(batches)),
+        f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary, task int, place bigint",
     )
 
 
@@ -153,38 +174,16 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
 # ------------------------------------------------------------------ placing
 
 
-def number_pieces(pieces: DataFrame) -> DataFrame:
-    """Adds task and place: which task read a piece, and how many of its length that task read before.
-
-    The result has to be stored before use, as another reading may deal the pieces differently.
-    """
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, met = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            places = []
-            for length in batch.column("length").to_pylist():
-                places.append(met[length])
-                met[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([task] * batch.num_rows, pa.int32()), pa.array(places, pa.int64())],
-                [*batch.schema.names, "task", "place"],
-            )
-
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return pieces.mapInArrow(number, f"{columns}, task int, place bigint")
-
-
 def pack_pieces(pieces: DataFrame, capacity: int, stored) -> DataFrame:
     """Adds sequence_id and offset to ``pieces``, which have a length of 1 to ``capacity`` each.
 
-    Sequences hold at most ``capacity`` tokens, and their pieces follow each other from 0
-    without gaps. All columns of ``pieces`` are kept (``task``, ``place`` and ``before`` are
-    reserved names); none of them but length matters, so repeated pieces are packed like others.
-    ``stored(df, name)`` writes a table to the shared folder and reads it back.
+    ``pieces`` come from ``cut_documents`` or ``number_pieces`` and must be stored, as another
+    run of these might deal them to other tasks. Sequences hold at most ``capacity`` tokens, and
+    their pieces follow each other from 0 without gaps. Other columns are kept, and repeated
+    pieces are packed like any others. ``stored(df, name)`` writes a table to the shared folder
+    and reads it back.
     """
-    numbered = stored(number_pieces(pieces), "pieces")
-    per_task = stored(numbered.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
+    per_task = stored(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
     # at most ``capacity`` rows
     counts = {r.length: r.n for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(plan_sequences(counts, capacity))
@@ -204,8 +203,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, stored) -> DataFrame:
                 [*kept, "sequence_id", "offset"],
             )
 
-    kept, columns = pieces.columns, ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return numbered.join(before, ["task", "length"]).mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint")
+    kept = [name for name in pieces.columns if name not in ("task", "place")]
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in pieces.select(*kept).dtypes)
+    return pieces.join(before, ["task", "length"]).mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def check_places(rows, capacity):
 def test_pieces_of_many_tasks_share_sequences(spark):
     lengths = np.random.default_rng(5).integers(1, 65, 4000).tolist() + [7] * 3000
     pieces = spark.createDataFrame([(n, i % 10) for i, n in enumerate(lengths)], "length bigint, offset_before int")
-    rows = packing.pack_pieces(pieces.repartition(7), 64, stored).collect()
+    rows = packing.pack_pieces(stored(packing.number_pieces(pieces.repartition(7)), "pieces"), 64, stored).collect()
     assert Counter(r.length for r in rows) == Counter(lengths)
     assert check_places(rows, 64) <= -(-sum(lengths) // 64) * 1.01
 
@@ -79,7 +79,8 @@ def test_sequences_hold_the_ids_of_all_documents(documents, texts):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     docs = documents(list(enumerate(texts))).withColumn("length", F.lit("clash"))
-    packed = packing.pack_pieces(packing.cut_documents(docs, path, end_id=0, capacity=16), 16, stored)
+    pieces = stored(packing.cut_documents(docs, path, end_id=0, capacity=16), "pieces")
+    packed = packing.pack_pieces(pieces, 16, stored)
     rows = packed.collect()
     check_places(rows, 16)
     sequence = {r.sequence_id: np.frombuffer(r.ids, dtype="<u4").tolist() for r in packing.sequences(packed).collect()}
