@@ -53,9 +53,10 @@ def leaves(docs: DataFrame, id_column: str, group: str, columns: list[str]) -> D
 
 
 def bitmap_index(rows: DataFrame) -> DataFrame:
-    """tree, word, bits and before: the ids of each tree as words of a bitmap.
+    """tree, word, bits, before and size: the ids of each tree as words of a bitmap.
 
-    Only words with an id are kept. ``before`` counts the tree's ids in earlier words.
+    Only words with an id are kept. ``before`` counts the tree's ids in earlier words, ``size``
+    all of them.
     Repeated ids count once; rows without an id are left out.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(63).cast("int"))
@@ -72,21 +73,22 @@ def bitmap_index(rows: DataFrame) -> DataFrame:
         return counts.withColumn(name, F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
     blocks = words.groupBy("tree", "region", "block").agg(F.sum("n").alias("n"))
-    regions = running(blocks.groupBy("tree", "region").agg(F.sum("n").alias("n")), [], "region", "in_regions").drop("n")
+    regions = running(blocks.groupBy("tree", "region").agg(F.sum("n").alias("n")), [], "region", "in_regions")
+    regions = regions.withColumn("size", F.sum("n").over(Window.partitionBy("tree"))).drop("n")
     directory = running(blocks, ["region"], "block", "in_blocks").drop("n").join(regions, ["tree", "region"])
     return running(words, ["block"], "word", "in_words").join(directory.drop("region"), ["tree", "block"]).select(
-        "tree", "word", "bits", (F.col("in_regions") + F.col("in_blocks") + F.col("in_words")).alias("before")
+        "tree", "word", "bits", (F.col("in_regions") + F.col("in_blocks") + F.col("in_words")).alias("before"), "size"
     )
 
 
 def with_position(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Adds position, the number of smaller ids in the row's tree; none for ids the index lacks."""
+    """Adds position, the number of smaller ids in the row's tree, and the tree's size; none for ids the index lacks."""
     bit = F.col("id").bitwiseAND(63).cast("int")
     lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), bit))
     known = F.call_function("getbit", F.col("bits"), bit) == 1
     position = F.when(known, F.col("before") + F.bit_count(F.col("bits").bitwiseAND(lower)))
     return rows.withColumn("word", F.shiftright("id", WORD)).join(index, ["tree", "word"], "left").select(
-        *rows.columns, position.alias("position")
+        *rows.columns, position.alias("position"), "size"
     )
 
 
@@ -125,16 +127,14 @@ def proof_digest(path: Column) -> Column:
 
 
 def grow(nodes: DataFrame, stored) -> tuple[DataFrame, DataFrame]:
-    """Trees of digests over the stored ``nodes`` (tree, position from 0, digest), eight to a run.
+    """Trees of digests over the stored ``nodes`` (tree, size, position from 0, digest), eight to a run.
 
     Returns the lowest runs (tree, run, slots and path, the siblings from the run to the root)
     and the roots (tree, root). A lone node is its own root and has no run. Each level holds
     an eighth of the one below it; paths are handed down from the roots level by level.
     """
-    sizes = nodes.groupBy("tree").agg((F.max("position") + 1).alias("size"))
-    level = nodes.join(sizes, "tree")
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    levels, roots = [], [level.where("size = 1")]
+    largest = nodes.agg(F.max("size")).first()[0] or 0
+    level, levels, roots = nodes, [], [nodes.where("size = 1")]
     while largest > 1 or not levels:
         runs = stored(runs_of(level.where("size > 1")), "tree-runs")
         level = runs.select(
@@ -182,12 +182,17 @@ def build_manifest(rows: DataFrame, stored) -> Manifest:
     rows = stored(rows, "leaves")
     index = stored(bitmap_index(rows), "id-bitmaps")
     placed = with_position(rows, index).where("position is not null")
-    nodes = stored(placed.select("tree", "position", F.col("leaf").alias("digest")), "leaf-nodes")
+    nodes = stored(placed.select("tree", "size", "position", F.col("leaf").alias("digest")), "leaf-nodes")
     runs, subroots = grow(nodes, stored)
     # one row per group
-    in_order = F.row_number().over(Window.orderBy("tree")) - 1
-    groups = stored(subroots.select("tree", F.col("root").alias("subroot"), in_order.cast("bigint").alias("place")), "groups")
-    tops, root = grow(groups.select(F.lit("").alias("tree"), F.col("place").alias("position"), F.col("subroot").alias("digest")), stored)
+    in_order = Window.orderBy("tree")
+    groups = stored(subroots.select(
+        "tree", F.col("root").alias("subroot"), (F.row_number().over(in_order) - 1).cast("bigint").alias("place"),
+        F.count("*").over(Window.partitionBy()).alias("size"),
+    ), "groups")
+    tops, root = grow(groups.select(
+        F.lit("").alias("tree"), "size", F.col("place").alias("position"), F.col("subroot").alias("digest")
+    ), stored)
     path = path_upward(F.col("slots"), F.col("place"), F.col("path"))
     to_root = (
         groups.join(tops, F.shiftright("place", RUN_BITS) == tops["run"], "left")
