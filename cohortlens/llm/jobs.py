@@ -101,7 +101,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
-    return line_templates.drop_recurring_lines(read_corpus(spark, data_dir, "documents"))
+    return line_templates.drop_recurring_lines(read_corpus(spark, data_dir, "documents"), stored)
 
 
 def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
