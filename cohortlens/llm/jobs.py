@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.llm import (
     bpe,
@@ -15,7 +14,6 @@ from cohortlens.llm import (
     packing,
     quality,
     similarity_join,
-    token_counts,
     token_files,
     url_filter,
 )
@@ -72,16 +70,6 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the corpus into a new token ledger as its first batch and report the totals."""
-    ledger = new_folder(spark, "token-ledger")
-    arrivals = read_corpus(spark, data_dir, "documents").withColumn("sign", F.lit(1))
-    token_counts.commit_batch(
-        arrivals, ledger, "first-load", tokenizer_file(WORD_TOKENIZER), tokenizer_version=WORD_TOKENIZER
-    )
-    return token_counts.totals(spark, ledger)
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, stored)

@@ -90,6 +90,8 @@ def test_totals_follow_signed_changes_once(spark, path, library):
     first = changes((1, "a", "en", "one two three"), (1, "a", "en", "four"), (1, None, "fr", None), (1, "b", "en", "gone"))
     commit(first, "1")
     commit(first, "1")  # a repeated batch changes nothing
+    for _ in range(5):  # whatever it holds now
+        commit(changes((1, "a", "en", "other content of many more words")), "1")
     assert totals() == {("a", "en"): (2, count("one two three four")), (None, "fr"): (1, 0), ("b", "en"): (1, count("gone"))}
     commit(changes((-1, "a", "en", "four"), (1, "a", "en", "four and more"), (-1, "b", "en", "gone")), "2")
     commit(first.limit(0), "3")
@@ -104,3 +106,21 @@ def test_a_stopped_attempt_does_not_count(spark, path):
     rows = [r.asDict() | {"attempt": "0"} for r in spark.read.parquet(f"{ledger}/deltas").collect()]
     spark.createDataFrame([tuple(r.values()) for r in rows], token_counts.DELTA_SCHEMA).write.mode("append").parquet(f"{ledger}/deltas")
     assert [r.documents for r in token_counts.totals(spark, ledger).collect()] == [1]
+
+
+def test_the_first_of_two_complete_attempts_counts(spark, path):
+    ledger = new_folder(spark, "test-ledger")
+    batch = spark.createDataFrame([(1, "a", "en", "one")], "sign int, source string, lang string, text string")
+    token_counts.commit_batch(batch, ledger, "1", path, "v1")
+    # a second attempt that began before the first was committed, and ended after it
+    rows = [r.asDict() | {"attempt": "0", "documents": 9} for r in spark.read.parquet(f"{ledger}/deltas").collect()]
+    spark.createDataFrame([tuple(r.values()) for r in rows], token_counts.DELTA_SCHEMA).write.mode("append").parquet(f"{ledger}/deltas")
+    spark.createDataFrame([("1", "0", 1)], token_counts.COMMIT_SCHEMA).write.mode("append").parquet(f"{ledger}/commits")
+    assert [r.documents for r in token_counts.totals(spark, ledger).collect()] == [1]
+
+
+def test_changes_with_clashing_columns_and_a_long_text(spark, path, library):
+    ledger, text = new_folder(spark, "test-ledger"), "many words " * 50_000
+    batch = spark.createDataFrame([(1, "a", "en", text, "x", 5)], "sign int, source string, lang string, text string, attempt string, tokens int")
+    token_counts.commit_batch(batch, ledger, "1", path, "v1")
+    assert [r.tokens for r in token_counts.totals(spark, ledger).collect()] == [len(library.encode(text, add_special_tokens=False).ids)]
