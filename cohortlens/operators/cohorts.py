@@ -11,10 +11,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import bit_positions, clean_label, date_lit, day_number, from_day_number, has_bit
+from cohortlens.operators.criteria import INDEX_COLUMNS, Criterion, Group, all_of, with_daily_events
 from cohortlens.operators.eras import collapse_eras
 
 
@@ -83,94 +84,55 @@ def target_primary_events(
 
 
 @dataclass(frozen=True)
-class WindowRule:
-    """A count criterion on events of one concept set around the index date.
-
-    The window runs from ``index + start_offset`` (observation start if None) to
-    ``index + end_offset`` (observation end if None), always clipped to the index
-    event's observation period, bounds inclusive. ``kind`` is ``at_least``,
-    ``absent`` or ``at_most`` with ``count``.
-    """
+class InclusionRule:
+    """A criterion of the target cohort with its number and name in attrition reports."""
 
     sequence: int
     name: str
-    domain: str
-    codeset_id: int
-    start_offset: int | None
-    end_offset: int | None
-    kind: str
-    count: int = 1
-    min_start: dt.date | None = None
+    criterion: Criterion
+
+    @property
+    def kind(self) -> str:
+        """at_least, absent or at_most: which way the criterion limits the count."""
+        if self.criterion.at_most is None:
+            return "at_least"
+        return "at_most" if self.criterion.at_most else "absent"
 
 
-def diabetes_rules(study_start: dt.date) -> list[WindowRule]:
+def diabetes_rules(study_start: dt.date) -> list[InclusionRule]:
     """The six inclusion rules of the type-2 diabetes target cohort.
 
     Windows are those the rules actually test (the titles of rules 0 and 4 speak
     of "after" and "before" index, but the windows are wider).
     """
-    return [
-        WindowRule(0, "Antidiabetic medication in the observation period", "drug", 3,
-                   None, None, "at_least", 1, study_start),
-        WindowRule(1, "No T2D diagnosis before index date", "condition", 4, None, -1, "absent"),
-        WindowRule(2, "No T1D diagnosis up to index date", "condition", 5, None, 0, "absent"),
-        WindowRule(3, "At most one T1D diagnosis from index date", "condition", 5, 0, None, "at_most", 1),
-        WindowRule(4, "No insulin up to 30 days after index date", "drug", 2, None, 30, "absent"),
-        WindowRule(5, "No antidiabetic medication up to 30 days before index", "drug", 3, None, -30, "absent"),
-    ]
-
-
-def _inside_window(rule: WindowRule) -> Column:
-    """Whether an event of the rule's concept set (start_date) falls in its window around the index date."""
-    low, high = F.col("op_start"), F.col("op_end")
-    if rule.start_offset is not None:
-        low = F.greatest(low, F.date_add("index_date", rule.start_offset))
-    if rule.end_offset is not None:
-        high = F.least(high, F.date_add("index_date", rule.end_offset))
-    inside = (F.col("domain") == rule.domain) & (F.col("codeset_id") == rule.codeset_id)
-    inside = inside & F.col("start_date").between(low, high)
-    if rule.min_start is not None:
-        inside = inside & (F.col("start_date") >= date_lit(rule.min_start))
-    return inside
-
-
-def _is_met(rule: WindowRule) -> Column:
-    found = F.coalesce(F.sum(F.when(_inside_window(rule), F.col("records"))), F.lit(0))
-    if rule.kind == "at_least":
-        return found >= rule.count
-    if rule.kind == "at_most":
-        return found <= rule.count
-    if rule.kind == "absent":
-        return found == 0
-    raise ValueError(f"unknown rule kind {rule.kind}")
-
-
-def inclusion_mask(index: DataFrame, events: dict[str, DataFrame], rules: list[WindowRule]) -> DataFrame:
-    """Bit mask of the rules that each index event meets, all counted in one join.
-
-    ``index`` has (person_id, event_id, index_date, op_start, op_end); ``events`` holds,
-    per domain, the concept-set events (person_id, codeset_id, start_date). Each current
-    record counts once. Records are first counted per person, set and day, so a very long
-    history joins as one row per day. Adds inclusion_rule_mask to ``index``.
+    criteria = {
+        "Antidiabetic medication in the observation period":
+            Criterion("drug", 3, at_least=1, min_start=study_start),
+        "No T2D diagnosis before index date": Criterion("condition", 4, None, -1, at_most=0),
+        "No T1D diagnosis up to index date": Criterion("condition", 5, None, 0, at_most=0),
+        "At most one T1D diagnosis from index date": Criterion("condition", 5, 0, None, at_most=1),
+        "No insulin up to 30 days after index date": Criterion("drug", 2, None, 30, at_most=0),
+        "No antidiabetic medication up to 30 days before index": Criterion("drug", 3, None, -30, at_most=0),
+    }
+    return [InclusionRule(n, name, criterion) for n, (name, criterion) in enumerate(criteria.items())]
+
+
+def inclusion_mask(index: DataFrame, events: dict[str, DataFrame], rules: list[InclusionRule]) -> DataFrame:
+    """Adds inclusion_rule_mask to ``index``: a bit per rule that the index event meets.
+
+    All rules are counted in one join, see ``with_daily_events``.
     """
-    daily = None
-    for domain, rows in events.items():
-        wanted = [r.codeset_id for r in rules if r.domain == domain]
-        days = rows.where(F.col("codeset_id").isin(wanted)).groupBy("person_id", "codeset_id", "start_date").agg(
-            F.count("*").alias("records")
-        ).withColumn("domain", F.lit(domain))
-        daily = days if daily is None else daily.unionByName(days)
-    columns = ["person_id", "event_id", "index_date", "op_start", "op_end"]
     mask = reduce(
-        lambda bits, rule: bits.bitwiseOR(F.when(_is_met(rule), 1 << rule.sequence).otherwise(0).cast("bigint")),
+        lambda bits, rule: bits.bitwiseOR(
+            F.when(rule.criterion.is_met(), 1 << rule.sequence).otherwise(0).cast("bigint")
+        ),
         rules, F.lit(0).cast("bigint"),
     )
-    return index.select(*columns).join(daily, "person_id", "left").groupBy(*columns).agg(
-        mask.alias("inclusion_rule_mask")
-    )
+    counted = with_daily_events(index, events, [rule.criterion for rule in rules])
+    return counted.groupBy(*INDEX_COLUMNS).agg(mask.alias("inclusion_rule_mask"))
 
 
-def inclusion_events(masked: DataFrame, rules: list[WindowRule]) -> DataFrame:
+def inclusion_events(masked: DataFrame, rules: list[InclusionRule]) -> DataFrame:
     """(person_id, event_id, rule_sequence) of every one of ``rules`` that an index event meets."""
     met = F.filter(bit_positions("inclusion_rule_mask"), lambda r: r.isin([rule.sequence for rule in rules]))
     return masked.select("person_id", "event_id", F.explode(met).alias("rule_sequence"))
@@ -353,41 +315,30 @@ def first_ever_event(events: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_outcome(
-    first_ever: DataFrame,
-    events: DataFrame,
-    observation_period: DataFrame,
-    study_start: dt.date,
-    study_end: dt.date,
-    cohort_definition_id: int,
-    early_days: int = 90,
+def observed_index_events(
+    events: DataFrame, observation_period: DataFrame, study_start: dt.date, study_end: dt.date
 ) -> DataFrame:
-    """First-ever events in the study years inside observation, confirmed twice.
-
-    Needs another event within days 1..early_days after it and another from day
-    early_days + 1 to the end of the observation period, both inside that period.
-    A first-ever event outside the study years disqualifies the person.
-    """
-    fe = first_ever.where(F.col("start_date").between(date_lit(study_start), date_lit(study_end)))
-    op = observation_periods(observation_period)
-    fe_op = fe.join(op, "person_id").where(
+    """Events (person_id, event_id, start_date) in the study years as index events, one per period around them."""
+    in_years = events.where(F.col("start_date").between(date_lit(study_start), date_lit(study_end)))
+    return in_years.join(observation_periods(observation_period), "person_id").where(
         F.col("start_date").between(F.col("op_start"), F.col("op_end"))
-    ).select("person_id", F.col("start_date").alias("index_date"), "op_start", "op_end").alias("i")
-    ev = events.select("person_id", "start_date").alias("e")
-    same = F.col("i.person_id") == F.col("e.person_id")
-    inside = F.col("e.start_date").between(F.col("i.op_start"), F.col("i.op_end"))
-    early = F.col("e.start_date").between(
-        F.date_add(F.col("i.index_date"), 1), F.date_add(F.col("i.index_date"), early_days)
-    )
-    late = F.col("e.start_date") >= F.date_add(F.col("i.index_date"), early_days + 1)
-    confirmed = fe_op.join(ev, same & inside & early, "left_semi").alias("i")
-    confirmed = confirmed.join(ev, same & inside & late, "left_semi")
-    people = confirmed.select("person_id", "index_date").distinct()
-    return people.select(
-        F.lit(cohort_definition_id).cast("int").alias("cohort_definition_id"),
-        F.col("person_id").alias("subject_id"),
-        F.col("index_date").alias("cohort_start_date"),
-        F.col("index_date").alias("cohort_end_date"),
+    ).select("person_id", "event_id", F.col("start_date").alias("index_date"), "op_start", "op_end")
+
+
+def confirmed_later(codeset_id: int, early_days: int = 90) -> Group:
+    """Another diagnosis within ``early_days`` after the first one, and another one after that."""
+    return all_of(
+        Criterion("condition", codeset_id, 1, early_days, at_least=1),
+        Criterion("condition", codeset_id, early_days + 1, None, at_least=1),
+    )
+
+
+def event_cohort(index: DataFrame, cohort_definition_id: int) -> DataFrame:
+    """One row per person and index date, which is start and end of the cohort."""
+    day = F.col("index_date")
+    return index.select("person_id", "index_date").distinct().select(
+        F.lit(cohort_definition_id).cast("int").alias("cohort_definition_id"), F.col("person_id").alias("subject_id"),
+        day.alias("cohort_start_date"), day.alias("cohort_end_date"),
     )
 
 

@@ -7,6 +7,7 @@ returns a DataFrame; the ``run_`` functions also take the folder of their result
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import codesets as cs
 from cohortlens.operators import cohorts as co
+from cohortlens.operators import criteria as cr
 from cohortlens.operators import validation as va
+from cohortlens.operators.ends import first_end
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
@@ -25,6 +28,8 @@ DEFAULT = StudySettings()
 # concept sets of the target cohort definition used by its index event and rules
 INDEX_CODESET = 4
 OUTCOME_CODESET = 0
+INSULIN_CODESET = 2
+ANTIDIABETIC_CODESET = 3
 
 
 class CohortInputs:
@@ -144,13 +149,17 @@ def _index(inp: CohortInputs, s: StudySettings) -> DataFrame:
 def _masked(inp: CohortInputs, s: StudySettings, kinds: set[str] | None = None) -> DataFrame:
     """Index events with the mask of the inclusion rules they meet, of some kinds or all."""
     rules = _rules(s, kinds)
+    return co.inclusion_mask(_index(inp, s), _events(inp, s.built_target_id, [r.criterion for r in rules]), rules)
+
+
+def _events(inp: CohortInputs, definition_id: int, criteria: Iterable[cr.Criterion]) -> dict[str, DataFrame]:
+    """The events of a definition's concept sets, for the domains that ``criteria`` count."""
     tables = {"condition": lambda: inp.conditions, "drug": lambda: inp.drugs}
-    of_target = F.col("cohort_definition_id") == s.built_target_id
-    events = {d: tables[d]().where(of_target) for d in sorted({r.domain for r in rules})}
-    return co.inclusion_mask(_index(inp, s), events, rules)
+    own = F.col("cohort_definition_id") == definition_id
+    return {domain: tables[domain]().where(own) for domain in sorted({c.domain for c in criteria})}
 
 
-def _rules(s: StudySettings, kinds: set[str] | None = None) -> list[co.WindowRule]:
+def _rules(s: StudySettings, kinds: set[str] | None = None) -> list[co.InclusionRule]:
     return [r for r in co.diabetes_rules(s.study_start) if kinds is None or r.kind in kinds]
 
 
@@ -194,7 +203,37 @@ def _target(masked: DataFrame, s: StudySettings) -> DataFrame:
 
 def target_cohort(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Type-2 diabetes target cohort: index events meeting all six rules, to end of observation."""
-    return _target(_masked(inputs(spark, data_dir), settings), settings)
+    return target_cohort_of(inputs(spark, data_dir), settings)
+
+
+# diabetes that is treated or diagnosed again, with two signs of type 2
+TREATED_DIABETES = cr.all_of(
+    cr.any_of(
+        cr.Criterion("condition", 4, 1, 365, at_least=1),
+        cr.all_of(cr.Criterion("drug", 3, 0, 365, at_least=1), cr.Criterion("condition", 5, at_most=0)),
+    ),
+    cr.at_least(
+        2,
+        cr.Criterion("condition", 5, at_most=0),
+        cr.Criterion("drug", 2, at_most=0),
+        cr.Criterion("condition", 4, 1, None, at_least=2),
+    ),
+)
+
+
+def criteria_tree_cohort(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, tree: cr.Group = TREATED_DIABETES
+) -> DataFrame:
+    """Target index events that satisfy a tree of criteria, followed to the end of observation.
+
+    The criteria count events of the target definition's concept sets.
+    """
+    inp = inputs(spark, data_dir)
+    events = _events(inp, settings.built_target_id, cr.criteria_in(tree))
+    return cr.satisfying(_index(inp, settings), events, tree).select(
+        F.col("person_id").alias("subject_id"), F.col("index_date").alias("cohort_start_date"),
+        F.col("op_end").alias("cohort_end_date"),
+    )
 
 
 # ------------------------------------------------------------------ outcomes
@@ -212,10 +251,11 @@ def _first_ever(inp: CohortInputs, s: StudySettings) -> DataFrame:
 
 
 def _confirmed(inp: CohortInputs, s: StudySettings) -> DataFrame:
-    return co.confirmed_outcome(
-        _first_ever(inp, s), cs.events_of(inp.conditions, s.confirmed_outcome_id, OUTCOME_CODESET),
-        inp.cdm.table("observation_period"), s.study_start, s.study_end, s.confirmed_outcome_id,
-    )
+    definition, confirmed = s.confirmed_outcome_id, co.confirmed_later(OUTCOME_CODESET)
+    periods = inp.cdm.table("observation_period")
+    index = co.observed_index_events(_first_ever(inp, s), periods, s.study_start, s.study_end)
+    events = _events(inp, definition, cr.criteria_in(confirmed))
+    return co.event_cohort(cr.satisfying(index, events, confirmed), definition)
 
 
 def outcome_cohort(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -399,6 +439,50 @@ def recurrent_outcome_episodes(spark: SparkSession, data_dir: str, settings: Stu
     return co.recurrent_episodes(observed, length_days, gap_days)
 
 
+# ------------------------------------------------------------------ treatment
+
+
+def on_treatment_cohort(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, gap_days: int = 180, limit_days: int = 730
+) -> DataFrame:
+    """The built target from its first antidiabetic medicine until treatment ends, and what ended it."""
+    inp = inputs(spark, data_dir)
+    return treated(inp, target_cohort_of(inp, settings), settings, gap_days, limit_days)
+
+
+def target_cohort_of(inp: CohortInputs, s: StudySettings) -> DataFrame:
+    return _target(_masked(inp, s), s)
+
+
+def treated(inp: CohortInputs, target: DataFrame, s: StudySettings, gap_days: int = 180, limit_days: int = 730) -> DataFrame:
+    """Follow ``target`` subjects through continuous antidiabetic treatment.
+
+    Treatment begins with the first medicine other than insulin inside the target episode. It
+    ends when insulin begins, when no record continues it for ``gap_days``, after
+    ``limit_days`` or with the episode, whichever comes first. Subjects without such a
+    medicine have no row.
+    """
+    insulins = cs.events_of(inp.codesets, s.built_target_id, INSULIN_CODESET).select("concept_id")
+    records = cs.events_of(inp.drugs, s.built_target_id, ANTIDIABETIC_CODESET).join(insulins, "concept_id", "left_anti")
+    records = records.where("end_date >= start_date").select(F.col("person_id").alias("subject_id"), "start_date", "end_date")
+    episodes = target.select("subject_id", F.col("cohort_start_date").alias("t"), F.col("cohort_end_date").alias("o"))
+    begun = (
+        records.select("subject_id", "start_date").distinct()
+        .join(episodes, "subject_id").where("start_date between t and o")
+        .groupBy("subject_id", "o").agg(F.min("start_date").alias("cohort_start_date"))
+    )
+    insulin = cs.events_of(inp.drugs, s.built_target_id, INSULIN_CODESET)
+    # the first era to end on or after a record's start is the one that holds it
+    eras = collapse_eras(records, ["subject_id"], "start_date", "end_date", gap_days)
+    ended = first_end(begun, {
+        "insulin": insulin.select(F.col("person_id").alias("subject_id"), F.col("start_date").alias("end_date")),
+        "stopped": eras.select("subject_id", F.col("era_end_date").alias("end_date")),
+        "limit": F.date_add("cohort_start_date", limit_days),
+        "observation": F.col("o"),
+    })
+    return ended.drop("o")
+
+
 # ------------------------------------------------------------------ comparing cohorts
 
 

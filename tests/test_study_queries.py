@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohorts as co
+from cohortlens.operators.criteria import Criterion
 from cohortlens.operators import incidence as ir
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.plans import cohorts, incidence, pathways
@@ -32,10 +33,10 @@ def test_eras_bridge_gaps_and_count_uncovered_days(spark):
 
 
 RULES = [
-    co.WindowRule(0, "one in the period", "drug", 3, None, None, "at_least", 1, d(-100)),
-    co.WindowRule(1, "none before", "condition", 4, None, -1, "absent"),
-    co.WindowRule(2, "at most one from index", "condition", 5, 0, None, "at_most", 1),
-    co.WindowRule(3, "none until day 30", "drug", 2, None, 30, "absent"),
+    co.InclusionRule(0, "one in the period", Criterion("drug", 3, at_least=1, min_start=d(-100))),
+    co.InclusionRule(1, "none before", Criterion("condition", 4, None, -1, at_most=0)),
+    co.InclusionRule(2, "at most one from index", Criterion("condition", 5, 0, None, at_most=1)),
+    co.InclusionRule(3, "none until day 30", Criterion("drug", 2, None, 30, at_most=0)),
 ]
 
 
@@ -54,7 +55,7 @@ def test_rules_at_the_edges_of_their_windows(spark, domain, codeset, days, mask)
         [(1, 10, d(0), d(-200), d(300))],
         "person_id BIGINT, event_id BIGINT, index_date DATE, op_start DATE, op_end DATE",
     )
-    rules = [co.WindowRule(**{**RULES[0].__dict__, "min_start": None}), *RULES[1:]]
+    rules = [co.InclusionRule(0, "one in the period", Criterion("drug", 3, at_least=1)), *RULES[1:]]
     schema = "person_id BIGINT, codeset_id INT, start_date DATE"
     events = {k: spark.createDataFrame([(1, codeset, d(n)) for n in days] if k == domain else [], schema)
               for k in ("condition", "drug")}
