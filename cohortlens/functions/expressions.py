@@ -25,11 +25,14 @@ def date_lit(value: dt.date) -> Column:
 
 # ---------------------------------------------------------------- bit masks
 
+HIGHEST_BIT = 62
 
 def bit_value(index: Column | str) -> Column:
-    """2^index as BIGINT."""
+    """2^index as BIGINT; fails for an index past HIGHEST_BIT, which would wrap around."""
     idx = F.col(index) if isinstance(index, str) else index
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), idx.cast("int"))
+    value = F.call_function("shiftleft", F.lit(1).cast("bigint"), idx.cast("int"))
+    too_high = F.concat(F.lit(f"a bit mask holds positions 0 to {HIGHEST_BIT}, not "), idx.cast("string"))
+    return F.when(idx > HIGHEST_BIT, F.raise_error(too_high)).otherwise(value)
 
 
 def has_bit(mask: Column | str, index: Column | int) -> Column:
@@ -38,7 +41,7 @@ def has_bit(mask: Column | str, index: Column | int) -> Column:
     return F.call_function("getbit", m.cast("bigint"), i.cast("int")) == 1
 
 
-def bit_positions(mask: Column | str, highest: int = 62) -> Column:
+def bit_positions(mask: Column | str, highest: int = HIGHEST_BIT) -> Column:
     """Array of the set bit positions of a BIGINT mask, ascending."""
     m = F.col(mask) if isinstance(mask, str) else mask
     return F.filter(F.sequence(F.lit(0), F.lit(highest)), lambda i: has_bit(m, i))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.incidence import ALL_STRATUM
 
+# size of a stored quantile sketch: ranks are off by about 0.2 % of the total
+SKETCH_SIZE = 1600
+
 TAR_PERCENTILES = [("p5_value", 5), ("p10_value", 10), ("p25_value", 25), ("median_value", 50),
                    ("p75_value", 75), ("p90_value", 90), ("p95_value", 95)]
 COVARIATE_PERCENTILES = [("p10_value", 10), ("p25_value", 25), ("median_value", 50),
@@ -133,3 +136,35 @@ def time_distribution_approx(strata_rows: DataFrame, accuracy: int = 10_000, dou
         *[F.col("_p")[i].cast("int").alias(name) for i, (name, _) in enumerate(TAR_PERCENTILES)],
         F.col("max_value").cast("int"),
     )
+
+
+# ------------------------------------------------------------------ summaries that combine
+
+
+def mergeable_summary(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One summary per ``keys`` from which those of larger groups follow without the rows.
+
+    Returns keys, total, value_sum, min_value, max_value and a quantile sketch of ``value``.
+    """
+    number = F.col(value).cast("bigint")
+    return values.groupBy(*keys).agg(
+        F.count(value).alias("total"), F.sum(number).alias("value_sum"), F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"), F.kll_sketch_agg_bigint(number, SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def combined_summary(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Distribution per ``keys`` over the values of all its summaries.
+
+    total, avg_value, min_value and max_value are exact. A percentile is one of the values,
+    whose rank is off by less than 1 % of the total.
+    """
+    merged = summaries.groupBy(*keys).agg(
+        F.sum("total").alias("total"), (F.sum("value_sum") / F.sum("total")).alias("avg_value"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"),
+    )
+    percentiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(n / 100)).cast("int").alias(name) for name, n in COVARIATE_PERCENTILES
+    ]
+    return merged.select(*keys, "total", "avg_value", "min_value", *percentiles, "max_value")

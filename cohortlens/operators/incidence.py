@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import bit_positions, bit_value, clean_label, text_or_na
+from cohortlens.functions import bit_value, clean_label, text_or_na
 from cohortlens.operators.cohorts import observation_periods
+from cohortlens.settings import RiskWindow
 
 ALL_STRATUM = 24
 AGE_STRATA = [(1, "Below 50"), (2, "50-75"), (3, "Above 75")]
@@ -44,58 +45,66 @@ def target_outcome_pairs(cohort_definition: DataFrame, source: str) -> DataFrame
     return targets.crossJoin(outcomes)
 
 
-def at_risk_population(cohort: DataFrame, observation_period: DataFrame, pairs: DataFrame) -> DataFrame:
+def at_risk_population(
+    cohort: DataFrame, observation_period: DataFrame, pairs: DataFrame, window: RiskWindow = RiskWindow()
+) -> DataFrame:
     """Target episodes observed at follow-up start and free of the outcome before it.
 
-    Follow-up starts the day before the cohort start (adjusted_start), so an
-    outcome on the index day counts. The observation period must contain both
-    adjusted_start and the cohort start, and the episode must end after
-    adjusted_start. A subject whose first outcome is on or before adjusted_start
-    is left out for that outcome. One row per distinct (pair, episode, period);
-    first_outcome (null when none) is kept for the follow-up step.
+    Follow-up starts on adjusted_start, by default the day before the cohort start, so that
+    an outcome on the index day counts. The observation period must contain both
+    adjusted_start and the cohort start, and the risk window must close after
+    adjusted_start. One row per distinct (pair, episode, period), see ``free_of_outcome``.
     """
     target_ids = pairs.select(F.col("target_id").alias("cohort_definition_id")).distinct()
-    outcome_ids = pairs.select(F.col("outcome_id").alias("cohort_definition_id")).distinct()
 
     targets = cohort.join(target_ids, "cohort_definition_id").select(
         F.col("cohort_definition_id").alias("target_id"),
         "subject_id",
         "cohort_start_date",
         "cohort_end_date",
-        F.date_sub("cohort_start_date", 1).alias("adjusted_start"),
+        F.date_add("cohort_start_date", window.open_offset).alias("adjusted_start"),
     )
     op = observation_periods(observation_period).withColumnRenamed("person_id", "subject_id")
     observed = (
         targets.join(op, "subject_id")
         .where(
-            (F.col("op_start") <= F.col("adjusted_start"))
-            & (F.col("cohort_start_date") <= F.col("op_end"))
-            & (F.col("cohort_end_date") > F.col("adjusted_start"))
+            (F.col("op_start") <= F.least("adjusted_start", "cohort_start_date"))
+            & (F.greatest("adjusted_start", "cohort_start_date") <= F.col("op_end"))
+            & (F.date_add("cohort_end_date", window.close_offset) > F.col("adjusted_start"))
         )
         .distinct()
     )
+    return free_of_outcome(observed, cohort, pairs).select(
+        F.col("target_id").cast("int"), F.col("outcome_id").cast("int"), "subject_id",
+        "cohort_start_date", "cohort_end_date", "adjusted_start", "op_start", "op_end", "first_outcome",
+    )
+
+
+def free_of_outcome(episodes: DataFrame, cohort: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Episodes (target_id, subject_id, adjusted_start, ...) per outcome that has not come by adjusted_start.
+
+    Adds outcome_id and first_outcome, the subject's first one in ``cohort`` (null when none),
+    which the follow-up step needs.
+    """
+    outcome_ids = pairs.select(F.col("outcome_id").alias("cohort_definition_id")).distinct()
     first_outcome = (
         cohort.join(outcome_ids, "cohort_definition_id")
         .groupBy(F.col("cohort_definition_id").alias("outcome_id"), "subject_id")
         .agg(F.min("cohort_start_date").alias("first_outcome"))
     )
-    pop = observed.join(pairs, "target_id").join(first_outcome, ["outcome_id", "subject_id"], "left")
-    pop = pop.where(F.col("first_outcome").isNull() | (F.col("first_outcome") > F.col("adjusted_start")))
-    return pop.select(
-        F.col("target_id").cast("int"), F.col("outcome_id").cast("int"), "subject_id",
-        "cohort_start_date", "cohort_end_date", "adjusted_start", "op_start", "op_end", "first_outcome",
-    )
+    pop = episodes.join(pairs, "target_id").join(first_outcome, ["outcome_id", "subject_id"], "left")
+    return pop.where(F.col("first_outcome").isNull() | (F.col("first_outcome") > F.col("adjusted_start")))
 
 
-def time_at_risk(population: DataFrame) -> DataFrame:
-    """Follow each at-risk episode to the outcome, the episode end or the observation end.
+def time_at_risk(population: DataFrame, window: RiskWindow = RiskWindow()) -> DataFrame:
+    """Follow each at-risk episode to the outcome, the end of its risk window or the observation end.
 
-    Per (pair, subject, cohort_start_date): e = earliest of op_end and cohort end
+    Per (pair, subject, cohort_start_date): e = earliest of op_end and window end
     over its rows; the first outcome ends follow-up as a case when it is on or
-    before e. time_at_risk = days from cohort_start_date - 1 to the end.
+    before e. time_at_risk = days from the opening of the window to the end.
     """
     g = population.groupBy("target_id", "outcome_id", "subject_id", "cohort_start_date").agg(
-        F.min(F.least("op_end", "cohort_end_date")).alias("_e"),
+        F.min(F.least("op_end", F.date_add("cohort_end_date", window.close_offset))).alias("_e"),
         F.min("first_outcome").alias("_f"),
     )
     is_case = F.col("_f").isNotNull() & (F.col("_f") <= F.col("_e"))
@@ -103,7 +112,7 @@ def time_at_risk(population: DataFrame) -> DataFrame:
     return g.select(
         "target_id", "outcome_id", "subject_id", "cohort_start_date",
         end.alias("follow_up_end"),
-        F.datediff(end, F.date_sub("cohort_start_date", 1)).cast("int").alias("time_at_risk"),
+        F.datediff(end, F.date_add("cohort_start_date", window.open_offset)).cast("int").alias("time_at_risk"),
         F.when(is_case, 1).otherwise(0).cast("int").alias("is_case"),
     )
 
@@ -258,11 +267,8 @@ def assign_strata(strat: DataFrame) -> DataFrame:
 
 
 def strata_mask_totals(strat: DataFrame) -> DataFrame:
-    """Counts per (pair, strata mask, is_case) with the exact day total, for rollups."""
-    mask = F.aggregate(
-        "strata", F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseOR(bit_value(x["strata_sequence"]))
-    )
-    return strat.groupBy("target_id", "outcome_id", mask.alias("strata_mask"), "is_case").agg(
+    """Counts per (pair, exact set of strata, is_case) with the exact day total, for rollups."""
+    return strat.groupBy("target_id", "outcome_id", F.col("strata.strata_sequence").alias("strata"), "is_case").agg(
         F.count(F.lit(1)).alias("person_count"),
         F.sum("time_at_risk").alias("tar_days"),
         F.sum("is_case").alias("cases"),
@@ -270,9 +276,10 @@ def strata_mask_totals(strat: DataFrame) -> DataFrame:
 
 
 def incidence_by_mask(mask_totals: DataFrame) -> DataFrame:
-    """Rows, rounded person-years and cases per exact set of strata and case flag."""
+    """Rows, rounded person-years and cases per exact set of strata, as a bit mask, and case flag."""
+    mask = F.aggregate("strata", F.lit(0).cast("bigint"), lambda bits, s: bits.bitwiseOR(bit_value(s)))
     return mask_totals.select(
-        "target_id", "outcome_id", "strata_mask", F.col("is_case").cast("int"),
+        "target_id", "outcome_id", mask.alias("strata_mask"), F.col("is_case").cast("int"),
         F.col("person_count").cast("bigint"),
         rounded_years(F.col("tar_days")).alias("time_at_risk"),
         F.col("cases").cast("bigint"),
@@ -284,7 +291,7 @@ def incidence_by_stratum(mask_totals: DataFrame, pairs: DataFrame, dictionary: D
     """Persons, whole person-years and cases for every pair and stratum, empty cells as 0."""
     per_stratum = (
         mask_totals.select(
-            "target_id", "outcome_id", F.explode(bit_positions("strata_mask")).alias("strata_sequence"),
+            "target_id", "outcome_id", F.explode("strata").alias("strata_sequence"),
             "person_count", "tar_days", "cases",
         )
         .groupBy("target_id", "outcome_id", "strata_sequence")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import distributions as di
 from cohortlens.operators import incidence as ir
 from cohortlens.plans import cohorts as cohort_jobs
-from cohortlens.settings import StudySettings
+from cohortlens.settings import RiskWindow, StudySettings
 from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import ResultTable, materialize, results_dir, schema_of, write_report
 
@@ -38,11 +38,13 @@ class IncidenceAnalysis:
 
     @cached_property
     def population(self) -> DataFrame:
-        return ir.at_risk_population(self.cohort, self.cdm.table("observation_period"), self.pairs)
+        return ir.at_risk_population(
+            self.cohort, self.cdm.table("observation_period"), self.pairs, self.settings.risk_window
+        )
 
     @cached_property
     def time_at_risk(self) -> DataFrame:
-        return materialize(ir.time_at_risk(self.population))
+        return materialize(ir.time_at_risk(self.population, self.settings.risk_window))
 
     @cached_property
     def with_strata(self) -> DataFrame:
@@ -100,7 +102,7 @@ def at_risk_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_at_risk(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Follow-up end, days at risk and case flag per pair and target episode, stored per analysis."""
     population = _given(spark, data_dir, settings).population
-    return _store(ir.time_at_risk(population), "ir_time_at_risk", results_dir(spark, "incidence"), settings)
+    return _store(ir.time_at_risk(population, settings.risk_window), "ir_time_at_risk", results_dir(spark, "incidence"), settings)
 
 
 def _store(rows: DataFrame, name: str, out_dir: str, settings: StudySettings) -> DataFrame:
@@ -215,6 +217,36 @@ def outcome_free_survival(spark: SparkSession, data_dir: str, settings: StudySet
     return ir.outcome_free_survival(_given(spark, data_dir, settings).strata)
 
 
+def time_to_outcome_trend(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, span_years: int = 5
+) -> DataFrame:
+    """Distribution of days to the outcome over moving spans of index years.
+
+    A run stores one summary per pair and index year in place of the earlier ones, and
+    combines the stored summaries to spans.
+    """
+    return run_time_to_outcome_trend(_given(spark, data_dir, settings), results_dir(spark, "incidence"), span_years)
+
+
+def run_time_to_outcome_trend(r: IncidenceAnalysis, out_dir: str, span_years: int) -> DataFrame:
+    first, last = r.settings.first_year, r.settings.last_year
+    year = F.year("cohort_start_date").alias("index_year")
+    cases = r.time_at_risk.where("is_case = 1").select("target_id", "outcome_id", year, "time_at_risk")
+    yearly = di.mergeable_summary(
+        cases.where(F.col("index_year").between(first, last)), ["target_id", "outcome_id", "index_year"], "time_at_risk"
+    )
+    table = ResultTable(r.cohort.sparkSession, f"{out_dir}/ir_time_to_outcome_by_year", schema_of(yearly), ["index_year"])
+    stored = table.replace(yearly, [(y,) for y in range(first, last + 1)])
+    # every span that a year belongs to
+    begins = F.sequence(
+        F.greatest(F.col("index_year") - (span_years - 1), F.lit(first)), F.least("index_year", F.lit(last - span_years + 1))
+    )
+    in_span = stored.where(F.col("index_year").between(first, last)).withColumn("first_year", F.explode(begins))
+    spans = di.combined_summary(in_span, ["target_id", "outcome_id", "first_year"])
+    last_year = (F.col("first_year") + span_years - 1).alias("last_year")
+    return spans.select("target_id", "outcome_id", "first_year", last_year, *spans.columns[3:])
+
+
 def incidence_split(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Incidence report split into overall, age-band and year parts, one CSV report per part."""
     return _write_split(_given(spark, data_dir, settings).report, results_dir(spark, "incidence"))
@@ -233,6 +265,33 @@ def incidence_on_built_cohorts(spark: SparkSession, data_dir: str, settings: Stu
     return IncidenceAnalysis(built, Cdm(spark, data_dir), "built", settings).report
 
 
+def on_treatment_incidence(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, window: RiskWindow = RiskWindow(0, 30)
+) -> DataFrame:
+    """Incidence of each built outcome while the built target is on antidiabetic treatment, by stratum."""
+    inp = cohort_jobs.inputs(spark, data_dir)
+    built = materialize(cohort_jobs.built_cohorts(inp, settings))
+    target = built.where(F.col("cohort_definition_id") == settings.built_target_id)
+    observed = target.select("subject_id", F.col("cohort_end_date").alias("op_end"))
+    closes = F.least(F.date_add("cohort_end_date", window.close_offset), "op_end")
+    episodes = (
+        cohort_jobs.treated(inp, target, settings)
+        .join(observed, "subject_id")
+        .withColumn("target_id", F.lit(settings.built_target_id))
+        .withColumn("adjusted_start", F.date_add("cohort_start_date", window.open_offset))
+        .where(closes > F.col("adjusted_start"))
+    )
+    pairs = ir.target_outcome_pairs(inp.cdm.table("cohort_definition"), "built")
+    followed = ir.time_at_risk(ir.free_of_outcome(episodes, built, pairs), window)
+    first, last = settings.first_year, settings.last_year
+    totals = ir.strata_mask_totals(ir.with_strata(followed, inp.cdm.table("person"), first, last))
+    rates = ir.incidence_rates(ir.incidence_by_stratum(totals, pairs, ir.strata_dictionary(spark, first, last)))
+    return rates.select(
+        "outcome_id", "strata_sequence", "strata_name", "person_count", "time_at_risk", "cases", "rate_per_1k",
+        "ir_interval_left", "ir_interval_right",
+    )
+
+
 def run_incidence_analysis(r: IncidenceAnalysis, out_dir: str) -> DataFrame:
     """Store the tables of an incidence analysis, write its reports and return the overall one."""
     tables = {

@@ -25,6 +25,17 @@ class PathwaySettings:
     generation_id: int = 1
 
 
+@dataclass(frozen=True)
+class RiskWindow:
+    """When follow-up of an episode opens, in days from its start, and closes, in days from its end.
+
+    By default it opens the day before the start, so that an outcome on that day counts.
+    """
+
+    open_offset: int = -1
+    close_offset: int = 0
+
+
 @dataclass(frozen=True)
 class StudySettings:
     """Calendar and cohort parameters of the diabetes-complication study."""
@@ -41,6 +52,7 @@ class StudySettings:
     confirmed_outcome_id: int = 3
     first_event_outcome_ids: tuple[int, ...] = (2, 4, 5, 6, 7, 8)
     pathways: PathwaySettings = field(default_factory=PathwaySettings)
+    risk_window: RiskWindow = field(default_factory=RiskWindow)
     analysis_id: int = 1
 
     @property
