@@ -5,8 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import covariates as cv
+from cohortlens.operators import regimens as rg
+from cohortlens.operators import time_windows as tw
+from cohortlens.operators.cohorts import observation_periods
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
@@ -101,6 +105,59 @@ def characterize_built_target(spark: SparkSession, data_dir: str, settings: Stud
     return characterize(Cdm(spark, data_dir), target, settings.built_target_id).binary_report
 
 
+# ------------------------------------------------------------------ around the index date
+
+
+def _people(cdm: Cdm, s: StudySettings) -> DataFrame:
+    """person_id and index_date, their first cohort start, of the given target's subjects."""
+    target = cdm.table("cohort").where(F.col("cohort_definition_id") == s.given_target_id)
+    return target.groupBy(F.col("subject_id").alias("person_id")).agg(F.min("cohort_start_date").alias("index_date"))
+
+
+def medication_regimens(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT, min_subjects: int = 5
+) -> DataFrame:
+    """Which medicines the given target's subjects take at the same time, in how many subjects and on how many days."""
+    cdm = Cdm(spark, data_dir)
+    target = cdm.table("cohort").where(F.col("cohort_definition_id") == settings.given_target_id)
+    followed = target.select(F.col("subject_id").alias("person_id"), "cohort_start_date", "cohort_end_date")
+    medicines = cohort_jobs.medicine_eras(cdm, people=followed.select("person_id"))
+    return rg.regimens(medicines, followed, min_subjects)
+
+
+def concept_group_prevalence(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
+    windows: tuple[tuple[int, int], ...] = ((-365, -1), (-30, -1)), min_subjects: int = 5,
+) -> DataFrame:
+    """Share of the given target's subjects with each group of conditions or medicines before index."""
+    cdm = Cdm(spark, data_dir)
+    people = materialize(_people(cdm, settings))
+    eras = cohort_jobs.condition_eras(cdm, people=people).unionByName(cohort_jobs.medicine_eras(cdm, people=people))
+    return tw.group_prevalence(eras, people, cdm.table("concept_ancestor"), cdm.table("concept"), windows, min_subjects)
+
+
+CARE_WINDOWS = ((-730, -366), (-365, -1), (-30, -1), (0, 30), (0, 365), (366, 730))
+
+
+def care_use_over_time(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
+    windows: tuple[tuple[int, int], ...] = CARE_WINDOWS, min_subjects: int = 100,
+) -> DataFrame:
+    """Visits, diagnoses and medicines of the given target's subjects per time window around index."""
+    cdm = Cdm(spark, data_dir)
+
+    def items(records: DataFrame, day: str, measure: str, concept: str) -> DataFrame:
+        used = [("visits", "visit_occurrence_id"), (measure, concept)]
+        entries = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(column).alias("item")) for name, column in used))
+        return records.select("person_id", F.col(day).alias("start_date"), F.inline(entries))
+
+    events = items(cdm.current_conditions(), "condition_start_date", "diagnoses", "condition_concept_id").unionByName(
+        items(cdm.current_drugs(), "drug_exposure_start_date", "medicines", "drug_concept_id")
+    )
+    people = _people(cdm, settings)
+    return tw.use_per_window(events, people, observation_periods(cdm.table("observation_period")), windows, min_subjects)
+
+
 def run_cohort_characterization(c: Characterization, out_dir: str) -> DataFrame:
     """Write the binary and continuous reports and the baseline table as CSV; returns the table."""
     table = materialize(c.table_one)

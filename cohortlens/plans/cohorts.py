@@ -398,33 +398,52 @@ def drug_era(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAU
 
 
 def clinical_eras(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
-    """Continuous condition and drug eras of all persons, stored in place of the previous ones.
+    """Continuous condition and drug eras of all persons, stored in place of the previous ones."""
+    cdm = Cdm(spark, data_dir)
+    eras = condition_eras(cdm, gap_days).unionByName(medicine_eras(cdm, gap_days))
+    table = ResultTable(spark, f"{results_dir(spark, 'clinical-eras')}/eras", schema_of(eras), ["domain_id"])
+    return table.replace(eras, [("Condition",), ("Drug",)])
+
+
+def condition_eras(cdm: Cdm, gap_days: int = 30, people: DataFrame | None = None) -> DataFrame:
+    """Condition eras of all persons, or of ``people`` (person_id), see ``_eras``."""
+    records = cdm.current("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]).select(
+        F.lit("Condition").alias("domain_id"), "person_id", F.col("condition_concept_id").alias("concept_id"),
+        F.col("condition_start_date").alias("start_date"), F.col("condition_end_date").alias("end_date"),
+    )
+    return _eras(records, gap_days, people)
+
+
+def medicine_eras(cdm: Cdm, gap_days: int = 30, people: DataFrame | None = None) -> DataFrame:
+    """Drug eras of all persons, or of ``people`` (person_id), see ``_eras``.
 
-    Exposures count under their ingredients, where the vocabulary names any. Gaps of up to
-    ``gap_days`` are bridged; gap_days in the result are the days of an era without a record.
+    Exposures count under their ingredients, where the vocabulary names any.
     """
-    cdm = Cdm(spark, data_dir)
     ingredients = (
         cdm.table("concept_ancestor")
         .join(cdm.table("concept").where("concept_class_id = 'Ingredient'"), F.col("ancestor_concept_id") == F.col("concept_id"))
         .select(F.col("descendant_concept_id").alias("drug_concept_id"), "ancestor_concept_id")
     )
-    conditions = cdm.current("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]).select(
-        F.lit("Condition").alias("domain_id"), "person_id", F.col("condition_concept_id").alias("concept_id"),
-        F.col("condition_start_date").alias("start_date"), F.col("condition_end_date").alias("end_date"),
-    )
-    drugs = cdm.current("drug_exposure", EVENT_COLUMNS["drug_exposure"]).join(ingredients, "drug_concept_id", "left").select(
+    records = cdm.current("drug_exposure", EVENT_COLUMNS["drug_exposure"]).join(ingredients, "drug_concept_id", "left").select(
         F.lit("Drug").alias("domain_id"), "person_id", F.coalesce("ancestor_concept_id", "drug_concept_id").alias("concept_id"),
         F.col("drug_exposure_start_date").alias("start_date"), F.col("drug_exposure_end_date").alias("end_date"),
     )
-    records = conditions.unionByName(drugs).withColumn("end_date", F.coalesce("end_date", F.date_add("start_date", 1)))
+    return _eras(records, gap_days, people)
+
+
+def _eras(records: DataFrame, gap_days: int, people: DataFrame | None) -> DataFrame:
+    """Eras per person and concept that bridge gaps of up to ``gap_days``.
+
+    gap_days in the result are the days of an era without a record.
+    """
+    if people is not None:
+        records = records.join(people, "person_id", "left_semi")
+    records = records.withColumn("end_date", F.coalesce("end_date", F.date_add("start_date", 1)))
     keys = ["domain_id", "person_id", "concept_id"]
-    eras = collapse_eras(records.where("end_date >= start_date"), keys, "start_date", "end_date", gap_days).select(
+    return collapse_eras(records.where("end_date >= start_date"), keys, "start_date", "end_date", gap_days).select(
         *keys, "era_start_date", "era_end_date", F.col("interval_count").alias("record_count"),
         (F.datediff("era_end_date", "era_start_date") + 1 - F.col("covered_days")).cast("int").alias("gap_days"),
     )
-    table = ResultTable(spark, f"{results_dir(spark, 'clinical-eras')}/eras", schema_of(eras), ["domain_id"])
-    return table.replace(eras, [("Condition",), ("Drug",)])
 
 
 def recurrent_outcome_episodes(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
