@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import bit_positions, plain_decimal
@@ -13,55 +13,68 @@ from cohortlens.operators.scans import Scan, blocked_scan
 STRATIFIED_MIN_COUNT = 5
 
 
-def blank_unsupported_steps(paths: DataFrame, min_cell_count: int, keep: list[str]) -> DataFrame:
-    """Cut each path back to its longest prefix supported by ``min_cell_count`` subjects.
+def prefix_tree(paths: DataFrame, min_cell_count: int, strata: tuple[str, ...] = ()) -> DataFrame:
+    """All paths as one tree of shared beginnings, without those that too few subjects share.
 
-    Support of the prefix of steps 1..k (all non-null) is the sum of count_value
-    over all rows sharing that prefix, whatever their ``keep`` columns (strata).
-    Steps from the first unsupported one on become null; rows with no step left
-    are dropped. Rows are not re-aggregated here.
+    A node is a beginning (``path``, an array of steps) of the paths of at least
+    ``min_cell_count`` subjects, counted over all ``strata``. Returns, per node and stratum,
+    subject_count and end_count: the subjects whose path ends in the node, because it stops
+    there or goes on in a way too rare for a node. end_count thus gives each path cut back
+    to its longest supported beginning.
     """
-    steps = F.array(*STEP_COLS)
-    base = paths.select(*keep, steps.alias("_steps"), "count_value")
-    exploded = base.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(N_STEPS))).alias("_k")
-    ).where(F.forall(F.slice("_steps", 1, F.col("_k")), lambda x: x.isNotNull()))
-    exploded = exploded.withColumn("_prefix", F.slice("_steps", 1, F.col("_k")))
-    support = exploded.groupBy("_prefix").agg(F.sum("count_value").alias("_support"))
-    depth = (
-        exploded.join(support, "_prefix")
-        .groupBy(*keep, "_steps", "count_value")
-        .agg(F.max(F.when(F.col("_support") >= min_cell_count, F.col("_k"))).alias("_depth"))
-        .where(F.col("_depth").isNotNull())
+    steps = F.array_compact(F.array(*STEP_COLS))
+    begins = F.transform(F.sequence(F.lit(1), F.size("steps")), lambda n: F.slice("steps", 1, n))
+    nodes = (
+        paths.select(*strata, "count_value", steps.alias("steps"))
+        .where(F.size("steps") > 0)
+        .select(*strata, "count_value", F.explode(begins).alias("path"))
+        .groupBy(*strata, "path")
+        .agg(F.sum("count_value").alias("n"))
     )
-    return depth.select(
-        *keep,
-        *[F.when(F.col("_depth") >= i, F.col("_steps")[i - 1]).alias(f"step_{i}") for i in range(1, N_STEPS + 1)],
-        "count_value",
+    if strata:
+        total = nodes.groupBy("path").agg(F.sum("n").alias("total")).where(F.col("total") >= min_cell_count)
+        nodes = nodes.join(total, "path", "left_semi")
+    else:
+        nodes = nodes.where(F.col("n") >= min_cell_count)
+    # each node also tells its parent how many subjects go on to it
+    none, parent = F.lit(0).cast("bigint"), F.slice("path", 1, F.size("path") - 1)
+    told = F.array(
+        F.struct(F.col("path"), F.col("n"), none.alias("onward")), F.struct(parent.alias("path"), none.alias("n"), F.col("n").alias("onward"))
+    )
+    return (
+        nodes.select(*strata, F.inline(told))
+        .where(F.size("path") > 0)
+        .groupBy(*strata, "path")
+        .agg(F.sum("n").alias("subject_count"), (F.sum("n") - F.sum("onward")).alias("end_count"))
     )
 
 
-def prefix_prune(paths: DataFrame, min_cell_count: int, target_id: int) -> DataFrame:
-    """Pruned overall paths, equal paths merged by summing their counts."""
-    blanked = blank_unsupported_steps(paths, min_cell_count, [])
-    merged = blanked.groupBy(*STEP_COLS).agg(F.sum("count_value").alias("count_value"))
-    return merged.select(
-        F.lit(target_id).cast("int").alias("target_cohort_id"), *STEP_COLS,
-        F.col("count_value").cast("bigint"),
+def _steps(path: str) -> list[Column]:
+    return [F.get(path, F.lit(i)).alias(step) for i, step in enumerate(STEP_COLS)]
+
+
+def prefix_prune(tree: DataFrame, target_id: int) -> DataFrame:
+    """Paths cut back to beginnings that enough subjects share, from the tree of all paths."""
+    return tree.where(F.col("end_count") > 0).select(
+        F.lit(target_id).cast("int").alias("target_cohort_id"), *_steps("path"), F.col("end_count").alias("count_value")
     )
 
 
-def prefix_prune_stratified(paths: DataFrame, min_cell_count: int, by: list[str]) -> DataFrame:
-    """Pruned stratified paths summed by ``by`` (year and/or age_group), rows >= 5 kept.
+def prefix_prune_stratified(tree: DataFrame, by: list[str]) -> DataFrame:
+    """Cut back paths by ``by`` (year and/or age_group), from the tree with both; rows >= 5 kept."""
+    merged = tree.groupBy(*by, "path").agg(F.sum("end_count").alias("count_value"))
+    return merged.where(F.col("count_value") >= STRATIFIED_MIN_COUNT).select(*by, *_steps("path"), "count_value")
 
-    Support is taken over all strata; after blanking, rows are summed by ``by``
-    and the remaining steps.
-    """
-    blanked = blank_unsupported_steps(paths, min_cell_count, ["year", "age_group"])
-    merged = blanked.groupBy(*by, *STEP_COLS).agg(F.sum("count_value").alias("count_value"))
-    return merged.where(F.col("count_value") >= STRATIFIED_MIN_COUNT).select(
-        *by, *STEP_COLS, F.col("count_value").cast("bigint")
+
+def tree_with_shares(tree: DataFrame, stats: DataFrame) -> DataFrame:
+    """Nodes with their depth and their share of the node above, or of all subjects with a path."""
+    above = tree.select(F.col("path").alias("parent"), F.col("subject_count").alias("of"))
+    parent = F.slice("path", 1, F.size("path") - 1)
+    nodes = tree.withColumn("parent", parent).join(above, "parent", "left").crossJoin(
+        F.broadcast(stats.select("pathways_count"))  # one row
     )
+    share = F.col("subject_count") / F.coalesce("of", "pathways_count")
+    return nodes.select("path", F.size("path").alias("depth"), "subject_count", "end_count", share.alias("parent_share"))
 
 
 def _with_members(df: DataFrame, members: DataFrame) -> DataFrame:

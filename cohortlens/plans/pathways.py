@@ -75,12 +75,21 @@ class PathwayAnalysis:
     def paths_stratified(self) -> DataFrame:
         return pw.pathway_paths_stratified(self.events, self.cdm.table("person"), self.target_id)
 
+    @cached_property
+    def tree(self) -> DataFrame:
+        """Written once, as the reports and the chart data read it."""
+        return materialize(pr.prefix_tree(self.paths, self.params.min_cell_count))
+
+    @cached_property
+    def tree_by_strata(self) -> DataFrame:
+        return materialize(pr.prefix_tree(self.paths_stratified, self.params.min_cell_count, ("year", "age_group")))
+
     @cached_property
     def pruned(self) -> DataFrame:
-        return pr.prefix_prune(self.paths, self.params.min_cell_count, self.target_id)
+        return pr.prefix_prune(self.tree, self.target_id)
 
     def pruned_by(self, *strata: str) -> DataFrame:
-        return pr.prefix_prune_stratified(self.paths_stratified, self.params.min_cell_count, list(strata))
+        return pr.prefix_prune_stratified(self.tree_by_strata, list(strata))
 
     @cached_property
     def report(self) -> DataFrame:
@@ -235,6 +244,25 @@ def prefix_prune_age(spark: SparkSession, data_dir: str, settings: StudySettings
     return _given(spark, data_dir, settings).pruned_by("age_group")
 
 
+def pathway_tree(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """All pathways of the given target as a tree of shared beginnings, stored in place of its earlier one."""
+    r = _given(spark, data_dir, settings)
+    return _store_tree(r, results_dir(spark, "pathways"))
+
+
+def _store_tree(r: PathwayAnalysis, out_dir: str) -> DataFrame:
+    return _store_own(r, pr.tree_with_shares(r.tree, r.stats), f"{out_dir}/pathway_tree")
+
+
+def _store_own(r: PathwayAnalysis, rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in place of earlier ones of the same generation and target; returns these rows."""
+    key = (r.params.generation_id, r.target_id)
+    columns = [F.lit(value).alias(name) for value, name in zip(key, PATHWAY_KEYS)]
+    own = rows.select(*columns, *(c for c in rows.columns if c not in PATHWAY_KEYS))
+    stored = ResultTable(rows.sparkSession, path, schema_of(own), PATHWAY_KEYS).replace(own, [key])
+    return stored.where((F.col(PATHWAY_KEYS[0]) == key[0]) & (F.col(PATHWAY_KEYS[1]) == key[1])).select(*rows.columns)
+
+
 def pathway_report(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Readable pruned pathways of the given target cohort with their share of the cohort."""
     return _given(spark, data_dir, settings).report
@@ -282,11 +310,9 @@ def run_generate_pathways(r: PathwayAnalysis, out_dir: str) -> DataFrame:
     Reports go to CSV: overall, by year, by age, by both, and the top 20.
     """
     store_events(r.events, out_dir, r.settings, [r.target_id])
-    generation = r.params.generation_id
-    stats = r.stats.select(F.lit(generation).alias(PATHWAY_KEYS[0]), "*")
-    ResultTable(stats.sparkSession, f"{out_dir}/pathway_analysis_stats", schema_of(stats), PATHWAY_KEYS).replace(
-        stats, [(generation, r.target_id)]
-    )
+    _store_own(r, r.stats, f"{out_dir}/pathway_analysis_stats")
+    _store_tree(r, out_dir)
+    _store_own(r, r.tree_by_strata, f"{out_dir}/pathway_tree_by_strata")
     write_report(r.report, f"{out_dir}/pathways_overall")
     write_report(r.pruned_by("year"), f"{out_dir}/pathways_by_year")
     write_report(r.pruned_by("age_group"), f"{out_dir}/pathways_by_age")

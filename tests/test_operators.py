@@ -19,7 +19,7 @@ from cohortlens.operators import pathways as pw
 from cohortlens.operators.distributions import TAR_PERCENTILES, time_distribution
 from cohortlens.operators.eras import collapse_eras
 from cohortlens.operators.incidence import time_at_risk
-from cohortlens.operators.pathway_reports import prefix_prune
+from cohortlens.operators.pathway_reports import prefix_prune, prefix_prune_stratified, prefix_tree, tree_with_shares
 from cohortlens.operators.scans import Scan, blocked_scan, ordered_row_number
 from cohortlens.sources import latest_version
 
@@ -231,13 +231,39 @@ def test_prefix_prune_cuts_to_supported_prefix_and_merges(spark):
     )
     got = sorted(
         (tuple(v for v in (r[s] for s in steps) if v is not None), r.count_value)
-        for r in prefix_prune(paths, 5, 1).collect()
+        for r in prefix_prune(prefix_tree(paths, 5), 1).collect()
     )
     # prefix (1) has 7, (1,2) 4 and (1,4) 3 are cut: both become (1) with 7;
     # (2) has 8, (2,1) and (2,1,1) have 6; the bare (2) path keeps its 2
     assert got == [((1,), 7), ((2,), 2), ((2, 1, 1), 6)]
 
 
+def test_trees_of_paths_match_plain_python(spark):
+    rng = random.Random(18)
+    steps = ["step_%d" % i for i in range(1, 11)]
+    rows = [(rng.choice([2001, 2002]), rng.choice("ab"), tuple(rng.choices([1, 2, 4], [5, 2, 1], k=rng.randrange(1, 11))), rng.randrange(1, 4))
+            for _ in range(300)]
+    schema = "year INT, age_group STRING, " + ", ".join(f"{s} BIGINT" for s in steps) + ", count_value BIGINT"
+    paths = spark.createDataFrame([(y, a, *p, *([None] * (10 - len(p))), n) for y, a, p, n in rows], schema)
+    support = defaultdict(int)
+    for _, _, path, n in rows:
+        for k in range(1, len(path) + 1):
+            support[path[:k]] += n
+    nodes = {path: n for path, n in support.items() if n >= 9}
+    ends, by_year = defaultdict(int), defaultdict(int)
+    for year, _, path, n in rows:
+        kept = max((path[:k] for k in range(1, len(path) + 1) if path[:k] in nodes), key=len, default=None)
+        if kept:
+            ends[kept] += n
+            by_year[year, kept] += n
+    stats = spark.createDataFrame([(1000,)], "pathways_count BIGINT")
+    got = {tuple(r.path): r for r in tree_with_shares(prefix_tree(paths, 9), stats).collect()}
+    assert {path: (r.depth, r.subject_count, r.end_count) for path, r in got.items()} == {p: (len(p), n, ends[p]) for p, n in nodes.items()}
+    assert all(r.parent_share == r.subject_count / nodes.get(path[:-1], 1000) for path, r in got.items())
+    pruned = prefix_prune_stratified(prefix_tree(paths, 9, ("year", "age_group")), ["year"]).collect()
+    assert {(r.year, tuple(r[s] for s in steps if r[s])): r.count_value for r in pruned} == {k: n for k, n in by_year.items() if n >= 5}
+
+
 # ------------------------------------------------------------------ follow-up and distributions
 
 
