@@ -1,10 +1,10 @@
 """Current tables and first-event outcome cohorts kept up to date from streams of records.
 
-Records arrive in any order, late and corrected ones included. Each micro-batch is
-reduced to the latest version per record and stored as one delta under its batch id; the
-current table is the latest version over all deltas. A batch that runs again after a
-stop replaces its own delta, whatever the first attempt left behind, so nothing is lost
-or doubled. Deltas of finished batches are merged from time to time.
+Records arrive in any order, late and corrected ones included. Each micro-batch is reduced
+to the latest version per record and appended to a Parquet folder; the current table is the
+latest version over all of it. Nothing stored is ever changed or merged by the stream. A
+batch that runs again after a stop, wherever it stopped, appends what it may have appended
+before. Equal versions of a record count as one, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -18,35 +18,19 @@ from pyspark.sql import functions as F
 from cohortlens.operators import codesets as cs
 from cohortlens.operators import cohorts as co
 from cohortlens.settings import StudySettings
-from cohortlens.sources.sinks import ResultTable, file_system, materialize, results_dir
-from cohortlens.sources.tables import SCHEMAS, VERSIONED, Cdm, column_names, latest_version, table_path
+from cohortlens.sources.sinks import exists, file_system, job_scratch, materialize, results_dir
+from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED, Cdm, column_names, latest_version, table_path
 
-DELTAS_BEFORE_MERGE = 32
 
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch to a plain Parquet folder; a batch that runs again adds them twice."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-class DeltaTable:
-    """Versions of a table's records by the micro-batch that brought them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, id_col: str, loaded_col: str):
-        self.stored = ResultTable(spark, path, f"batch_id bigint, {schema}", ["batch_id"])
-        self.columns, self.id_col, self.loaded_col = column_names(schema), id_col, loaded_col
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch as the delta of its id, in place of an earlier attempt."""
-        if batch_id and batch_id % DELTAS_BEFORE_MERGE == 0:
-            # all earlier batches are finished, so none of them can run again
-            merged = self.current().select(F.lit(batch_id - 1).cast("bigint").alias("batch_id"), *self.columns)
-            self.stored.replace(merged, [(i,) for i in range(batch_id)])
-        latest = latest_version(batch.select(*self.columns), self.id_col, self.loaded_col)
-        self.stored.replace(
-            latest.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self.columns), [(batch_id,)]
-        )
-
-    def versions(self) -> DataFrame:
-        return self.stored.read().select(*self.columns)
-
-    def current(self) -> DataFrame:
-        return latest_version(self.versions(), self.id_col, self.loaded_col).select(*self.columns)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -71,9 +55,14 @@ def maintain_current(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Apply all newly arrived records of ``table`` and return its current version."""
-    deltas = DeltaTable(spark, f"{out_dir}/deltas", SCHEMAS[table], *VERSIONED[table])
-    _run(_stream(spark, data_dir, table, files_per_batch), deltas.apply, out_dir)
-    return deltas.current()
+    id_col, loaded_col = VERSIONED[table]
+    records, columns = f"{out_dir}/records", column_names(SCHEMAS[table])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _append(latest_version(batch, id_col, loaded_col), records, batch_id)
+
+    _run(_stream(spark, data_dir, table, files_per_batch), update, out_dir)
+    return latest_version(_stored(spark, records, SCHEMAS[table]), id_col, loaded_col).select(*columns)
 
 
 PERSON_OUTCOMES = (
@@ -101,31 +90,34 @@ def maintain_outcome_cohorts(
         cs.expand_codesets(cdm.table("concept_set_item"), cdm.table("concept"), cdm.table("concept_ancestor"))
     )
     id_col, loaded_col = VERSIONED["condition_occurrence"]
-    deltas = DeltaTable(spark, f"{out_dir}/deltas", SCHEMAS["condition_occurrence"], id_col, loaded_col)
-    by_person = ResultTable(spark, f"{out_dir}/outcomes", PERSON_OUTCOMES, ["batch_id"])
+    columns = [id_col, *EVENT_COLUMNS["condition_occurrence"], loaded_col]
+    records, by_person = f"{out_dir}/records", f"{out_dir}/outcomes"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        deltas.apply(batch, batch_id)
-        versions = deltas.versions()
-        touched = materialize(
-            versions.join(batch.select(id_col).distinct(), id_col, "left_semi").select("person_id").distinct()
-        )
-        # the latest version is chosen before the filter: it may belong to another person now
-        records = deltas.current().join(touched, "person_id", "left_semi")
-        outcomes = co.first_event_outcomes(
-            cs.condition_events(records, codesets), cdm.table("observation_period"), outcome_ids, study_start, study_end
-        )
-        listed = outcomes.groupBy(F.col("subject_id").alias("person_id")).agg(
-            F.collect_list(F.struct("cohort_definition_id", "cohort_start_date")).alias("outcomes")
-        )
-        rows = touched.join(listed, "person_id", "left")
-        by_person.replace(rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), [(batch_id,)])
+        with job_scratch(spark):
+            _append(latest_version(batch.select(*columns), id_col, loaded_col), records, batch_id)
+            versions = _stored(spark, records, SCHEMAS["condition_occurrence"]).select(*columns)
+            touched = materialize(
+                versions.join(batch.select(id_col).distinct(), id_col, "left_semi").select("person_id").distinct()
+            )
+            # a record of a touched person may belong to somebody else by now, so its latest version
+            # is chosen from all of them, but only for such records
+            ids = versions.join(touched, "person_id", "left_semi").select(id_col).distinct()
+            current = latest_version(versions.join(ids, id_col, "left_semi"), id_col, loaded_col)
+            outcomes = co.first_event_outcomes(
+                cs.condition_events(current.join(touched, "person_id", "left_semi"), codesets),
+                cdm.table("observation_period"), outcome_ids, study_start, study_end,
+            )
+            listed = outcomes.groupBy(F.col("subject_id").alias("person_id")).agg(
+                F.collect_list(F.struct("cohort_definition_id", "cohort_start_date")).alias("outcomes")
+            )
+            _append(touched.join(listed, "person_id", "left"), by_person, batch_id)
 
     _run(_stream(spark, data_dir, "condition_occurrence", files_per_batch), update, out_dir)
-    latest = by_person.read().groupBy("person_id").agg(
-        F.max(F.struct("batch_id", "outcomes")).alias("last")
+    latest = _stored(spark, by_person, PERSON_OUTCOMES).groupBy("person_id").agg(
+        F.max_by("outcomes", "batch_id").alias("outcomes")
     )
-    return latest.select(F.col("person_id").alias("subject_id"), F.inline("last.outcomes")).select(
+    return latest.select(F.col("person_id").alias("subject_id"), F.inline("outcomes")).select(
         "cohort_definition_id", "subject_id", "cohort_start_date", F.col("cohort_start_date").alias("cohort_end_date")
     )
 

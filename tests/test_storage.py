@@ -12,6 +12,7 @@ from cohortlens.plans import cohorts, pathways
 from cohortlens.sources import latest_version
 from cohortlens.sources.sinks import ResultTable, job_scratch, materialize, work_dir
 from cohortlens.sources.tables import SCHEMAS
+from cohortlens.streaming import current
 from cohortlens.streaming.current import maintain_current, maintain_outcome_cohorts
 
 
@@ -96,16 +97,43 @@ def test_stream_equals_batch_over_restarts(spark, arriving, tmp_path):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+OUTCOMES = ([2, 4, 5, 6, 7, 8], dt.date(2001, 1, 1), dt.date(2019, 12, 31))
+
+
+def forget_last_batch(out):
+    """As after a stop: the last batch was stored, but the stream had not noted it."""
+    commits = sorted((p for p in (out / "checkpoint/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for file in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+        file.unlink(missing_ok=True)
+
+
 def test_a_batch_that_stopped_before_its_commit_runs_again(spark, arriving, tmp_path):
     data_dir, arrive, _ = arriving
     out = tmp_path / "stream"
     arrive(9)
-    args = ([2, 4, 5, 6, 7, 8], dt.date(2001, 1, 1), dt.date(2019, 12, 31))
-    maintain_outcome_cohorts(spark, data_dir, str(out), *args, files_per_batch=2)
-    # as after a stop: the last batch was stored, but the stream had not noted it
-    commits = sorted((p for p in (out / "checkpoint/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
-    for file in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
-        file.unlink(missing_ok=True)
-    got = maintain_outcome_cohorts(spark, data_dir, str(out), *args, files_per_batch=2)
+    maintain_outcome_cohorts(spark, data_dir, str(out), *OUTCOMES, files_per_batch=2)
+    forget_last_batch(out)
+    got = maintain_outcome_cohorts(spark, data_dir, str(out), *OUTCOMES, files_per_batch=2)
     want = cohorts.outcome_cohort(spark, data_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_a_batch_that_stopped_between_its_two_writes_runs_again(spark, arriving, tmp_path, monkeypatch):
+    data_dir, arrive, _ = arriving
+    out = str(tmp_path / "stream")
+    arrive(9)
+    append, stops = current._append, {1, 2, 4}
+
+    def stopping(rows, path, batch_id):
+        if path.endswith("outcomes") and batch_id in stops:
+            stops.remove(batch_id)
+            raise RuntimeError("made-up stop after the records of the batch were stored")
+        append(rows, path, batch_id)
+
+    monkeypatch.setattr(current, "_append", stopping)
+    for _ in range(3):
+        with pytest.raises(Exception, match="made-up stop"):
+            maintain_outcome_cohorts(spark, data_dir, out, *OUTCOMES, files_per_batch=1)
+    got = maintain_outcome_cohorts(spark, data_dir, out, *OUTCOMES, files_per_batch=1)
+    want = cohorts.outcome_cohort(spark, data_dir)
+    assert not stops and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
