@@ -367,11 +367,6 @@ def run_create_cohorts(spark: SparkSession, data_dir: str, out_dir: str, setting
     return built
 
 
-def stored_cohorts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cohort table that ``run_create_cohorts`` stored in ``out_dir``."""
-    return ResultTable(spark, f"{out_dir}/cohort", SCHEMAS["cohort"], ["cohort_definition_id"]).read()
-
-
 # ------------------------------------------------------------------ eras
 
 

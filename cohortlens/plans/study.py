@@ -25,6 +25,16 @@ class Stages:
     chart_data: bool = True
 
 
+@dataclass
+class Study:
+    """The cohort table of a run, its analyses, and per stage the number of rows of its main result."""
+
+    cohort: DataFrame
+    pathways: pathways.PathwayAnalysis
+    incidence: incidence.IncidenceAnalysis
+    done: list[tuple[str, int]]
+
+
 def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings = StudySettings(),
             stages: Stages = Stages(), on_built_cohorts: bool = False) -> DataFrame:
     """Run the enabled stages with explicit settings, storing everything under ``out_dir``.
@@ -33,33 +43,40 @@ def execute(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySet
     result. The analyses read the given cohort table or, ``on_built_cohorts``, the one
     that this run builds. A later run replaces the stored results of an earlier one.
     """
-    done = []
     with job_scratch(spark):
-        cdm = Cdm(spark, data_dir)
-        cohort, source, target_id = cdm.table("cohort"), "given", settings.given_target_id
-        if stages.create_cohorts or on_built_cohorts:
-            built = cohorts.run_create_cohorts(spark, data_dir, f"{out_dir}/cohorts", settings)
-            done.append(("create_cohorts", built.count()))
-            if on_built_cohorts:
-                cohort, source, target_id = built, "built", settings.built_target_id
-        # one chain feeds the pathway reports and the chart data
-        chain = pathways.PathwayAnalysis(cohort, cdm, target_id, source, settings)
-        if stages.generate_pathways:
-            report = pathways.run_generate_pathways(chain, f"{out_dir}/pathways")
-            done.append(("generate_pathways", report.count()))
-        if stages.incidence_rates:
-            rates = incidence.IncidenceAnalysis(cohort, cdm, source, settings)
-            report = incidence.run_incidence_analysis(rates, f"{out_dir}/incidence")
-            done.append(("incidence_analysis", report.count()))
-        if stages.characterization:
-            baseline = characterization.characterize(cdm, cohort, target_id)
-            table = characterization.run_cohort_characterization(baseline, f"{out_dir}/characterization")
-            done.append(("cohort_characterization", table.count()))
-        if stages.chart_data:
-            done.append(("sunburst_data", charts.run_sunburst_data(chain, f"{out_dir}/charts").count()))
+        done = _run_stages(spark, data_dir, out_dir, settings, stages, on_built_cohorts).done
     return spark.createDataFrame(done, "stage STRING, result_rows BIGINT")
 
 
+def _run_stages(spark: SparkSession, data_dir: str, out_dir: str, settings: StudySettings, stages: Stages,
+                on_built_cohorts: bool) -> Study:
+    """``execute`` inside the caller's scratch, which holds what the returned analyses have computed."""
+    done = []
+    cdm = Cdm(spark, data_dir)
+    cohort, source, target_id = cdm.table("cohort"), "given", settings.given_target_id
+    if stages.create_cohorts or on_built_cohorts:
+        built = cohorts.run_create_cohorts(spark, data_dir, f"{out_dir}/cohorts", settings)
+        done.append(("create_cohorts", built.count()))
+        if on_built_cohorts:
+            cohort, source, target_id = built, "built", settings.built_target_id
+    # one chain feeds the pathway reports and the chart data
+    chain = pathways.PathwayAnalysis(cohort, cdm, target_id, source, settings)
+    rates = incidence.IncidenceAnalysis(cohort, cdm, source, settings)
+    if stages.generate_pathways:
+        report = pathways.run_generate_pathways(chain, f"{out_dir}/pathways")
+        done.append(("generate_pathways", report.count()))
+    if stages.incidence_rates:
+        report = incidence.run_incidence_analysis(rates, f"{out_dir}/incidence")
+        done.append(("incidence_analysis", report.count()))
+    if stages.characterization:
+        baseline = characterization.characterize(cdm, cohort, target_id)
+        table = characterization.run_cohort_characterization(baseline, f"{out_dir}/characterization")
+        done.append(("cohort_characterization", table.count()))
+    if stages.chart_data:
+        done.append(("sunburst_data", charts.run_sunburst_data(chain, f"{out_dir}/charts").count()))
+    return Study(cohort, chain, rates, done)
+
+
 def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on the given cohorts; one row per stage."""
     return execute(spark, data_dir, results_dir(spark, "study"))
@@ -72,12 +89,9 @@ def study_on_built_cohorts(spark: SparkSession, data_dir: str, settings: StudySe
     for how many it is part of the first step of their pathway.
     """
     out_dir = results_dir(spark, "study-on-built-cohorts")
-    execute(spark, data_dir, out_dir, settings, on_built_cohorts=True)
     with job_scratch(spark):
-        cdm = Cdm(spark, data_dir)
-        built = cohorts.stored_cohorts(spark, f"{out_dir}/cohorts")
-        rates = incidence.IncidenceAnalysis(built, cdm, "built", settings)
-        chain = pathways.PathwayAnalysis(built, cdm, settings.built_target_id, "built", settings)
+        study = _run_stages(spark, data_dir, out_dir, settings, Stages(), on_built_cohorts=True)
+        built, rates, chain = study.cohort, study.incidence, study.pathways
         of_all = F.col("strata_name") == "All"
         first_steps = (
             chain.events.where("ordinal = 1")

@@ -16,6 +16,7 @@ from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
@@ -93,7 +94,7 @@ class ResultTable:
 
     def _log(self) -> DataFrame:
         """version and keys of every replacement so far."""
-        types = {f.name: f.dataType.simpleString() for f in self.spark.createDataFrame([], self.schema).schema}
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
         columns = ", ".join(["version bigint", "folder string", *(f"{k} {types[k]}" for k in self.keys)])
         if not exists(self.spark, f"{self.path}/log"):
             return self.spark.createDataFrame([], columns)
@@ -105,8 +106,12 @@ class ResultTable:
         version = (log.agg(F.max("version")).first()[0] or 0) + 1
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self.path}/rows/folder={folder}")
-        entries = self.spark.createDataFrame([(version, folder, *key) for key in rebuilt], log.schema)
-        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        # plain literals, which need no Python worker
+        entries = F.array(*(
+            F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(log.schema, (version, folder, *key))))
+            for key in rebuilt
+        ))
+        self.spark.range(1, numPartitions=1).select(F.inline(entries)).write.mode("append").parquet(f"{self.path}/log")
         return self.read()
 
     def read(self) -> DataFrame:
@@ -117,15 +122,14 @@ class ResultTable:
             .agg(F.max_by("folder", F.struct("version", "folder")).alias("folder"))
             .collect()
         )
-        empty = self.spark.createDataFrame([], self.schema)
         if not held:
-            return empty
+            return self.spark.createDataFrame([], self.schema)
         # one entry per key: the keys of a table are definitions, targets or analyses
         current = reduce(or_, (
             reduce(and_, (F.col(k) == row[k] for k in self.keys), F.col("folder") == row.folder) for row in held
         ))
         stored = self.spark.read.schema(f"{self.schema}, folder string").parquet(f"{self.path}/rows")
-        return stored.where(current).select(*empty.columns)
+        return stored.where(current).drop("folder")
 
 
 def schema_of(df: DataFrame) -> str:

@@ -8,7 +8,7 @@ decodes what a job uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
@@ -88,17 +88,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def latest_version(df: DataFrame, id_col: str, loaded_col: str = "etl_loaded_at") -> DataFrame:
     """Keep, per record id, the row with the latest load time.
 
-    Rows equal in (id, load time) are copies, so any of them may be kept. The
-    choice is an aggregate (``max_by``) rather than a ranking window, so Spark
-    combines versions map-side before the shuffle and a record id with many
-    copies never pins one task.
+    Rows equal in (id, load time) are copies, so any of them may be kept. Nearly all ids
+    occur once, so rows go straight to the shuffle by id and are sorted once, behind it. The
+    window keeps only the first row of an id, however many copies it has.
     """
-    others = [c for c in df.columns if c != id_col]
-    return (
-        df.groupBy(id_col)
-        .agg(F.max_by(F.struct(*others), F.col(loaded_col)).alias("_row"))
-        .select(id_col, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    versions = Window.partitionBy(id_col).orderBy(F.col(loaded_col).desc())
+    return df.repartition(id_col).withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
 
 
 def current_of(subset: DataFrame, versions: DataFrame, id_col: str, loaded_col: str = "etl_loaded_at") -> DataFrame:
