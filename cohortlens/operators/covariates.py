@@ -275,3 +275,18 @@ def table_one(binary_rep: DataFrame, continuous_rep: DataFrame) -> DataFrame:
         F.col("count_value").cast("bigint"), F.col("mean").alias("value"), "sd",
     )
     return b.unionByName(c)
+
+
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two baseline tables side by side: every covariate that either shows, and the change of its value."""
+    keys = ["covariate_id", "covariate_name", "kind"]
+
+    def of(table: DataFrame, build: str) -> DataFrame:
+        return table.select(*keys, F.col("count_value").alias(f"{build}_count"), F.col("value").alias(f"{build}_value"))
+
+    # a name may be missing, so it does not serve as a key
+    both = of(old, "old").join(of(new, "new").withColumnsRenamed({k: f"_{k}" for k in keys}), F.col("covariate_id") == F.col("_covariate_id"), "full")
+    return both.select(
+        *(F.coalesce(k, f"_{k}").alias(k) for k in keys), "old_count", "new_count", "old_value", "new_value",
+        (F.col("new_value") - F.col("old_value")).alias("change"),
+    )

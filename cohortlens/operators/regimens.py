@@ -6,25 +6,10 @@ different medicines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.eras import collapse_eras
-
-
-def split_by_year(spans: DataFrame, start: str, stop: str) -> DataFrame:
-    """Cut half-open day spans at each turn of the year; adds year.
-
-    A person's timeline then falls into short ones, which bounds what is compared within it.
-    """
-    years = F.sequence(F.year(start), F.year(F.date_sub(stop, 1)))
-
-    def new_year(year: Column) -> Column:
-        return F.make_date(year, F.lit(1), F.lit(1))
-
-    return spans.withColumn("year", F.explode(years)).withColumns({
-        start: F.greatest(start, new_year(F.col("year"))), stop: F.least(stop, new_year(F.col("year") + 1)),
-    })
+from cohortlens.operators.eras import collapse_eras, split_by_year
 
 
 def regimens(medicines: DataFrame, followed: DataFrame, min_subjects: int) -> DataFrame:

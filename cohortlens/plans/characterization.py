@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,6 +159,20 @@ def care_use_over_time(
     return tw.use_per_window(events, people, observation_periods(cdm.table("observation_period")), windows, min_subjects)
 
 
+def covariates_on_refresh(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
+    loaded_before: dt.datetime = cohort_jobs.LAST_REFRESH,
+) -> DataFrame:
+    """How the baseline table of the built target changes through records loaded since a point in time."""
+
+    def baseline(before: dt.datetime | None) -> DataFrame:
+        inp = cohort_jobs.CohortInputs(spark, data_dir, before)
+        target = materialize(cohort_jobs.target_cohort_of(inp, settings))
+        return characterize(inp.cdm, target, settings.built_target_id).table_one
+
+    return cv.table_changes(baseline(loaded_before), baseline(None))
+
+
 def run_cohort_characterization(c: Characterization, out_dir: str) -> DataFrame:
     """Write the binary and continuous reports and the baseline table as CSV; returns the table."""
     table = materialize(c.table_one)

@@ -25,6 +25,8 @@ from cohortlens.sources.sinks import ResultTable, job_scratch, materialize, resu
 from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED, column_names
 
 DEFAULT = StudySettings()
+# loads from then on are the new ones in comparisons of two states of the records
+LAST_REFRESH = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 # concept sets of the target cohort definition used by its index event and rules
 INDEX_CODESET = 4
 OUTCOME_CODESET = 0
@@ -41,8 +43,7 @@ class CohortInputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, loaded_before: dt.datetime | None = None):
-        self.cdm = Cdm(spark, data_dir)
-        self.loaded_before = loaded_before
+        self.cdm = Cdm(spark, data_dir, loaded_before)
 
     @cached_property
     def codesets(self) -> DataFrame:
@@ -60,11 +61,8 @@ class CohortInputs:
         return materialize(cs.drug_events(self._current("drug_exposure"), self.codesets))
 
     def _current(self, table: str) -> DataFrame:
-        id_col, loaded_col = VERSIONED[table]
         versions = self.cdm.versions(table, EVENT_COLUMNS[table])
-        if self.loaded_before is not None:
-            versions = versions.where(F.col(loaded_col) < F.lit(self.loaded_before))
-        return cs.current_in_codesets(versions, self.codesets, id_col, EVENT_COLUMNS[table][1])
+        return cs.current_in_codesets(versions, self.codesets, VERSIONED[table][0], EVENT_COLUMNS[table][1])
 
 
 def inputs(spark: SparkSession, data_dir: str) -> CohortInputs:
@@ -276,7 +274,12 @@ def confirmed_outcome_cohort(spark: SparkSession, data_dir: str, settings: Study
 def built_cohorts(inp: CohortInputs, s: StudySettings, masked: DataFrame | None = None) -> DataFrame:
     """All eight built cohorts as one cohort table."""
     masked = _masked(inp, s) if masked is None else masked
-    return _target(masked, s).unionByName(_outcomes(inp, s)).unionByName(_confirmed(inp, s))
+    return _target(masked, s).unionByName(built_outcomes(inp, s))
+
+
+def built_outcomes(inp: CohortInputs, s: StudySettings) -> DataFrame:
+    """The seven outcome cohorts, one row per definition and person."""
+    return _outcomes(inp, s).unionByName(_confirmed(inp, s))
 
 
 def built_cohort_table(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
@@ -511,7 +514,7 @@ def cohort_refresh_changes(
     spark: SparkSession,
     data_dir: str,
     settings: StudySettings = DEFAULT,
-    loaded_before: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc),
+    loaded_before: dt.datetime = LAST_REFRESH,
 ) -> DataFrame:
     """Who enters, leaves or moves within the built cohorts through records loaded since a point in time."""
     old = built_cohorts(CohortInputs(spark, data_dir, loaded_before), settings)

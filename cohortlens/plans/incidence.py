@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import distributions as di
 from cohortlens.operators import incidence as ir
+from cohortlens.operators import observation as ob
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import RiskWindow, StudySettings
 from cohortlens.sources import Cdm
@@ -292,6 +293,30 @@ def on_treatment_incidence(
     )
 
 
+def follow_up_completeness(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Which share of the possible follow-up of each target population was observed, by index year."""
+    cdm = Cdm(spark, data_dir)
+    given = cdm.table("cohort_definition").where("source = 'given' and cohort_type = 0")
+    cohort = cdm.table("cohort").join(given, "cohort_definition_id", "left_semi")
+    episodes = cdm.table("target_episode").select("target_id", "subject_id", F.col("episode_start_date").alias("start_date"))
+    episodes = episodes.unionByName(cohort.select(
+        F.col("cohort_definition_id").cast("bigint").alias("target_id"), "subject_id", F.col("cohort_start_date").alias("start_date")
+    ))
+    return ob.follow_up_completeness(episodes, cdm.table("observation_period"), settings.study_end)
+
+
+def population_incidence(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Yearly incidence of each built outcome in the whole observed population, by age band and gender."""
+    inp = cohort_jobs.inputs(spark, data_dir)
+    outcomes = materialize(cohort_jobs.built_outcomes(inp, settings)).select(
+        F.col("cohort_definition_id").alias("outcome_id"), F.col("subject_id").alias("person_id"),
+        F.col("cohort_start_date").alias("first_date"),
+    )
+    return ob.population_incidence(
+        inp.cdm.table("observation_period"), inp.cdm.table("person"), outcomes, settings.study_start, settings.study_end
+    )
+
+
 def run_incidence_analysis(r: IncidenceAnalysis, out_dir: str) -> DataFrame:
     """Store the tables of an incidence analysis, write its reports and return the overall one."""
     tables = {

@@ -8,6 +8,8 @@ decodes what a job uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,15 +116,20 @@ class Cdm:
     """Lazy access to the tables of one data folder.
 
     ``current(name, columns)`` gives the current version of each record of a
-    versioned table, reading only the listed columns.
+    versioned table, reading only the listed columns. ``loaded_before`` shows versioned tables
+    as they stood when only earlier loads had arrived.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded_before = loaded_before
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        rows = read_table(self.spark, self.data_dir, name)
+        if name in VERSIONED and self.loaded_before is not None:
+            rows = rows.where(F.col(VERSIONED[name][1]) < F.lit(self.loaded_before))
+        return rows
 
     def versions(self, name: str, columns: list[str]) -> DataFrame:
         """Every loaded row of a versioned table with the id, ``columns`` and load time."""
