@@ -12,6 +12,7 @@ from cohortlens.operators import covariates as cv
 from cohortlens.operators import regimens as rg
 from cohortlens.operators import time_windows as tw
 from cohortlens.operators.cohorts import observation_periods
+from cohortlens.operators.trajectories import trajectories
 from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
@@ -159,6 +160,17 @@ def care_use_over_time(
     return tw.use_per_window(events, people, observation_periods(cdm.table("observation_period")), windows, min_subjects)
 
 
+def condition_trajectories(
+    spark: SparkSession, data_dir: str, horizon_days: int = 1825, min_persons: int = 5
+) -> DataFrame:
+    """Which diagnoses tend to follow which, over all persons, and how much more often they meet than by chance."""
+    cdm = Cdm(spark, data_dir)
+    first = cdm.current("condition_occurrence", ["person_id", "condition_concept_id", "condition_start_date"]).groupBy(
+        "person_id", F.col("condition_concept_id").alias("concept_id")
+    ).agg(F.min("condition_start_date").alias("first_date"))
+    return trajectories(materialize(first), cdm.table("concept"), horizon_days, min_persons)
+
+
 def covariates_on_refresh(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT,
     loaded_before: dt.datetime = cohort_jobs.LAST_REFRESH,

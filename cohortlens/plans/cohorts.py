@@ -29,6 +29,7 @@ DEFAULT = StudySettings()
 LAST_REFRESH = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 # concept sets of the target cohort definition used by its index event and rules
 INDEX_CODESET = 4
+DIABETES_CODESETS = (4, 5)
 OUTCOME_CODESET = 0
 INSULIN_CODESET = 2
 ANTIDIABETIC_CODESET = 3

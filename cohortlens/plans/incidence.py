@@ -308,12 +308,40 @@ def follow_up_completeness(spark: SparkSession, data_dir: str, settings: StudySe
 def population_incidence(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
     """Yearly incidence of each built outcome in the whole observed population, by age band and gender."""
     inp = cohort_jobs.inputs(spark, data_dir)
-    outcomes = materialize(cohort_jobs.built_outcomes(inp, settings)).select(
+    spans = ob.observed_spans(inp.cdm.table("observation_period"))
+    years = ob.person_years(spans, inp.cdm.table("person"), settings.study_start, settings.study_end)
+    return ob.population_incidence(years, _built_outcomes(inp, settings))
+
+
+def _built_outcomes(inp: cohort_jobs.CohortInputs, s: StudySettings) -> ob.Outcomes:
+    first = materialize(cohort_jobs.built_outcomes(inp, s)).select(
         F.col("cohort_definition_id").alias("outcome_id"), F.col("subject_id").alias("person_id"),
         F.col("cohort_start_date").alias("first_date"),
     )
-    return ob.population_incidence(
-        inp.cdm.table("observation_period"), inp.cdm.table("person"), outcomes, settings.study_start, settings.study_end
+    return ob.Outcomes(first, tuple(sorted((s.confirmed_outcome_id, *s.first_event_outcome_ids))))
+
+
+def expected_complications(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULT) -> DataFrame:
+    """Complications of the built target against those expected from people without diabetes.
+
+    People without any diabetes diagnosis of the same age, gender and calendar year set the
+    expected rates.
+    """
+    inp = cohort_jobs.inputs(spark, data_dir)
+    spans = materialize(ob.observed_spans(inp.cdm.table("observation_period")))
+    target = cohort_jobs.target_cohort_of(inp, settings).select(
+        F.col("subject_id").alias("person_id"), "cohort_start_date", "cohort_end_date"
+    )
+    followed = spans.join(target, "person_id").select(
+        "person_id", F.greatest("opens", "cohort_start_date").alias("opens"), F.least("closes", "cohort_end_date").alias("closes")
+    )
+    diabetes = inp.conditions.where(
+        (F.col("cohort_definition_id") == settings.built_target_id) & F.col("codeset_id").isin(*cohort_jobs.DIABETES_CODESETS)
+    )
+    others = spans.join(diabetes.select("person_id").distinct(), "person_id", "left_anti")
+    person, years = inp.cdm.table("person"), (settings.study_start, settings.study_end)
+    return ob.expected_cases(
+        ob.person_years(followed, person, *years), ob.person_years(others, person, *years), _built_outcomes(inp, settings)
     )
 
 
