@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.sources.tables import current_of
 
 def expand_codesets(concept_set_item: DataFrame, concept: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
     """(cohort_definition_id, codeset_id, concept_id) for every concept of every concept set.
@@ -74,14 +73,6 @@ def events_of(events: DataFrame, cohort_definition_id: int, codeset_id: int) ->
     )
 
 
-def current_in_codesets(versions: DataFrame, codesets: DataFrame, id_col: str, concept_col: str,
-                        loaded_col: str = "etl_loaded_at") -> DataFrame:
-    """Current versions of the records whose concept is in any concept set.
-
-    ``versions`` holds every loaded row of a clinical table. Rows are first cut to
-    the concept-set concepts, so only those rows travel in full width to the
-    current-version join.
-    """
-    concepts = codesets.select(F.col("concept_id").alias(concept_col)).distinct()
-    subset = versions.join(concepts, concept_col, "left_semi")
-    return current_of(subset, versions, id_col, loaded_col)
+def in_codesets(records: DataFrame, codesets: DataFrame, concept_col: str) -> DataFrame:
+    """The records whose concept is in any concept set."""
+    return records.join(codesets.select(F.col("concept_id").alias(concept_col)).distinct(), concept_col, "left_semi")

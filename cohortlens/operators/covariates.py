@@ -10,12 +10,13 @@ cohort, 1041 distinct drug concepts in the prior year.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.cohorts import observation_periods
 from cohortlens.operators.distributions import COVARIATE_PERCENTILES, sample_sd, weighted_summary
-from cohortlens.sources.tables import VERSIONED, current_of
 
 BINARY_SUFFIXES = [3, 6, 7, 102, 103, 402, 403]
 CONCEPT_SUFFIXES = [102, 103, 402, 403]
@@ -50,27 +51,27 @@ def cohort_subjects(cohort: DataFrame, cohort_definition_id: int) -> DataFrame:
     )
 
 
-def _concept_rows(subjects: DataFrame, versions: DataFrame, table: str, concept_col: str, start_col: str,
+# current records of a table (name, columns read, choice of rows), see ``Cdm.current_among``
+CurrentAmong = Callable[[str, list[str], Callable[[DataFrame], DataFrame]], DataFrame]
+
+
+def _concept_rows(subjects: DataFrame, current_among: CurrentAmong, table: str, concept_col: str, start_col: str,
                   suffix_year: int, suffix_month: int) -> DataFrame:
     """Concept covariates from the current records in the year before each index date.
 
-    ``versions`` holds every loaded row of ``table``. Rows are first matched to the
-    index window of their person (a filter on the row's own values); the current
-    version is then chosen among those rows only, so the full-width rows of the
-    table are shuffled once (by person) and only (id, load time) pairs of all
-    rows cross the current-version exchange.
+    Rows are first matched to the index window of their person (a filter on the row's own
+    values), so the full-width rows of the table are shuffled once at most, by person.
     """
-    id_col, loaded_col = VERSIONED[table]
-    s = subjects.select("subject_id", "index_date").alias("s")
-    r = versions.select(
-        id_col, loaded_col, F.col("person_id"), F.col(concept_col).alias("concept"), F.col(start_col).alias("d")
-    ).alias("r")
-    joined = s.join(
-        r,
-        (F.col("s.subject_id") == F.col("r.person_id"))
-        & F.col("r.d").between(F.date_sub(F.col("s.index_date"), 365), F.date_sub(F.col("s.index_date"), 1)),
-    ).select(id_col, loaded_col, F.col("s.subject_id").alias("subject_id"), "concept", "d", "index_date")
-    current = current_of(joined, versions.select(id_col, loaded_col), id_col, loaded_col)
+    s = subjects.select("subject_id", "index_date")
+
+    def before_index(records: DataFrame) -> DataFrame:
+        day = F.col(start_col)
+        inside = day.between(F.date_sub("index_date", 365), F.date_sub("index_date", 1))
+        return records.join(s, records["person_id"] == s["subject_id"]).where(inside)
+
+    current = current_among(table, ["person_id", concept_col, start_col], before_index).select(
+        "subject_id", "index_date", F.col(concept_col).alias("concept"), F.col(start_col).alias("d")
+    )
     in_month = F.col("d") >= F.date_sub(F.col("index_date"), 30)
     hits = current.select(
         "subject_id", F.col("concept"), in_month.alias("recent")
@@ -85,13 +86,11 @@ def build_covariates(
     cohort_definition_id: int,
     person: DataFrame,
     observation_period: DataFrame,
-    condition_versions: DataFrame,
-    drug_versions: DataFrame,
+    current_among: CurrentAmong,
 ) -> DataFrame:
     """(subject_id, covariate_id, covariate_value) for every subject of the cohort.
 
-    ``condition_versions`` and ``drug_versions`` are all loaded rows of the two
-    clinical tables (with id and load time); only their current versions count.
+    ``current_among`` gives the current records of a clinical table, see ``Cdm.current_among``.
     """
     subjects = cohort_subjects(cohort, cohort_definition_id)
     people = person.select(F.col("person_id").alias("subject_id"), "year_of_birth")
@@ -113,9 +112,9 @@ def build_covariates(
         ).alias("covariate_id"),
     ).withColumn("covariate_value", one)
 
-    cond = _concept_rows(subjects, condition_versions, "condition_occurrence", "condition_concept_id",
+    cond = _concept_rows(subjects, current_among, "condition_occurrence", "condition_concept_id",
                          "condition_start_date", 102, 103)
-    drug = _concept_rows(subjects, drug_versions, "drug_exposure", "drug_concept_id",
+    drug = _concept_rows(subjects, current_among, "drug_exposure", "drug_concept_id",
                          "drug_exposure_start_date", 402, 403)
     concepts = cond.unionByName(drug).withColumn("covariate_value", one)
 

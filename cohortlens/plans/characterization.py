@@ -17,7 +17,6 @@ from cohortlens.plans import cohorts as cohort_jobs
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import materialize, results_dir, write_report
-from cohortlens.sources.tables import EVENT_COLUMNS
 
 DEFAULT = StudySettings()
 
@@ -37,9 +36,7 @@ def characterize(cdm: Cdm, cohort: DataFrame, cohort_definition_id: int) -> Char
     """Covariates of one cohort and every summary and report built on them."""
     covariates = materialize(
         cv.build_covariates(
-            cohort, cohort_definition_id, cdm.table("person"), cdm.table("observation_period"),
-            cdm.versions("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]),
-            cdm.versions("drug_exposure", EVENT_COLUMNS["drug_exposure"]),
+            cohort, cohort_definition_id, cdm.table("person"), cdm.table("observation_period"), cdm.current_among,
         )
     )
     binary = cv.binary_summary(covariates)
@@ -60,9 +57,7 @@ def build_covariates(spark: SparkSession, data_dir: str, settings: StudySettings
     """Baseline covariates of each subject of the given target cohort."""
     cdm = Cdm(spark, data_dir)
     return cv.build_covariates(
-        cdm.table("cohort"), settings.given_target_id, cdm.table("person"), cdm.table("observation_period"),
-        cdm.versions("condition_occurrence", EVENT_COLUMNS["condition_occurrence"]),
-        cdm.versions("drug_exposure", EVENT_COLUMNS["drug_exposure"]),
+        cdm.table("cohort"), settings.given_target_id, cdm.table("person"), cdm.table("observation_period"), cdm.current_among,
     )
 
 

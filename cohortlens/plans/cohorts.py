@@ -22,7 +22,7 @@ from cohortlens.operators.eras import collapse_eras
 from cohortlens.settings import StudySettings
 from cohortlens.sources import Cdm
 from cohortlens.sources.sinks import ResultTable, job_scratch, materialize, results_dir, schema_of, write_report
-from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, VERSIONED, column_names
+from cohortlens.sources.tables import EVENT_COLUMNS, SCHEMAS, column_names
 
 DEFAULT = StudySettings()
 # loads from then on are the new ones in comparisons of two states of the records
@@ -55,15 +55,18 @@ class CohortInputs:
 
     @cached_property
     def conditions(self) -> DataFrame:
-        return materialize(cs.condition_events(self._current("condition_occurrence"), self.codesets))
+        return self._events(cs.condition_events, "condition_occurrence")
 
     @cached_property
     def drugs(self) -> DataFrame:
-        return materialize(cs.drug_events(self._current("drug_exposure"), self.codesets))
-
-    def _current(self, table: str) -> DataFrame:
-        versions = self.cdm.versions(table, EVENT_COLUMNS[table])
-        return cs.current_in_codesets(versions, self.codesets, VERSIONED[table][0], EVENT_COLUMNS[table][1])
+        return self._events(cs.drug_events, "drug_exposure")
+
+    def _events(self, events_in, table: str) -> DataFrame:
+        columns = EVENT_COLUMNS[table]
+        records = self.cdm.current_among(table, columns, lambda rows: cs.in_codesets(rows, self.codesets, columns[1]))
+        events = events_in(records, self.codesets)
+        # tables laid out by person serve joins by person better than an unordered copy
+        return events if self.cdm.laid_out else materialize(events)
 
 
 def inputs(spark: SparkSession, data_dir: str) -> CohortInputs:

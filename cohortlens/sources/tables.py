@@ -9,6 +9,7 @@ decodes what a job uses.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,38 +113,56 @@ def current_of(subset: DataFrame, versions: DataFrame, id_col: str, loaded_col:
     return kept.dropDuplicates([id_col])
 
 
+# prefix of a data folder's name that stands for the tables of a catalog database
+CATALOG = "catalog:"
+
+
 class Cdm:
     """Lazy access to the tables of one data folder.
 
     ``current(name, columns)`` gives the current version of each record of a
     versioned table, reading only the listed columns. ``loaded_before`` shows versioned tables
     as they stood when only earlier loads had arrived.
+
+    Instead of a folder, ``data_dir`` may be ``catalog:`` and the name of a database that
+    ``lay_out_by_person`` has filled. Its tables hold current records only.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.loaded_before = loaded_before
+        self.laid_out = data_dir.startswith(CATALOG)
+        if self.laid_out and loaded_before is not None:
+            raise ValueError("tables laid out by person do not keep earlier versions of a record")
 
     def table(self, name: str) -> DataFrame:
+        if self.laid_out:
+            return self.spark.table(f"{self.data_dir.removeprefix(CATALOG)}.{name}")
         rows = read_table(self.spark, self.data_dir, name)
         if name in VERSIONED and self.loaded_before is not None:
             rows = rows.where(F.col(VERSIONED[name][1]) < F.lit(self.loaded_before))
         return rows
 
-    def versions(self, name: str, columns: list[str]) -> DataFrame:
-        """Every loaded row of a versioned table with the id, ``columns`` and load time."""
+    def _columns(self, name: str, columns: list[str] | None) -> DataFrame:
+        """Every row of a versioned table with the id, ``columns`` (None for all) and load time."""
         id_col, loaded_col = VERSIONED[name]
-        keep = [id_col] + [c for c in columns if c not in (id_col, loaded_col)] + [loaded_col]
-        return self.table(name).select(*keep)
+        if columns is None:
+            return self.table(name)
+        return self.table(name).select(id_col, *(c for c in columns if c not in (id_col, loaded_col)), loaded_col)
 
     def current(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        id_col, loaded_col = VERSIONED[name]
-        df = self.table(name)
-        if columns is not None:
-            keep = [id_col] + [c for c in columns if c not in (id_col, loaded_col)] + [loaded_col]
-            df = df.select(*keep)
-        return latest_version(df, id_col, loaded_col)
+        rows = self._columns(name, columns)
+        return rows if self.laid_out else latest_version(rows, *VERSIONED[name])
+
+    def current_among(self, name: str, columns: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current records among those that ``keep`` selects.
+
+        ``keep`` filters rows, and may add columns by a join. What it drops does not travel to
+        the selection of current versions, of which only ids and load times are read.
+        """
+        rows = self._columns(name, columns)
+        return keep(rows) if self.laid_out else current_of(keep(rows), rows.select(*VERSIONED[name]), *VERSIONED[name])
 
     # convenience accessors -------------------------------------------------
     def current_conditions(self) -> DataFrame:
