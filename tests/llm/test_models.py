@@ -16,7 +16,7 @@ from cohortlens.llm.corpus import id_remainder, stored, tokenizer_file
 from cohortlens.llm.decontamination import find_leaks
 from cohortlens.llm.language_model import score_documents
 from cohortlens.llm.lattice import Lattice, vocabulary_pieces
-from cohortlens.llm.quality import classify
+from cohortlens.llm.quality import classify, statistics
 from cohortlens.llm.url_filter import Rule, build_cascade, judge_urls
 
 # all texts and urls are made up for the tests
@@ -162,3 +162,25 @@ def test_cascade_is_exact_over_its_keys(spark):
     cascade = build_cascade(keys.where("listed"), keys, stored)
     assert len(cascade.levels) > 1
     assert keys.where(cascade.holds(F.col("key")) != F.col("listed")).count() == 0
+
+
+def test_quality_scores_match_direct_densities(documents, by_id):
+    rng = random.Random(31)
+    rows = [(i, sentence(rng, rng.randrange(1, 60)) + " 9#" * rng.randrange(1 + 5 * (i % 2))) for i in range(120)] + [(120, None)]
+    docs = documents(rows)
+    labels = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("quality"))
+    got = by_id(classify(docs, labels, id_remainder("doc_id", 4) == 2, stored))
+    features = {i: np.array(statistics((t or "").encode())) for i, t in rows}
+    learned = [i for i in range(100) if zlib.crc32(str(i).encode()) % 4 != 2]
+    everything = np.array([features[i] for i in learned])
+    pooled = np.diag(everything.var(axis=0)) + 1e-4 * np.eye(everything.shape[1])
+
+    def log_density(x, quality):
+        own = np.array([features[i] for i in learned if (i % 2 == 0) == quality])
+        covariance, centred = 0.9 * np.cov(own.T, bias=True) + 0.1 * pooled, x - own.mean(axis=0)
+        prior = math.log((len(own) + 1) / (len(learned) + 2))
+        return prior - np.linalg.slogdet(covariance)[1] / 2 - centred @ np.linalg.solve(covariance, centred) / 2
+
+    for i, x in features.items():
+        margin = log_density(x, True) - log_density(x, False)
+        assert got[i]["score"] == pytest.approx(1 / (1 + math.exp(-max(-500, min(500, margin)))), rel=1e-6, abs=1e-12)
