@@ -1,6 +1,8 @@
 """Prepare a document corpus for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the documents that the one before it kept and decides on all of them.
+Missing texts count as empty. Rows that share an id are kept or rejected together, and rows
+without an id stay to the end; an empty table passes through.
 ``run`` writes every stage's result to the shared folder and reads it back, so a lost
 executor costs no more than the stage it worked on.
 """
