@@ -106,7 +106,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_documents(
         read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=capacity
     )
-    packed = packing.pack_pieces(stored(pieces, "token-pieces"), capacity, stored)
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    pieces = stored(pieces, "token-pieces").withColumn("ids_crc32", F.crc32("ids"))
+    # the ids themselves stay in the stored pieces
+    packed = packing.pack_pieces(pieces.drop("ids"), capacity, stored)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
