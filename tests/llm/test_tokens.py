@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm import bpe, token_counts, token_files
+from cohortlens.llm import bpe, token_counts, token_files, token_ids
 from cohortlens.llm.corpus import new_folder, tokenizer_file
 
 # made up for the tests: odd white space, letters of many scripts, special tokens, long words
@@ -54,6 +54,20 @@ def test_documents_decode_to_their_tokens(documents, by_id, path, library):
         assert row["text"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_new_chunks_are_split_into_words_together(monkeypatch, path, library):
+    with open(path, encoding="utf-8") as file:
+        encoder = token_ids.FastEncoder(file.read())
+    monkeypatch.setattr(token_ids, "REMEMBERED_CHUNKS", 6)
+    texts = [t or "" for t in TEXTS]
+    plain = [t for t in texts if "<|" not in t]
+    for group in (texts, plain[:6], plain[3:9], texts):
+        got = encoder.encode([t.encode() for t in group])
+        assert got == [packed(library.encode(t, add_special_tokens=False).ids) for t in group]
+    # only chunks with special tokens are split one by one
+    monkeypatch.setattr(encoder.tokenizer, "words", None)
+    assert len(encoder.encode([t.encode() for t in plain])) == len(plain)
+
+
 def test_files_hold_ids_in_document_order(spark, documents, path, library):
     folder = new_folder(spark, "test-token-files")
     rows = [(100 - i, text) for i, text in enumerate(TEXTS)]
