@@ -32,6 +32,17 @@ def test_eras_bridge_gaps_and_count_uncovered_days(spark):
     assert got == [(1, 0, 40, 3, 12), (1, 71, 71, 1, 1), (2, 3, 4, 2, 2)]
 
 
+def test_eras_are_not_grouped_in_memory(spark, capsys):
+    rows = [(1, None, d(5)), (1, d(3), d(9)), (1, d(12), None), (1, d(14), d(13)), (2, None, None), (2, d(1), d(2))]
+    eras = collapse_eras(spark.createDataFrame(rows, "k INT, s DATE, e DATE"), ["k"], "s", "e")
+    # the two halves of the reduction to days are the only hash tables
+    eras.explain()
+    assert capsys.readouterr().out.count("HashAggregate(") == 2
+    assert {(r.k, r.era_start_date, r.era_end_date, r.interval_count, r.covered_days) for r in eras.collect()} == {
+        (1, d(3), d(9), 2, 4), (1, d(12), None, 1, 0), (1, d(14), d(13), 1, 0), (2, None, None, 1, 0), (2, d(1), d(2), 1, 2),
+    }
+
+
 RULES = [
     co.InclusionRule(0, "one in the period", Criterion("drug", 3, at_least=1, min_start=d(-100))),
     co.InclusionRule(1, "none before", Criterion("condition", 4, None, -1, at_most=0)),
