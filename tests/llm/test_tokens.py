@@ -68,6 +68,16 @@ def test_new_chunks_are_split_into_words_together(monkeypatch, path, library):
     assert len(encoder.encode([t.encode() for t in plain])) == len(plain)
 
 
+def test_ascii_needs_no_unicode_normalisation(monkeypatch, path, library):
+    with open(path, encoding="utf-8") as file:
+        encoder = token_ids.FastEncoder(file.read())
+    monkeypatch.setattr(encoder.tokenizer, "_normalize", None)
+    letters = [chr(i) for i in range(128)]
+    texts = [f"{a}{b} It{a}S{b}" for a in letters for b in letters]
+    got = encoder.encode([t.encode() for t in texts])
+    assert got == [packed(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_files_hold_ids_in_document_order(spark, documents, path, library):
     folder = new_folder(spark, "test-token-files")
     rows = [(100 - i, text) for i, text in enumerate(TEXTS)]
